@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barnacle.plans import bars as bars_plan
-from barnacle.plans import dashboard, reports
+from barnacle.plans import analytics, audits, dashboard, history, reports
 from barnacle.plans import star as star_plan
 from barnacle.sources import documents
 from barnacle.sources.landing import read_inputs
@@ -181,3 +181,180 @@ def sampled_flat_view(
 ) -> DataFrame:
     """Per-row random sample of the flat view, at the same rate in every sector."""
     return dashboard.sampled_flat_view(_flat(spark, tables_dir), fraction, seed)
+
+
+# Landing audits --------------------------------------------------------------
+
+def _triaged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.triage(read_inputs(spark, tables_dir).quote_documents)
+
+
+def triage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per landing day and status."""
+    return audits.triage_summary(_triaged(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses delivered more than once."""
+    return audits.duplicate_deliveries(read_inputs(spark, tables_dir).quote_documents)
+
+
+def late_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that landed after a newer fetch of the same symbol."""
+    return audits.late_documents(_triaged(spark, tables_dir))
+
+
+def document_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata block of every accepted document."""
+    return audits.document_metadata(read_inputs(spark, tables_dir).quote_documents)
+
+
+def symbol_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted documents whose metadata names another symbol than their file."""
+    return audits.symbol_mismatches(document_metadata(spark, tables_dir))
+
+
+def raw_bar_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series entries of every ok document as text cells."""
+    return audits.raw_bar_cells(read_inputs(spark, tables_dir).quote_documents)
+
+
+def bad_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unparseable and fractional leaves per symbol and field."""
+    return audits.bad_value_counts(raw_bar_cells(spark, tables_dir))
+
+
+def retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed symbols to request again."""
+    inputs = read_inputs(spark, tables_dir)
+    return audits.retry_queue(documents.triage(inputs.quote_documents), inputs.listings)
+
+
+def unlisted_symbol_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of symbols missing from the company list."""
+    inputs = read_inputs(spark, tables_dir)
+    return audits.unlisted_symbol_documents(documents.triage(inputs.quote_documents), inputs.listings)
+
+
+def company_list_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Untidy, unmapped or never-fetched companies of the list."""
+    inputs = read_inputs(spark, tables_dir)
+    return audits.company_list_issues(inputs.listings, inputs.sector_map, inputs.quote_documents)
+
+
+def sector_map_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sector entries of unlisted symbols or with variant spellings."""
+    inputs = read_inputs(spark, tables_dir)
+    return audits.sector_map_gaps(inputs.sector_map, inputs.listings)
+
+
+def refresh_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input faults that stop a refresh."""
+    inputs = read_inputs(spark, tables_dir)
+    return audits.refresh_blockers(inputs.quote_documents, inputs.listings)
+
+
+def document_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How recent each listed symbol's requests, documents and bars are."""
+    inputs = read_inputs(spark, tables_dir)
+    bars = bars_plan.daily_bars(inputs.quote_documents, inputs.listings)
+    return audits.document_freshness(documents.triage(inputs.quote_documents), bars, inputs.listings)
+
+
+# Bar history ---------------------------------------------------------------
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = read_inputs(spark, tables_dir)
+    return history.bar_history(inputs.quote_documents, inputs.listings)
+
+
+def _history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _history(spark, tables_dir).select(*history.HISTORY_COLUMNS)
+
+
+def revised_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose values differ between documents."""
+    inputs = read_inputs(spark, tables_dir)
+    return history.revised_bars(history.contributions(inputs.quote_documents, inputs.listings))
+
+
+def history_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact table over the whole merged history."""
+    inputs = read_inputs(spark, tables_dir)
+    return history.history_star(_history(spark, tables_dir), inputs.listings, inputs.sector_map).fact
+
+
+def close_to_close_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent change from the previous bar's close."""
+    return analytics.close_to_close_returns(_history_rows(spark, tables_dir))
+
+
+def moving_average_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """20-bar trailing mean close."""
+    return analytics.moving_average_close(_history_rows(spark, tables_dir))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """20-bar trailing deviation of close-to-close returns."""
+    returns = analytics.close_to_close_returns(_history_rows(spark, tables_dir))
+    return analytics.rolling_volatility(returns)
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall per symbol."""
+    return analytics.max_drawdown(_history_rows(spark, tables_dir))
+
+
+def new_52_week_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes above every close of the preceding year."""
+    return analytics.new_52_week_highs(_history_rows(spark, tables_dir))
+
+
+def opening_gaps(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Bars opening far from the previous close."""
+    return analytics.opening_gaps(_history_rows(spark, tables_dir), threshold)
+
+
+def monthly_close_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compounded month-over-month return from last closes."""
+    return analytics.monthly_close_return(_history_rows(spark, tables_dir))
+
+
+def yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and year summary of the history."""
+    return analytics.yearly_summary(_history_rows(spark, tables_dir))
+
+
+def bar_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing market dates per symbol."""
+    return analytics.bar_coverage(_history_rows(spark, tables_dir))
+
+
+def top_volume_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five highest-volume days per symbol."""
+    return analytics.top_volume_days(_history_rows(spark, tables_dir))
+
+
+def volume_weighted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted mean close per symbol and month."""
+    return analytics.volume_weighted_close(_history_rows(spark, tables_dir))
+
+
+def approx_range_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily range per symbol."""
+    return analytics.approx_range_quantiles(_history_rows(spark, tables_dir))
+
+
+def approx_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of trading symbols per month."""
+    return analytics.approx_active_symbols(_history_rows(spark, tables_dir))
+
+
+def return_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run growth rate per symbol from a log-linear fit."""
+    return analytics.return_trend_fit(_history_rows(spark, tables_dir))
+
+
+def return_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with extreme percent changes for their symbol."""
+    return analytics.return_anomalies(_history_rows(spark, tables_dir))

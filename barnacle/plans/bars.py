@@ -101,13 +101,14 @@ def used_document_ids(quote_documents: DataFrame, listings: DataFrame) -> DataFr
     )
 
 
-def used_documents(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
-    """Landed rows of the used documents, one copy each, decoded and checked."""
+def used_documents(quote_documents: DataFrame, listings: DataFrame, checked: bool = True) -> DataFrame:
+    """Landed rows of the used documents, one copy each, decoded (and checked)."""
     ids = used_document_ids(quote_documents, listings)
     # One used document per listed symbol at most, so the company list bounds this side.
     small = bounded_broadcast(ids.select("doc_id"), probe=listings)
     rows = quote_documents.join(small, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return checked_documents(decode(rows, ["doc_id", "fetched_at"]))
+    decoded = decode(rows, ["doc_id", "fetched_at"])
+    return checked_documents(decoded) if checked else decoded
 
 
 def daily_bars(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from barnacle.functions.dates import days_between
 from barnacle.functions.numeric import exact_mean
 from barnacle.plans.star import Star, star_facts
 
-PCT = F.col("daily_change_pct")
+
+
+def _pct():
+    return F.col("daily_change_pct")
 
 
 def pct_mean(places: int = 3):
     """Mean daily percent change (two-decimal inputs) to ``places`` places."""
-    return exact_mean(PCT, places, 2)
+    return exact_mean(_pct(), places, 2)
 
 
 def close_mean(places: int = 2):
@@ -58,7 +61,7 @@ def volatility_ranking(star: Star) -> DataFrame:
     facts = star_facts(star, with_dates=False)
     return facts.groupBy("symbol_id", "symbol", "company_name").agg(
         exact_mean(F.col("daily_range"), 2, 2).alias("avg_daily_range"),
-        exact_mean(F.abs(PCT), 2, 2).alias("avg_abs_change_pct"),
+        exact_mean(F.abs(_pct()), 2, 2).alias("avg_abs_change_pct"),
         F.max("daily_range").alias("max_single_day_range"),
     ).select(
         "symbol", "company_name", "avg_daily_range", "avg_abs_change_pct", "max_single_day_range"
@@ -67,7 +70,7 @@ def volatility_ranking(star: Star) -> DataFrame:
 
 def best_day(star: Star) -> DataFrame:
     """Every day on which a company reached its greatest percent change (ties kept)."""
-    facts = star_facts(star).where(PCT.isNotNull())
+    facts = star_facts(star).where(_pct().isNotNull())
     top = Window.partitionBy("symbol_id").orderBy(F.desc("daily_change_pct"))
     best = facts.withColumn("_rank", F.rank().over(top)).where(F.col("_rank") == 1)
     return best.select(
@@ -128,7 +131,7 @@ def stale_symbols(star: Star) -> DataFrame:
 
 def biggest_movers(star: Star, top: int = 3) -> DataFrame:
     """The ``top`` biggest gainers and losers by percent change on each date (ties kept)."""
-    facts = star_facts(star).where(PCT.isNotNull()).select(
+    facts = star_facts(star).where(_pct().isNotNull()).select(
         F.col("full_date").alias("date"), "symbol", "daily_change_pct"
     )
     sides = []
@@ -145,7 +148,7 @@ def biggest_movers(star: Star, top: int = 3) -> DataFrame:
 
 def sector_index_series(star: Star) -> DataFrame:
     """Equal-weighted daily sector index: mean percent change of member facts, 3 places."""
-    facts = star_facts(star).where(PCT.isNotNull())
+    facts = star_facts(star).where(_pct().isNotNull())
     return facts.groupBy("sector", F.col("full_date").alias("date")).agg(
         F.count(F.lit(1)).alias("members"), pct_mean().alias("index_pct")
     ).orderBy("sector", "date")
@@ -167,11 +170,11 @@ def sector_correlation(star: Star, min_days: int = 20) -> DataFrame:
     The index is computed with a window over (sector, date), so facts are
     shuffled once for it and once per symbol, never joined back.
     """
-    facts = star_facts(star).where(PCT.isNotNull())
+    facts = star_facts(star).where(_pct().isNotNull())
     day = Window.partitionBy("sector", "full_date")
-    paired = facts.withColumn("index_pct", exact_mean(PCT, 3, 2, over=day))
+    paired = facts.withColumn("index_pct", exact_mean(_pct(), 3, 2, over=day))
     stats = paired.groupBy("symbol", "sector").agg(
-        F.count(F.lit(1)).alias("n_days"), F.corr(PCT, F.col("index_pct")).alias("correlation")
+        F.count(F.lit(1)).alias("n_days"), F.corr(_pct(), F.col("index_pct")).alias("correlation")
     )
     return stats.where(F.col("n_days") >= min_days).orderBy("symbol")
 
@@ -182,9 +185,9 @@ def approx_sector_return_percentiles(star: Star, accuracy: int = 10_000) -> Data
     ``percentile_approx`` keeps a mergeable quantile summary per task, so a
     sector with most of the facts is still reduced before the shuffle.
     """
-    facts = star_facts(star, with_dates=False).where(PCT.isNotNull())
-    q = F.percentile_approx(PCT, [0.05, 0.5, 0.95], accuracy)
-    return facts.groupBy("sector").agg(F.count(PCT).alias("n_facts"), q.alias("_q")).select(
+    facts = star_facts(star, with_dates=False).where(_pct().isNotNull())
+    q = F.percentile_approx(_pct(), [0.05, 0.5, 0.95], accuracy)
+    return facts.groupBy("sector").agg(F.count(_pct()).alias("n_facts"), q.alias("_q")).select(
         "sector", "n_facts", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p95"),
     ).orderBy("sector")
