@@ -6,13 +6,18 @@ warehouse directory and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barnacle.plans import bars as bars_plan
-from barnacle.plans import analytics, audits, dashboard, history, reports
+from barnacle.plans import analytics, archive, audits, dashboard, history, refresh, reports, warehouse
 from barnacle.plans import star as star_plan
 from barnacle.sources import documents
+from barnacle.session import job_root
 from barnacle.sources.landing import read_inputs
+from barnacle.streaming import landing as streaming
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,3 +363,126 @@ def return_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days with extreme percent changes for their symbol."""
     return analytics.return_anomalies(_history_rows(spark, tables_dir))
+
+
+# Stored tables, exports and the refresh ------------------------------------
+
+def archive_latest_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive each symbol's latest accepted payload; return the archive."""
+    inputs = read_inputs(spark, tables_dir)
+    path = job_root(spark, tables_dir, "archive")
+    return archive.update_archive(spark, audits.accepted_payloads(inputs.quote_documents), path)
+
+
+def bar_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every usable document into the stored bar history; return the history."""
+    inputs = read_inputs(spark, tables_dir)
+    root = job_root(spark, tables_dir, "bar_history")
+    merged = history.bar_history(inputs.quote_documents, inputs.listings)
+    history.apply_batch(spark, root, merged, "all-landed-" + refresh.input_fingerprint(inputs))
+    return history.stored_history(spark, root).select(*history.HISTORY_COLUMNS)
+
+
+def default_cutoff(quote_documents: DataFrame):
+    """Start of the UTC day of the latest landing: documents landed on that day
+    form the new batch."""
+    day = 86_400_000_000
+    last = F.unix_micros(F.max("landed_at"))
+    return quote_documents.select(F.timestamp_micros(last - F.pmod(last, F.lit(day)))).first()[0]
+
+
+def history_merge_changes(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Apply documents landed after ``cutoff`` to the history of those landed before.
+
+    Both batches are applied to a fresh stored history; the changes of the
+    second batch are returned.  Applying a batch id twice is a no-op.
+    """
+    inputs = read_inputs(spark, tables_dir)
+    qd, listings = inputs.quote_documents, inputs.listings
+    cutoff = cutoff if cutoff is not None else default_cutoff(qd)
+    root = f"{job_root(spark, tables_dir, 'history_merge')}/{uuid.uuid4().hex}"
+    early = qd.where(F.col("landed_at") <= F.lit(cutoff))
+    history.apply_batch(spark, root, history.bar_history(early, listings), "landed-before-cutoff")
+    late = history.bar_history(qd, listings)
+    return history.apply_batch(spark, root, late, "landed-after-cutoff")
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the three warehouse tables together and check them read back."""
+    root = job_root(spark, tables_dir, "warehouse")
+    warehouse.store_star(spark, _star(spark, tables_dir), root)
+    return warehouse.load_report(spark, root)
+
+
+def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the warehouse tables as CSV; report header and rows of each."""
+    return warehouse.export_tables_csv(spark, _star(spark, tables_dir), job_root(spark, tables_dir, "csv"))
+
+
+def export_flat_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat view as CSV in date, symbol order; return it parsed back."""
+    return warehouse.export_flat_csv(spark, _flat(spark, tables_dir), job_root(spark, tables_dir, "csv"))
+
+
+def flat_view_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat view partitioned by year and month; rows per written month."""
+    path = job_root(spark, tables_dir, "flat_view_by_month")
+    return warehouse.write_flat_partitioned(spark, _flat(spark, tables_dir), path)
+
+
+def refresh_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every table a refresh produces."""
+    star = _star(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir)
+    tables = {
+        "bars": bars_plan.daily_bars(inputs.quote_documents, inputs.listings),
+        "dim_company": star.dim_company,
+        "dim_date": star.dim_date,
+        "fact_stock_prices": star.fact,
+        "flat_view": star_plan.flat_rows(star),
+    }
+    out = None
+    for name, df in tables.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole refresh into the stored warehouse; row counts of the stored tables."""
+    inputs = read_inputs(spark, tables_dir)
+    return refresh.refresh(
+        spark, inputs, job_root(spark, tables_dir, "refresh"), job_root(spark, tables_dir, "refresh_archive")
+    )
+
+
+def resume_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish an interrupted refresh of these inputs (or confirm a finished one)."""
+    return full_refresh(spark, tables_dir)
+
+
+# Streaming -------------------------------------------------------------------
+
+def _landing_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/quote_documents.parquet"
+
+
+def deduplicated_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landing table into a copy with each response once."""
+    return streaming.deduplicated_landing(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_landing"))
+
+
+def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed documents into the bar history."""
+    listings = read_inputs(spark, tables_dir).listings
+    return streaming.bar_ingest(spark, _landing_path(tables_dir), listings, job_root(spark, tables_dir, "stream_bars"))
+
+
+def streaming_latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest bar date and close per symbol, kept up to date by the bar stream."""
+    return streaming.latest_close(streaming_bar_ingest(spark, tables_dir))
+
+
+def streaming_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per UTC fetch day and status, from the landing stream."""
+    return streaming.fetch_counts(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_counts"))

@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 from barnacle.functions.numeric import round2
 from barnacle.operators.ranking import dense_date_key
 
-BY_DATE = Window.partitionBy("symbol").orderBy("date")
-WHOLE_SYMBOL = Window.partitionBy("symbol")
+
+
+def _by_date():
+    """A symbol's rows in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
+
+
+def _whole_symbol():
+    """All rows of a symbol."""
+    return Window.partitionBy("symbol")
+
 TREND_ORIGIN = dt.date(2000, 1, 1)
 
 
@@ -27,8 +36,8 @@ def _pct_change(new: Column, old: Column) -> Column:
 
 def close_to_close_returns(history: DataFrame) -> DataFrame:
     """Percent change of each close from the previous bar's close."""
-    prev_date = F.lag("date").over(BY_DATE)
-    prev_close = F.lag("close").over(BY_DATE)
+    prev_date = F.lag("date").over(_by_date())
+    prev_close = F.lag("close").over(_by_date())
     rows = history.select("symbol", "date", "close", prev_date.alias("prev_date"), prev_close.alias("prev_close"))
     return rows.select(
         "symbol", "date", "prev_date", "prev_close",
@@ -38,15 +47,15 @@ def close_to_close_returns(history: DataFrame) -> DataFrame:
 
 def moving_average_close(history: DataFrame, bars: int = 20) -> DataFrame:
     """Trailing mean of the non-NULL closes over the last ``bars`` rows (unrounded)."""
-    frame = BY_DATE.rowsBetween(-(bars - 1), 0)
-    enough = F.row_number().over(BY_DATE) >= bars
+    frame = _by_date().rowsBetween(-(bars - 1), 0)
+    enough = F.row_number().over(_by_date()) >= bars
     return history.select("symbol", "date", F.when(enough, F.avg("close").over(frame)).alias(f"ma{bars}"))
 
 
 def rolling_volatility(returns: DataFrame, bars: int = 20) -> DataFrame:
     """Trailing sample standard deviation of close-to-close returns over ``bars`` rows."""
-    frame = BY_DATE.rowsBetween(-(bars - 1), 0)
-    enough = (F.row_number().over(BY_DATE) >= bars) & (F.count("return_pct").over(frame) >= 2)
+    frame = _by_date().rowsBetween(-(bars - 1), 0)
+    enough = (F.row_number().over(_by_date()) >= bars) & (F.count("return_pct").over(frame) >= 2)
     return returns.select(
         "symbol", "date", F.when(enough, F.stddev_samp("return_pct").over(frame)).alias(f"vol{bars}")
     )
@@ -55,12 +64,12 @@ def rolling_volatility(returns: DataFrame, bars: int = 20) -> DataFrame:
 def max_drawdown(history: DataFrame) -> DataFrame:
     """Largest peak-to-trough fall in close per symbol, with peak and trough dates."""
     closes = history.where(F.col("close").isNotNull()).select("symbol", "date", "close")
-    peak = F.max("close").over(BY_DATE.rowsBetween(Window.unboundedPreceding, 0))
+    peak = F.max("close").over(_by_date().rowsBetween(Window.unboundedPreceding, 0))
     with_peak = closes.withColumn("_peak", peak).withColumn(
         "_dd", F.try_divide(F.col("_peak") - F.col("close"), F.col("_peak")) * 100.0
     )
     candidate = F.struct((-F.col("_dd")).alias("neg_dd"), F.col("date"), F.col("_peak"))
-    worst = F.min(F.when(F.col("_dd").isNotNull(), candidate)).over(WHOLE_SYMBOL)
+    worst = F.min(F.when(F.col("_dd").isNotNull(), candidate)).over(_whole_symbol())
     marked = with_peak.withColumn("_worst", worst)
     return marked.groupBy("symbol").agg(
         F.first(-F.col("_worst.neg_dd")).alias("max_drawdown_pct"),
@@ -75,7 +84,7 @@ def new_52_week_highs(history: DataFrame) -> DataFrame:
     day = F.unix_date(F.col("date"))
     prior = Window.partitionBy("symbol").orderBy(day).rangeBetween(-364, -1)
     rows = closes.withColumn("prior_high", F.max("close").over(prior)).withColumn(
-        "_first", F.min("date").over(WHOLE_SYMBOL)
+        "_first", F.min("date").over(_whole_symbol())
     )
     return rows.where(
         (F.col("_first") <= F.date_sub(F.col("date"), 365))
@@ -86,7 +95,7 @@ def new_52_week_highs(history: DataFrame) -> DataFrame:
 
 def opening_gaps(history: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Bars that opened at least ``threshold`` percent away from the previous close."""
-    prev_close = F.lag("close").over(BY_DATE)
+    prev_close = F.lag("close").over(_by_date())
     rows = history.select("symbol", "date", prev_close.alias("prev_close"), "open")
     gapped = rows.withColumn("gap_pct", _pct_change(F.col("open"), F.col("prev_close")))
     return gapped.where(F.col("gap_pct").isNotNull() & (F.abs(F.col("gap_pct")) >= threshold))
@@ -204,8 +213,8 @@ def return_trend_fit(history: DataFrame) -> DataFrame:
 def return_anomalies(history: DataFrame, sigmas: float = 4.0) -> DataFrame:
     """Days whose percent change lies more than ``sigmas`` sample deviations from the symbol's mean."""
     rows = history.where(F.col("daily_change_pct").isNotNull())
-    m = F.avg("daily_change_pct").over(WHOLE_SYMBOL)
-    s = F.stddev_samp("daily_change_pct").over(WHOLE_SYMBOL)
+    m = F.avg("daily_change_pct").over(_whole_symbol())
+    s = F.stddev_samp("daily_change_pct").over(_whole_symbol())
     scored = rows.select("symbol", "date", "daily_change_pct", m.alias("_m"), s.alias("_s"))
     dev = F.col("daily_change_pct") - F.col("_m")
     return scored.where((F.col("_s") > 0) & (F.abs(dev) > sigmas * F.col("_s"))).select(

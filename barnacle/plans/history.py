@@ -10,6 +10,8 @@ spreads over its dates and is pre-reduced in every map task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from barnacle import schemas as S
 from barnacle.operators.latest import latest_per_key
 from barnacle.plans.bars import checked_documents, typed_entries
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table
+from barnacle.sources import storage
 from barnacle.sources.documents import decode, entries, spread
 
 MEASURES = S.MEASURES
@@ -45,6 +48,13 @@ def bar_history(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
     return merge_history(contributions(quote_documents, listings))
 
 
+def merged_batch(decoded: DataFrame, listings: DataFrame) -> DataFrame:
+    """Merge the ok documents of one decoded batch of landed rows, for :func:`apply_batch`."""
+    ok = decoded.where(F.col("status") == S.OK).join(listings.select("symbol").distinct(), "symbol", "left_semi")
+    cells = entries(checked_documents(ok), ["doc_id", "symbol", "fetched_at"])
+    return merge_history(typed_entries(cells, ["doc_id", "symbol", "fetched_at"]))
+
+
 def revised_bars(contrib: DataFrame) -> DataFrame:
     """(symbol, date) pairs whose contributions disagree, with first and last close."""
     values = F.struct(*[F.col(c) for c in ("open", "high", "low", "close", "volume")])
@@ -84,3 +94,42 @@ def history_star(history: DataFrame, listings: DataFrame, sector_map: DataFrame)
     companies = dim_company(listings, sector_map)
     dates = dim_date(history)
     return Star(companies, dates, fact_table(history, companies, dates, listings), listings)
+
+
+# Stored history ----------------------------------------------------------------
+
+STORED_COLUMNS = ["symbol", "date", "fetched_at", "source_doc_id", *MEASURES]
+_BATCH_STAGE = "batch:"
+
+
+def stored_history(spark, root: str) -> DataFrame | None:
+    """The committed stored history (with the fetched_at of each source), or None."""
+    if storage.committed_version(spark, root) is None:
+        return None
+    return storage.read_table(spark, root, "history")
+
+
+def apply_batch(spark, root: str, merged: DataFrame, batch_id: str) -> DataFrame | None:
+    """Upsert a merged batch into the stored history by (symbol, date).
+
+    The newest (fetched_at, doc_id) wins, so re-applying rows cannot change a
+    bar; a batch id that was already applied is skipped outright.  Returns the
+    bars inserted or changed by this batch, or None when it was skipped.
+    """
+    if _BATCH_STAGE + batch_id in storage.finished_stages(spark, root, "batches"):
+        return None
+    old = stored_history(spark, root)
+    incoming = merged.select(*STORED_COLUMNS)
+    combined = incoming if old is None else incoming.unionByName(old.select(*STORED_COLUMNS))
+    new = latest_per_key(
+        combined.withColumnRenamed("source_doc_id", "doc_id"), ["symbol", "date"], ["fetched_at", "doc_id"], MEASURES
+    ).withColumnRenamed("doc_id", "source_doc_id").select(*STORED_COLUMNS)
+    version = uuid.uuid4().hex
+    storage.write_table(new, root, version, "history")
+    stored_new = storage.read_table(spark, root, "history", version)
+    before = old if old is not None else stored_new.limit(0)
+    changes = merge_changes(before.select(*HISTORY_COLUMNS), stored_new.select(*HISTORY_COLUMNS))
+    changes = changes.checkpoint() if spark.sparkContext.getCheckpointDir() else changes.cache()
+    storage.commit(spark, root, version, f"history batch {batch_id}")
+    storage.mark_finished(spark, root, "batches", _BATCH_STAGE + batch_id)
+    return changes
