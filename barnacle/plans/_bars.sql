@@ -5,38 +5,9 @@ current_doc AS (
         FROM triaged WHERE status IN ('ok', 'empty')
     ) WHERE rn = 1
 ),
-used AS (
-    SELECT doc_id, symbol, json_extract(body, '$."Time Series (Daily)"') AS series
+series_docs AS (
+    SELECT doc_id, fetched_at, symbol, json_extract(body, '$."Time Series (Daily)"') AS series
     FROM current_doc
     WHERE status = 'ok' AND symbol IN (SELECT symbol FROM listings)
 ),
-entry_keys AS (
-    SELECT doc_id, symbol, series, unnest(json_keys(series)) AS date_key FROM used
-),
-cells AS (
-    SELECT doc_id, symbol, date_key,
-        json_extract_string(e, '$."1. open"') AS open_text,
-        json_extract_string(e, '$."2. high"') AS high_text,
-        json_extract_string(e, '$."3. low"') AS low_text,
-        json_extract_string(e, '$."4. close"') AS close_text,
-        json_extract_string(e, '$."5. volume"') AS volume_text
-    FROM (SELECT *, json_extract(series, '$."' || date_key || '"') AS e FROM entry_keys)
-),
-raw_typed AS (
-    SELECT symbol, CAST(date_key AS DATE) AS date,
-        CASE WHEN regexp_matches(open_text, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(open_text) AS DOUBLE) END AS open,
-        CASE WHEN regexp_matches(high_text, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(high_text) AS DOUBLE) END AS high,
-        CASE WHEN regexp_matches(low_text, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(low_text) AS DOUBLE) END AS low,
-        CASE WHEN regexp_matches(close_text, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(trim(close_text) AS DOUBLE) END AS close,
-        CASE WHEN regexp_matches(volume_text, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN CAST(CAST(trim(volume_text) AS DOUBLE) AS BIGINT) END AS volume
-    FROM cells
-),
-with_change AS (
-    SELECT *, round_even((close - open) * 100, 0) / 100 + 0.0 AS daily_change FROM raw_typed
-),
-bars AS (
-    SELECT date, open, high, low, close, volume, symbol, daily_change,
-        CASE WHEN open <> 0 THEN round_even((daily_change / open * 100) * 100, 0) / 100 + 0.0 END AS daily_change_pct,
-        round_even((high - low) * 100, 0) / 100 + 0.0 AS daily_range
-    FROM with_change
-)
+{{cells}}

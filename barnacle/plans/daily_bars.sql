@@ -1,2 +1,2 @@
 WITH {{bars}}
-SELECT * FROM bars
+SELECT date, open, high, low, close, volume, symbol, daily_change, daily_change_pct, daily_range FROM bars
