@@ -32,6 +32,7 @@ def global_rank(
     out_col: str,
     descending: bool = False,
     buckets: int | None = None,
+    min_bucket_rows: int = MIN_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out_col`` = 1 + number of rows whose ``order_col`` comes strictly first.
 
@@ -51,7 +52,7 @@ def global_rank(
         *([F.percentile_approx("_rank_key", grid, 1000).alias("bounds")] if grid else []),
     ).first()
     total = int(stats["n"])
-    wanted = max(1, min(buckets, math.ceil(total / MIN_BUCKET_ROWS)))
+    wanted = max(1, min(buckets, math.ceil(total / min_bucket_rows)))
     bounds: list[float] = []
     if wanted > 1 and stats["bounds"]:
         step = buckets / wanted

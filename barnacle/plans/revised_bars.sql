@@ -5,6 +5,7 @@ series_docs AS (
 ),
 {{cells}}
 SELECT symbol, date, count(DISTINCT (open, high, low, close, volume)) AS versions,
-    arg_min(close, (fetched_at, doc_id)) AS first_close, arg_max(close, (fetched_at, doc_id)) AS last_close
+    (array_agg(close ORDER BY fetched_at, doc_id))[1] AS first_close,
+    (array_agg(close ORDER BY fetched_at DESC, doc_id DESC))[1] AS last_close
 FROM bars GROUP BY symbol, date HAVING count(DISTINCT (open, high, low, close, volume)) > 1
 ORDER BY symbol, date
