@@ -12,23 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barnacle.plans import bars as bars_plan
-from barnacle.plans import analytics, archive, audits, dashboard, history, refresh, reports, warehouse
+from barnacle.plans import analytics, archive, audits, dashboard, history, loads, refresh, reports, warehouse
 from barnacle.plans import star as star_plan
 from barnacle.sources import documents
 from barnacle.session import job_root
-from barnacle.sources.landing import read_inputs
+from barnacle.sources.landing import input_fingerprint, read_inputs
 from barnacle.streaming import landing as streaming
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = read_inputs(spark, tables_dir)
-    return bars_plan.daily_bars(inputs.quote_documents, inputs.listings)
+    """Bars of the stored warehouse load of these inputs (built once)."""
+    return loads.stored_bars(spark, read_inputs(spark, tables_dir), job_root(spark, tables_dir, "warehouse"))
 
 
 def _star(spark: SparkSession, tables_dir: str) -> star_plan.Star:
-    inputs = read_inputs(spark, tables_dir)
-    bars = bars_plan.daily_bars(inputs.quote_documents, inputs.listings)
-    return star_plan.build_star(bars, inputs.listings, inputs.sector_map)
+    """Star schema of the stored warehouse load of these inputs (built once)."""
+    return loads.stored_star(spark, read_inputs(spark, tables_dir), job_root(spark, tables_dir, "warehouse"))
 
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +42,9 @@ def triage_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed daily bars of each listed symbol's current quote document."""
-    return _bars(spark, tables_dir)
+    """Typed daily bars of each listed symbol's current quote document, decoded from the landing table."""
+    inputs = read_inputs(spark, tables_dir)
+    return bars_plan.daily_bars(inputs.quote_documents, inputs.listings, inputs.listing_rows())
 
 
 def bar_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,15 +262,19 @@ def refresh_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How recent each listed symbol's requests, documents and bars are."""
     inputs = read_inputs(spark, tables_dir)
-    bars = bars_plan.daily_bars(inputs.quote_documents, inputs.listings)
+    bars = _bars(spark, tables_dir)
     return audits.document_freshness(documents.triage(inputs.quote_documents), bars, inputs.listings)
 
 
 # Bar history ---------------------------------------------------------------
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bar history after merging every document of these inputs."""
     inputs = read_inputs(spark, tables_dir)
-    return history.bar_history(inputs.quote_documents, inputs.listings)
+    root = job_root(spark, tables_dir, "bar_history")
+    return history.history_for(
+        spark, inputs.quote_documents, inputs.listings, root, "all-landed-" + input_fingerprint(inputs)
+    )
 
 
 def _history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,11 +380,7 @@ def archive_latest_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every usable document into the stored bar history; return the history."""
-    inputs = read_inputs(spark, tables_dir)
-    root = job_root(spark, tables_dir, "bar_history")
-    merged = history.bar_history(inputs.quote_documents, inputs.listings)
-    history.apply_batch(spark, root, merged, "all-landed-" + refresh.input_fingerprint(inputs))
-    return history.stored_history(spark, root).select(*history.HISTORY_COLUMNS)
+    return _history_rows(spark, tables_dir)
 
 
 def default_cutoff(quote_documents: DataFrame):
@@ -402,9 +402,11 @@ def history_merge_changes(spark: SparkSession, tables_dir: str, cutoff=None) ->
     cutoff = cutoff if cutoff is not None else default_cutoff(qd)
     root = f"{job_root(spark, tables_dir, 'history_merge')}/{uuid.uuid4().hex}"
     early = qd.where(F.col("landed_at") <= F.lit(cutoff))
-    history.apply_batch(spark, root, history.bar_history(early, listings), "landed-before-cutoff")
-    late = history.bar_history(qd, listings)
-    return history.apply_batch(spark, root, late, "landed-after-cutoff")
+    history.apply_batch(spark, root, history.bar_history(early, listings), "landed-before-cutoff", False)
+    # The merge is associative, so merging the later rows into the stored
+    # history equals merging every row at once.
+    later = qd.where(F.col("landed_at") > F.lit(cutoff))
+    return history.apply_batch(spark, root, history.bar_history(later, listings), "landed-after-cutoff")
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,9 +435,8 @@ def flat_view_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFra
 def refresh_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every table a refresh produces."""
     star = _star(spark, tables_dir)
-    inputs = read_inputs(spark, tables_dir)
     tables = {
-        "bars": bars_plan.daily_bars(inputs.quote_documents, inputs.listings),
+        "bars": _bars(spark, tables_dir),
         "dim_company": star.dim_company,
         "dim_date": star.dim_date,
         "fact_stock_prices": star.fact,

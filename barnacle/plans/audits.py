@@ -17,7 +17,7 @@ from barnacle.functions.numeric import is_fractional, is_numeric, volume_decimal
 from barnacle.operators.latest import latest_per_key
 from barnacle.operators.prefix import max_before
 from barnacle.plans.bars import current_documents, used_documents
-from barnacle.sources.documents import decode, entries, spread, triage
+from barnacle.sources.documents import decode, entries, spread
 from barnacle.sources.landing import file_symbol
 
 _META_SCHEMA = "map<string,string>"
@@ -229,6 +229,7 @@ def document_freshness(triaged: DataFrame, bars: DataFrame, listings: DataFrame)
 
 def accepted_payloads(quote_documents: DataFrame) -> DataFrame:
     """symbol, doc_id, fetched_at and body of each file-name symbol's current accepted document."""
-    current = current_documents(triage(quote_documents)).select("doc_id", "symbol")
+    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"]).select("doc_id", "symbol", "fetched_at", "status")
+    current = current_documents(statuses).select("doc_id", "symbol")
     bodies = quote_documents.select("doc_id", "fetched_at", "body").join(current, "doc_id", "inner")
     return bodies.dropDuplicates(["doc_id"]).select("symbol", "doc_id", "fetched_at", "body")

@@ -22,7 +22,7 @@ from barnacle.functions.numeric import (
 )
 from barnacle.operators.latest import latest_per_key
 from barnacle.session import bounded_broadcast
-from barnacle.sources.documents import decode, entries, repeated_keys, triage
+from barnacle.sources.documents import decode, entries, repeated_keys, spread
 
 
 def measures(open_: Column, high: Column, low: Column, close: Column) -> list[Column]:
@@ -93,31 +93,41 @@ def typed_entries(cells: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def used_document_ids(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
-    """doc_id and symbol of the current document of each listed symbol, when it is ok."""
-    current = current_documents(triage(quote_documents))
+    """doc_id and symbol of the current document of each listed symbol, when it is ok.
+
+    Repeated deliveries cannot change a maximum, so rows are not
+    de-duplicated before the choice.
+    """
+    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"]).select(
+        "doc_id", "symbol", "fetched_at", "status"
+    )
+    current = current_documents(statuses)
     listed = listings.select("symbol").distinct()
     return current.where(F.col("status") == S.OK).join(listed, "symbol", "left_semi").select(
         "doc_id", "symbol"
     )
 
 
-def used_documents(quote_documents: DataFrame, listings: DataFrame, checked: bool = True) -> DataFrame:
+def used_documents(
+    quote_documents: DataFrame, listings: DataFrame, checked: bool = True, listing_rows: int | None = None
+) -> DataFrame:
     """Landed rows of the used documents, one copy each, decoded (and checked)."""
     ids = used_document_ids(quote_documents, listings)
     # One used document per listed symbol at most, so the company list bounds this side.
-    small = bounded_broadcast(ids.select("doc_id"), probe=listings)
+    small = bounded_broadcast(ids.select("doc_id"), probe=listings, known_rows=listing_rows)
     rows = quote_documents.join(small, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     decoded = decode(rows, ["doc_id", "fetched_at"])
     return checked_documents(decoded) if checked else decoded
 
 
-def daily_bars(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
+def daily_bars(quote_documents: DataFrame, listings: DataFrame, listing_rows: int | None = None) -> DataFrame:
     """Typed daily bars of every listed symbol's current ok document.
 
     Columns: date, open, high, low, close, volume, symbol, daily_change,
-    daily_change_pct, daily_range; one row per series entry.
+    daily_change_pct, daily_range; one row per series entry.  ``listing_rows``
+    is the size of the company list when already counted.
     """
-    docs = used_documents(quote_documents, listings)
+    docs = used_documents(quote_documents, listings, listing_rows=listing_rows)
     cells = entries(docs, ["doc_id", "symbol"])
     bars = typed_entries(cells, ["symbol"])
     return bars.select(

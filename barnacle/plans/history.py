@@ -19,6 +19,7 @@ from barnacle import schemas as S
 from barnacle.operators.latest import latest_per_key
 from barnacle.plans.bars import checked_documents, typed_entries
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table
+from barnacle.session import ensure_checkpoint_dir
 from barnacle.sources import storage
 from barnacle.sources.documents import decode, entries, spread
 
@@ -109,7 +110,9 @@ def stored_history(spark, root: str) -> DataFrame | None:
     return storage.read_table(spark, root, "history")
 
 
-def apply_batch(spark, root: str, merged: DataFrame, batch_id: str) -> DataFrame | None:
+def apply_batch(
+    spark, root: str, merged: DataFrame, batch_id: str, report_changes: bool = True
+) -> DataFrame | None:
     """Upsert a merged batch into the stored history by (symbol, date).
 
     The newest (fetched_at, doc_id) wins, so re-applying rows cannot change a
@@ -126,10 +129,20 @@ def apply_batch(spark, root: str, merged: DataFrame, batch_id: str) -> DataFrame
     ).withColumnRenamed("doc_id", "source_doc_id").select(*STORED_COLUMNS)
     version = uuid.uuid4().hex
     storage.write_table(new, root, version, "history")
-    stored_new = storage.read_table(spark, root, "history", version)
-    before = old if old is not None else stored_new.limit(0)
-    changes = merge_changes(before.select(*HISTORY_COLUMNS), stored_new.select(*HISTORY_COLUMNS))
-    changes = changes.checkpoint() if spark.sparkContext.getCheckpointDir() else changes.cache()
+    changes = None
+    if report_changes:
+        stored_new = storage.read_table(spark, root, "history", version)
+        before = old if old is not None else stored_new.limit(0)
+        changes = merge_changes(before.select(*HISTORY_COLUMNS), stored_new.select(*HISTORY_COLUMNS))
+        ensure_checkpoint_dir(spark)
+        changes = changes.checkpoint()
     storage.commit(spark, root, version, f"history batch {batch_id}")
     storage.mark_finished(spark, root, "batches", _BATCH_STAGE + batch_id)
     return changes
+
+
+def history_for(spark, quote_documents: DataFrame, listings: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """The stored history after merging all of these documents (merged once per batch id)."""
+    if _BATCH_STAGE + batch_id not in storage.finished_stages(spark, root, "batches"):
+        apply_batch(spark, root, bar_history(quote_documents, listings), batch_id, report_changes=False)
+    return stored_history(spark, root)

@@ -10,8 +10,6 @@ restart after a completed run changes nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from barnacle.plans.bars import daily_bars
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table, flat_rows
 from barnacle.sources import storage
 from barnacle.sources.documents import triage
-from barnacle.sources.landing import Inputs
+from barnacle.sources.landing import Inputs, input_fingerprint
 
 STORED = ["bars", "dim_company", "dim_date", "fact_stock_prices", "flat_view"]
 REPORTS = {
@@ -44,22 +42,6 @@ class RefreshInterrupted(RuntimeError):
     """Raised on purpose after a given stage (used to exercise resumption)."""
 
 
-def _table_hash(df: DataFrame, cols: list[str]) -> DataFrame:
-    h = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(2147483647))
-    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
-
-
-def input_fingerprint(inputs: Inputs) -> str:
-    """Name of a run: a hash of the input files and of the landed rows' identities."""
-    qd = _table_hash(inputs.quote_documents, ["doc_id", "file_path", "fetched_at", "landed_at", "http_status"])
-    ls = _table_hash(inputs.listings, ["position", "symbol", "company_name"])
-    sm = _table_hash(inputs.sector_map, ["symbol", "sector"])
-    parts = [str(tuple(df.first())) for df in (qd, ls, sm)]
-    for df in (inputs.quote_documents, inputs.listings, inputs.sector_map):
-        parts.extend(sorted(df.inputFiles()))
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
 def stored_counts(spark: SparkSession, root: str, run: str) -> DataFrame:
     """table_name and row_count of every stored table of a run."""
     out = None

@@ -29,6 +29,7 @@ class Star:
     dim_date: DataFrame
     fact: DataFrame
     listings: DataFrame
+    listing_rows: int | None = None
 
 
 def dim_company(listings: DataFrame, sector_map: DataFrame) -> DataFrame:
@@ -62,14 +63,16 @@ def dim_date(dates: DataFrame) -> DataFrame:
     )
 
 
-def fact_table(bars: DataFrame, companies: DataFrame, dates: DataFrame, listings: DataFrame) -> DataFrame:
+def fact_table(
+    bars: DataFrame, companies: DataFrame, dates: DataFrame, listings: DataFrame, listing_rows: int | None = None
+) -> DataFrame:
     """One row per bar with its date_id and symbol_id and the eight measures.
 
     dim_date has at most one row per calendar day, so it is broadcast as is;
     dim_company is broadcast when the company list proves it small.
     """
     date_keys = F.broadcast(dates.select("date_id", F.col("full_date").alias("date")))
-    company_keys = bounded_broadcast(companies.select("symbol_id", "symbol"), probe=listings)
+    company_keys = bounded_broadcast(companies.select("symbol_id", "symbol"), probe=listings, known_rows=listing_rows)
     keyed = bars.join(date_keys, "date", "left").join(company_keys, "symbol", "left")
     return keyed.select(
         "date_id", "symbol_id", "open", "high", "low", "close", "volume",
@@ -77,11 +80,12 @@ def fact_table(bars: DataFrame, companies: DataFrame, dates: DataFrame, listings
     )
 
 
-def build_star(bars: DataFrame, listings: DataFrame, sector_map: DataFrame) -> Star:
+def build_star(bars: DataFrame, listings: DataFrame, sector_map: DataFrame, listing_rows: int | None = None) -> Star:
     """Dimensions and facts of one load, from the bars and the company list."""
     companies = dim_company(listings, sector_map)
     dates = dim_date(bars)
-    return Star(companies, dates, fact_table(bars, companies, dates, listings), listings)
+    fact = fact_table(bars, companies, dates, listings, listing_rows)
+    return Star(companies, dates, fact, listings, listing_rows)
 
 
 def star_facts(star: Star, with_dates: bool = True) -> DataFrame:
@@ -89,7 +93,7 @@ def star_facts(star: Star, with_dates: bool = True) -> DataFrame:
 
     Reports that need no calendar attribute skip the date join.
     """
-    companies = bounded_broadcast(star.dim_company, probe=star.listings)
+    companies = bounded_broadcast(star.dim_company, probe=star.listings, known_rows=star.listing_rows)
     joined = star.fact.join(companies, "symbol_id", "inner")
     if with_dates:
         joined = joined.join(F.broadcast(star.dim_date), "date_id", "inner")

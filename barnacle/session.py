@@ -46,16 +46,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def bounded_broadcast(
-    df: DataFrame, probe: DataFrame | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS
+    df: DataFrame,
+    probe: DataFrame | None = None,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Broadcast hint for ``df`` only if it is proven to hold at most ``max_rows`` rows.
 
-    ``probe`` is a cheaper DataFrame known to have at least as many rows as
-    ``df`` (for example the input table that bounds it); its limited count is
-    the proof.  Beyond the bound ``df`` is returned unhinted and Spark plans a
-    shuffle join.
+    The proof is ``known_rows`` (an upper bound already counted, such as the
+    size of the company list), else the limited count of ``probe``, a cheaper
+    DataFrame with at least as many rows as ``df``, else of ``df`` itself.
+    Beyond the bound ``df`` is returned unhinted and Spark plans a shuffle join.
     """
-    proof = probe if probe is not None else df
-    if proof.limit(max_rows + 1).count() <= max_rows:
+    if known_rows is None:
+        proof = probe if probe is not None else df
+        known_rows = proof.limit(max_rows + 1).count()
+    if known_rows <= max_rows:
         return F.broadcast(df)
     return df

@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barnacle import schemas as S
+
 
-@dataclass(frozen=True)
+@dataclass
 class Inputs:
     """The three landed input tables of one warehouse."""
 
     quote_documents: DataFrame
     listings: DataFrame
     sector_map: DataFrame
+    _listing_rows: int | None = field(default=None, repr=False)
 
+    def listing_rows(self) -> int:
+        """Rows of the company list (counted once; Parquet answers from its footers)."""
+        if self._listing_rows is None:
+            self._listing_rows = self.listings.count()
+        return self._listing_rows
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """One Parquet table ``name`` stored as ``{tables_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     """The landed quote documents, company list and sector map of ``tables_dir``."""
     return Inputs(
-        quote_documents=read_table(spark, tables_dir, "quote_documents"),
-        listings=read_table(spark, tables_dir, "listings"),
-        sector_map=read_table(spark, tables_dir, "sector_map"),
+        quote_documents=read_table(spark, tables_dir, "quote_documents", S.QUOTE_DOCUMENTS),
+        listings=read_table(spark, tables_dir, "listings", S.LISTINGS),
+        sector_map=read_table(spark, tables_dir, "sector_map", S.SECTOR_MAP),
     )
 
 
@@ -35,3 +47,26 @@ def file_symbol(file_path: Column) -> Column:
     """Requested symbol: the file name of the landing path without ``_raw.json``."""
     name = F.regexp_extract(file_path, r"[^/]*$", 0)
     return F.regexp_replace(name, r"_raw\.json$", "")
+
+
+def _table_hash(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
+    h = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(2147483647))
+    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).select(F.lit(name).alias("t"), "n", "h")
+
+
+def input_fingerprint(inputs: Inputs) -> str:
+    """A name for one state of the inputs: a hash of their files and of the landed rows' identities.
+
+    Only small columns are read (never the bodies), in one job.
+    """
+    parts = _table_hash(
+        inputs.quote_documents, "q", ["doc_id", "file_path", "fetched_at", "landed_at", "http_status"]
+    ).unionByName(
+        _table_hash(inputs.listings, "l", ["position", "symbol", "company_name"])
+    ).unionByName(
+        _table_hash(inputs.sector_map, "s", ["symbol", "sector"])
+    ).collect()
+    text = [str(sorted(tuple(r) for r in parts))]
+    for df in (inputs.quote_documents, inputs.listings, inputs.sector_map):
+        text.extend(sorted(df.inputFiles()))
+    return hashlib.sha1("\n".join(text).encode()).hexdigest()[:16]

@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 PROGRESS = "_progress"
@@ -23,11 +22,10 @@ _COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP, note STRING"
 _PROGRESS_SCHEMA = "version STRING, stage STRING, finished_at TIMESTAMP"
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _read_log(spark: SparkSession, path: str, schema: str) -> list | None:
+    """All rows of a small log table, or None when it does not exist yet."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
+        return spark.read.schema(schema).parquet(path).collect()
     except AnalysisException:
         return None
 
@@ -36,18 +34,18 @@ def _append(spark: SparkSession, path: str, schema: str, row: tuple) -> None:
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def committed_version(spark: SparkSession, root: str) -> str | None:
-    """The latest committed version of the table set at ``root``, or None."""
-    log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA)
-    if log is None:
+def committed_version(spark: SparkSession, root: str, note: str | None = None) -> str | None:
+    """The latest committed version of the table set at ``root`` (with ``note``, if given), or None."""
+    log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA) or []
+    rows = [r for r in log if note is None or r["note"] == note]
+    if not rows:
         return None
-    last = log.orderBy(F.desc("committed_at"), F.desc("version")).select("version").first()
-    return last["version"] if last else None
+    return max(rows, key=lambda r: (r["committed_at"], r["version"]))["version"]
 
 
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
-    log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA)
-    return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+    log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA) or []
+    return any(r["version"] == version for r in log)
 
 
 def commit(spark: SparkSession, root: str, version: str, note: str = "") -> None:
@@ -56,10 +54,8 @@ def commit(spark: SparkSession, root: str, version: str, note: str = "") -> None
 
 
 def finished_stages(spark: SparkSession, root: str, version: str) -> set[str]:
-    log = _read_log(spark, f"{root}/{PROGRESS}", _PROGRESS_SCHEMA)
-    if log is None:
-        return set()
-    return {r["stage"] for r in log.where(F.col("version") == version).select("stage").collect()}
+    log = _read_log(spark, f"{root}/{PROGRESS}", _PROGRESS_SCHEMA) or []
+    return {r["stage"] for r in log if r["version"] == version}
 
 
 def mark_finished(spark: SparkSession, root: str, version: str, stage: str) -> None:
@@ -80,9 +76,12 @@ def write_table(df: DataFrame, root: str, version: str, table: str, partition_by
     return path
 
 
-def read_table(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """A table of the given (default: latest committed) version."""
+def read_table(
+    spark: SparkSession, root: str, table: str, version: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """A table of the given (default: latest committed) version; ``schema`` skips inference."""
     version = version or committed_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(table_path(root, version, table))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, version, table))
