@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barnacle.plans import bars as bars_plan
-from barnacle.plans import analytics, archive, audits, dashboard, history, loads, refresh, reports, warehouse
+from barnacle.plans import analytics, archive, audits, dashboard, history, loads, models, refresh, reports, warehouse
 from barnacle.plans import star as star_plan
 from barnacle.sources import documents
 from barnacle.session import job_root
@@ -487,3 +487,15 @@ def streaming_latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per UTC fetch day and status, from the landing stream."""
     return streaming.fetch_counts(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_counts"))
+
+
+# Models ----------------------------------------------------------------------
+
+def volatility_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies grouped into volatility regimes."""
+    return models.volatility_clusters(_star(spark, tables_dir))
+
+
+def next_day_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of whether each symbol's next close rises."""
+    return models.next_day_direction_model(_history_rows(spark, tables_dir))
