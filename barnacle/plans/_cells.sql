@@ -9,5 +9,4 @@ cells AS (
         json_extract_string(e, '$."4. close"') AS close_text,
         json_extract_string(e, '$."5. volume"') AS volume_text
     FROM (SELECT *, json_extract(series, '$."' || date_key || '"') AS e FROM entry_keys)
-),
-{{typed}}
+)

@@ -5,6 +5,7 @@ series_docs AS (
     WHERE status = 'ok' AND symbol IN (SELECT symbol FROM listings)
 ),
 {{cells}},
+{{typed}},
 history AS (
     SELECT symbol, date, open, high, low, close, volume, daily_change, daily_change_pct, daily_range,
         doc_id AS source_doc_id

@@ -23,7 +23,8 @@ typed AS (
     FROM objects
 ),
 triaged AS (
-    SELECT doc_id, symbol, fetched_at, landed_at, body,
+    SELECT doc_id, symbol, fetched_at, landed_at, body, object_body,
+        CASE WHEN series_type = 'OBJECT' THEN series_json END AS series_object,
         CASE
             WHEN (http_status IS NOT NULL AND http_status <> 200) OR body IS NULL THEN 'http_error'
             WHEN coalesce(top_type, '') <> 'OBJECT' THEN 'corrupt'
