@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from barnacle import schemas as S
 from barnacle.sources.landing import file_symbol
 
-_ENTRY_SCHEMA = "struct<" + ", ".join(f"`{raw}`: string" for _, raw in S.BAR_FIELDS) + ">"
-
-
 def _top(body: Column) -> Column:
     return F.from_json(body, "map<string,string>")
 
@@ -60,17 +57,28 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def _pin(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as column ``name`` through a one-element explode.
+
+    The optimizer neither copies a generator's expression into later
+    operators nor pushes filters on its output below it, so an expensive
+    parse written this way runs exactly once per row, after any spread.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def decode(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``symbol``, ``status``, ``top`` (top-level map) and ``series`` to landed rows.
 
-    ``keep`` names the landed columns to carry along (all by default).  Rows
-    are not de-duplicated here; repeated deliveries are identical and are
-    collapsed by the jobs on their small projected outputs.
+    ``keep`` names the landed columns to carry along (all by default).  Each
+    body is parsed once and its series once.  Rows are not de-duplicated
+    here; repeated deliveries are identical and are collapsed by the jobs on
+    their small projected outputs.
     """
     keep = keep if keep is not None else docs.columns
     cols = list(dict.fromkeys(keep + ["http_status", "body", "file_path"]))
-    parsed = docs.select(*cols).withColumn("top", _top(F.col("body")))
-    parsed = parsed.withColumn("series", _series(F.col("top")))
+    parsed = _pin(docs.select(*cols), _top(F.col("body")), "top")
+    parsed = _pin(parsed, _series(F.col("top")), "series")
     return parsed.withColumn("symbol", file_symbol(F.col("file_path"))).withColumn(
         "status", status_expr(F.col("http_status"), F.col("body"), F.col("top"), F.col("series"))
     )
@@ -95,12 +103,9 @@ def entries(decoded: DataFrame, extra: list[str]) -> DataFrame:
     (``open_text`` ... ``volume_text``), NULL when absent.
     """
     exploded = decoded.select(*extra, F.explode("series").alias("date_key", "entry_json"))
-    entry = F.from_json(F.col("entry_json"), _ENTRY_SCHEMA)
-    return exploded.select(
-        *extra,
-        "date_key",
-        *[entry.getField(raw).alias(f"{name}_text") for name, raw in S.BAR_FIELDS],
-    )
+    # json_tuple reads all five fields of an entry in one parse.
+    fields = F.json_tuple(F.col("entry_json"), *[raw for _, raw in S.BAR_FIELDS])
+    return exploded.select(*extra, "date_key", fields.alias(*[f"{name}_text" for name, _ in S.BAR_FIELDS]))
 
 
 def repeated_keys(series: Column) -> Column:
