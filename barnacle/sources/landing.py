@@ -70,3 +70,25 @@ def input_fingerprint(inputs: Inputs) -> str:
     for df in (inputs.quote_documents, inputs.listings, inputs.sector_map):
         text.extend(sorted(df.inputFiles()))
     return hashlib.sha1("\n".join(text).encode()).hexdigest()[:16]
+
+
+def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*_raw.json") -> DataFrame:
+    """Raw response files (one JSON document per file) as rows shaped like the landing table.
+
+    Each file is read whole, so a multi-line document stays one row; files
+    are spread over tasks by Spark's file splitting.  The file's modification
+    time stands for both fetch and landing time, the HTTP status is unknown
+    (NULL) and doc_id is a hash of the path and that time, so a rewritten file
+    counts as a new response.
+    """
+    raw = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    path = F.col("_metadata.file_path")
+    when = F.col("_metadata.file_modification_time")
+    return raw.select(
+        F.xxhash64(path, when).alias("doc_id"),
+        path.alias("file_path"),
+        when.alias("fetched_at"),
+        when.alias("landed_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.col("value").alias("body"),
+    )

@@ -71,3 +71,28 @@ def test_bad_entries_stop_the_job(spark, key, volume, message):
     listings = spark.createDataFrame([(1, "AAA", "A Inc")], "position bigint, symbol string, company_name string")
     with pytest.raises(Exception, match=message):
         daily_bars(docs, listings).select("date").collect()
+
+
+def test_landed_files_read_whole_and_feed_daily_bars(spark, scratch_dir):
+    import os
+
+    from barnacle.sources.landing import read_landed_files
+
+    # Made-up responses written as files, one per symbol, multi-line JSON.
+    os.makedirs(f"{scratch_dir}/raw")
+    bodies = {
+        "AAA": quote_body("AAA", {"2024-01-30": ("1", "2", "1", "2", "10"), "2024-01-31": ("2", "3", "2", "3", "12")}),
+        "BBB": '{"Error Message": "bad symbol"}',
+    }
+    for sym, body in bodies.items():
+        with open(f"{scratch_dir}/raw/{sym}_raw.json", "w") as fh:
+            fh.write(body)
+    landed = read_landed_files(spark, f"{scratch_dir}/raw")
+    got = {r.body for r in landed.collect()}
+    assert got == set(bodies.values())
+    statuses = {r.symbol: r.status for r in triage(landed).collect()}
+    assert statuses == {"AAA": "ok", "BBB": "error"}
+    listings = spark.createDataFrame([(1, "AAA", "A Inc"), (2, "BBB", "B Inc")],
+                                     "position bigint, symbol string, company_name string")
+    bars = daily_bars(landed, listings).orderBy("date").collect()
+    assert [(str(b.date), b.close, b.daily_change) for b in bars] == [("2024-01-30", 2.0, 1.0), ("2024-01-31", 3.0, 1.0)]
