@@ -15,7 +15,9 @@ from barnacle.plans import bars as bars_plan
 from barnacle.plans import analytics, archive, audits, dashboard, history, loads, models, refresh, reports, warehouse
 from barnacle.plans import star as star_plan
 from barnacle.sources import documents
+from barnacle import schemas
 from barnacle.session import job_root
+from barnacle.sources import storage
 from barnacle.sources.landing import input_fingerprint, read_inputs
 from barnacle.streaming import landing as streaming
 
@@ -288,9 +290,12 @@ def revised_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact table over the whole merged history."""
+    """Fact table over the whole merged history, stored with its own date dimension."""
     inputs = read_inputs(spark, tables_dir)
-    return history.history_star(_history(spark, tables_dir), inputs.listings, inputs.sector_map).fact
+    star = history.history_star(_history(spark, tables_dir), inputs.listings, inputs.sector_map)
+    root = job_root(spark, tables_dir, "history_warehouse")
+    version = warehouse.store_star(spark, star, root)
+    return storage.read_table(spark, root, "fact_stock_prices", version, schemas.FACT)
 
 
 def close_to_close_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
