@@ -6,6 +6,7 @@ import hashlib
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +50,26 @@ def file_symbol(file_path: Column) -> Column:
     return F.regexp_replace(name, r"_raw\.json$", "")
 
 
+def _file_identity(df: DataFrame) -> list:
+    """Path and modification time of each row's file, when the rows come from files."""
+    try:
+        df.select("_metadata.file_path", "_metadata.file_modification_time").schema
+        return [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")]
+    except AnalysisException:
+        return []
+
+
 def _table_hash(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
-    h = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(2147483647))
+    h = F.pmod(F.xxhash64(*[F.col(c) for c in cols], *_file_identity(df)), F.lit(2147483647))
     return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).select(F.lit(name).alias("t"), "n", "h")
 
 
 def input_fingerprint(inputs: Inputs) -> str:
-    """A name for one state of the inputs: a hash of their files and of the landed rows' identities.
+    """A name for one state of the inputs, from the landed rows' identities and files.
 
-    Only small columns are read (never the bodies), in one job.
+    Every row's small columns, file path and file modification time are
+    hashed where the rows are read and summed; only three (count, sum) pairs
+    reach the driver, never a file listing, and bodies are never read.
     """
     parts = _table_hash(
         inputs.quote_documents, "q", ["doc_id", "file_path", "fetched_at", "landed_at", "http_status"]
@@ -66,10 +78,8 @@ def input_fingerprint(inputs: Inputs) -> str:
     ).unionByName(
         _table_hash(inputs.sector_map, "s", ["symbol", "sector"])
     ).collect()
-    text = [str(sorted(tuple(r) for r in parts))]
-    for df in (inputs.quote_documents, inputs.listings, inputs.sector_map):
-        text.extend(sorted(df.inputFiles()))
-    return hashlib.sha1("\n".join(text).encode()).hexdigest()[:16]
+    text = str(sorted(tuple(r) for r in parts))
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*_raw.json") -> DataFrame:
