@@ -83,3 +83,31 @@ def test_company_names_survive_csv(spark, edge_dir):
     names = {r.symbol: r.company_name for r in back.collect()}
     assert names["BBB"] == 'Beta, "B" Corp' and names["CCC"] == " Gamma "
     assert {r.date for r in back.collect()} >= {"2024-01-31 00:00:00"}
+
+
+def test_table_csvs_parse_back_to_the_tables(spark, edge_dir):
+    from barnacle import schemas as S
+    from barnacle.plans.warehouse import read_csv
+    from barnacle.session import job_root
+
+    report = {r.table_name: r for r in jobs.export_tables_csv(spark, edge_dir).collect()}
+    assert report["dim_company"].header == "symbol_id,symbol,company_name,sector"
+    folder = job_root(spark, edge_dir, "csv")
+    back = read_csv(spark, f"{folder}/dim_company", S.DIM_COMPANY)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in jobs.dim_company(spark, edge_dir).collect())
+    dates = read_csv(spark, f"{folder}/dim_date", S.DIM_DATE.replace("full_date DATE", "full_date STRING")).collect()
+    assert sorted(r.full_date for r in dates) == ["2024-01-31 00:00:00", "2024-02-01 00:00:00", "2024-02-29 00:00:00"]
+    facts = read_csv(spark, f"{folder}/fact_stock_prices", S.FACT)
+    assert [(r.symbol_id, r.date_id) for r in facts.collect()] == sorted((r.symbol_id, r.date_id) for r in facts.collect())
+    assert sorted(tuple(r) for r in facts.collect()) == sorted(tuple(r) for r in jobs.fact_stock_prices(spark, edge_dir).collect())
+
+
+def test_partitioned_flat_view_reads_back_whole(spark, edge_dir):
+    from barnacle import schemas as S
+    from barnacle.session import job_root
+
+    months = {(r.year, r.month): r.rows for r in jobs.flat_view_partitioned_write(spark, edge_dir).collect()}
+    assert months == {(2024, 1): 2, (2024, 2): 4}
+    stored = spark.read.schema(S.FLAT).parquet(job_root(spark, edge_dir, "flat_view_by_month"))
+    flat = jobs.flat_view(spark, edge_dir)
+    assert sorted(tuple(r) for r in stored.select(*flat.columns).collect()) == sorted(tuple(r) for r in flat.collect())
