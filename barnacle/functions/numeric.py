@@ -78,7 +78,3 @@ def exact_mean(x: Column, places: int, input_scale: int, over=None) -> Column:
     value = (F.signum(s) * quotient.cast("double")) / float(10 ** places) + 0.0
     return F.when(n > 0, value)
 
-
-def round_half_away(x: Column, places: int) -> Column:
-    """Round an exact decimal value half away from zero and return a double."""
-    return F.round(x, places).cast("double") + 0.0

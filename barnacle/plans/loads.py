@@ -39,7 +39,8 @@ def load_version(spark: SparkSession, inputs: Inputs, root: str) -> str:
     storage.write_table(dim_company(inputs.listings, inputs.sector_map), root, version, "dim_company")
     storage.write_table(dim_date(read("bars")), root, version, "dim_date")
     fact = fact_table(read("bars"), read("dim_company"), read("dim_date"), inputs.listings, rows)
-    storage.write_table(fact, root, version, "fact_stock_prices")
+    # Facts are sorted by date key inside files, so date filters skip row groups.
+    storage.write_table(fact.sortWithinPartitions("date_id", "symbol_id"), root, version, "fact_stock_prices")
     storage.commit(spark, root, version, note)
     return version
 

@@ -98,7 +98,7 @@ def refresh(
     def do_facts() -> None:
         bars, companies, dates = (storage.read_table(spark, root, t, run) for t in ("bars", "dim_company", "dim_date"))
         fact = fact_table(bars, companies, dates, listings)
-        storage.write_table(fact, root, run, "fact_stock_prices")
+        storage.write_table(fact.sortWithinPartitions("date_id", "symbol_id"), root, run, "fact_stock_prices")
 
     def do_flat() -> None:
         storage.write_table(flat_rows(stored_star(spark, root, run, listings)), root, run, "flat_view")

@@ -37,12 +37,20 @@ def newest_date(star: Star):
     return star.dim_date.agg(F.max("full_date")).scalar()
 
 
+def newest_date_id(star: Star):
+    """Scalar subquery: the key of the newest date (keys are dense in date order)."""
+    return star.dim_date.agg(F.max("date_id")).scalar()
+
+
 def latest_close(star: Star) -> DataFrame:
     """Each company's close on the warehouse's newest date, highest first.
 
     One date for all companies, so a company without a bar that day is absent.
+    The filter is on the fact's own date key, so it reaches the fact scan and
+    skips row groups of stored facts, which are sorted by date key.
     """
-    facts = star_facts(star).where(F.col("full_date") == newest_date(star))
+    newest = star.fact.where(F.col("date_id") == newest_date_id(star))
+    facts = star_facts(Star(star.dim_company, star.dim_date, newest, star.listings, star.listing_rows))
     return facts.select(
         "symbol", "company_name", F.col("full_date").alias("latest_date"),
         F.col("close").alias("latest_close"),

@@ -41,6 +41,9 @@ def store_star(spark: SparkSession, star: Star, root: str, version: str | None =
     """Write the three warehouse tables as one new version and commit it."""
     version = version or uuid.uuid4().hex
     for name, df in star_tables(star).items():
+        if name == "fact_stock_prices":
+            # Sorted by date key inside files, so date filters skip row groups.
+            df = df.sortWithinPartitions("date_id", "symbol_id")
         storage.write_table(df, root, version, name)
     storage.commit(spark, root, version, "warehouse load")
     return version
