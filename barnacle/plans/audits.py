@@ -229,7 +229,9 @@ def document_freshness(triaged: DataFrame, bars: DataFrame, listings: DataFrame)
 
 def accepted_payloads(quote_documents: DataFrame) -> DataFrame:
     """symbol, doc_id, fetched_at and body of each file-name symbol's current accepted document."""
-    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"]).select("doc_id", "symbol", "fetched_at", "status")
+    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).select(
+        "doc_id", "symbol", "fetched_at", "status"
+    )
     current = current_documents(statuses).select("doc_id", "symbol")
     bodies = quote_documents.select("doc_id", "fetched_at", "body").join(current, "doc_id", "inner")
     return bodies.dropDuplicates(["doc_id"]).select("symbol", "doc_id", "fetched_at", "body")

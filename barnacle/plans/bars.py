@@ -98,7 +98,7 @@ def used_document_ids(quote_documents: DataFrame, listings: DataFrame) -> DataFr
     Repeated deliveries cannot change a maximum, so rows are not
     de-duplicated before the choice.
     """
-    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"]).select(
+    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).select(
         "doc_id", "symbol", "fetched_at", "status"
     )
     current = current_documents(statuses)

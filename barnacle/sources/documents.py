@@ -24,7 +24,7 @@ def _series(top: Column) -> Column:
     return F.from_json(top[S.SERIES_KEY], "map<string,string>")
 
 
-def status_expr(http_status: Column, body: Column, top: Column, series: Column) -> Column:
+def status_expr(http_status: Column, body: Column, top: Column, entry_count: Column) -> Column:
     """Status of a document, the first rule that applies.
 
     http_error: a failed call (status other than 200) or no body at all;
@@ -39,7 +39,7 @@ def status_expr(http_status: Column, body: Column, top: Column, series: Column)
         .when(~complete_object, F.lit(S.CORRUPT))
         .when(F.map_contains_key(top, S.ERROR_KEY), F.lit(S.ERROR))
         .when(F.map_contains_key(top, S.NOTE_KEY), F.lit(S.RATE_LIMITED))
-        .when(F.coalesce(F.size(series), F.lit(0)) == 0, F.lit(S.EMPTY))
+        .when(F.coalesce(entry_count, F.lit(0)) == 0, F.lit(S.EMPTY))
         .otherwise(F.lit(S.OK))
     )
 
@@ -67,21 +67,30 @@ def _pin(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def decode(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode(docs: DataFrame, keep: list[str] | None = None, with_series: bool = True) -> DataFrame:
     """Add ``symbol``, ``status``, ``top`` (top-level map) and ``series`` to landed rows.
 
     ``keep`` names the landed columns to carry along (all by default).  Each
-    body is parsed once and its series once.  Rows are not de-duplicated
-    here; repeated deliveries are identical and are collapsed by the jobs on
-    their small projected outputs.
+    body is parsed once and, with ``with_series``, its series once into a map
+    of entries.  Without it only the series' keys are counted (values are
+    skipped, not copied), which is all a status needs, and ``series`` is NULL.
+    Rows are not de-duplicated here; repeated deliveries are identical and
+    are collapsed by the jobs on their small projected outputs.
     """
     keep = keep if keep is not None else docs.columns
     cols = list(dict.fromkeys(keep + ["http_status", "body", "file_path"]))
     parsed = _pin(docs.select(*cols), _top(F.col("body")), "top")
-    parsed = _pin(parsed, _series(F.col("top")), "series")
-    return parsed.withColumn("symbol", file_symbol(F.col("file_path"))).withColumn(
-        "status", status_expr(F.col("http_status"), F.col("body"), F.col("top"), F.col("series"))
+    if with_series:
+        parsed = _pin(parsed, _series(F.col("top")), "series")
+        count = F.size(F.col("series"))
+    else:
+        parsed = _pin(parsed, F.size(F.json_object_keys(F.col("top")[S.SERIES_KEY])), "_entries")
+        parsed = parsed.withColumn("series", F.lit(None).cast("map<string,string>"))
+        count = F.col("_entries")
+    decoded = parsed.withColumn("symbol", file_symbol(F.col("file_path"))).withColumn(
+        "status", status_expr(F.col("http_status"), F.col("body"), F.col("top"), count)
     )
+    return decoded if with_series else decoded.drop("_entries")
 
 
 def triage(docs: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def triage(docs: DataFrame) -> DataFrame:
     Decoding runs where the rows are read; only the small projection is
     de-duplicated, with partial aggregation before the shuffle.
     """
-    decoded = decode(spread(docs), ["doc_id", "fetched_at", "landed_at"])
+    decoded = decode(spread(docs), ["doc_id", "fetched_at", "landed_at"], with_series=False)
     return decoded.select("doc_id", "symbol", "fetched_at", "landed_at", "status").dropDuplicates(
         ["doc_id"]
     )

@@ -130,7 +130,7 @@ def fetch_counts(spark: SparkSession, landing_path: str, out_dir: str) -> DataFr
     seen = f"{out_dir}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch, ["doc_id", "fetched_at"]).select(
+        decoded = decode(batch, ["doc_id", "fetched_at"], with_series=False).select(
             "doc_id", utc_date(F.col("fetched_at")).alias("fetch_date"), "status"
         )
         append_new(spark, decoded, seen, SEEN_SCHEMA)
