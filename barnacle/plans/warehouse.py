@@ -139,3 +139,17 @@ def write_flat_partitioned(spark: SparkSession, flat: DataFrame, path: str) -> D
     spread.write.mode("overwrite").partitionBy("year", "month").parquet(path)
     back = spark.read.schema(S.FLAT).parquet(path)
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).orderBy("year", "month")
+
+
+def register_views(spark: SparkSession, root: str, version: str | None = None) -> str:
+    """Expose the committed (or given) warehouse load as temporary views for Spark SQL.
+
+    Registers ``dim_company``, ``dim_date`` and ``fact_stock_prices`` from one
+    version, so SQL over them never mixes loads; returns that version.
+    """
+    version = version or storage.committed_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed warehouse load under {root}")
+    for name in WAREHOUSE_TABLES:
+        storage.read_table(spark, root, name, version).createOrReplaceTempView(name)
+    return version

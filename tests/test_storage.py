@@ -76,3 +76,23 @@ def test_history_batches_are_idempotent_and_order_free(spark, data_root, scratch
     assert history.apply_batch(spark, root, history.bar_history(early, listings), "early") is None
     stored = history.stored_history(spark, root).select(*history.HISTORY_COLUMNS)
     assert _rows(stored) == _rows(whole)
+
+
+def test_committed_load_is_queryable_with_sql(spark, data_root, scratch_dir):
+    from barnacle.plans import warehouse
+    from barnacle.plans.bars import daily_bars
+    from barnacle.plans.star import build_star
+
+    inputs = read_inputs(spark, os.path.join(data_root, "sf0.001"))
+    star = build_star(daily_bars(inputs.quote_documents, inputs.listings), inputs.listings, inputs.sector_map)
+    root = f"{scratch_dir}/warehouse"
+    version = warehouse.store_star(spark, star, root)
+    assert warehouse.register_views(spark, root) == version
+    got = spark.sql(
+        "SELECT c.symbol, count(*) AS n FROM fact_stock_prices f "
+        "JOIN dim_company c ON f.symbol_id = c.symbol_id GROUP BY c.symbol"
+    )
+    expected = star.fact.join(star.dim_company, "symbol_id").groupBy("symbol").count()
+    assert _rows(got) == _rows(expected)
+    report = {r.table_name: (r.row_count, r.unresolved_keys) for r in warehouse.load_report(spark, root).collect()}
+    assert report["fact_stock_prices"] == (star.fact.count(), 0)
