@@ -475,7 +475,7 @@ def _landing_path(tables_dir: str) -> str:
 
 def deduplicated_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing table into a copy with each response once."""
-    return streaming.deduplicated_landing(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_landing"))
+    return streaming.deduplicated_landing(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_landing_copy"))
 
 
 def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,7 +491,7 @@ def streaming_latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per UTC fetch day and status, from the landing stream."""
-    return streaming.fetch_counts(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_counts"))
+    return streaming.fetch_counts(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_fetch_counts"))
 
 
 # Models ----------------------------------------------------------------------

@@ -3,9 +3,12 @@
 The landing table is read as a file stream and every micro-batch is applied
 by ``foreachBatch`` to stored tables whose updates are idempotent:
 
-* landed rows are appended only when their doc_id is not stored yet,
-* bars are max-merged into the bar history (newest fetch wins), and
-* fetch counts are derived from the stored set of distinct documents.
+* the de-duplicated landing copy uses streaming de-duplication and the
+  exactly-once Parquet file sink,
+* bars are max-merged into the bar history (newest fetch wins), with
+  rejected documents appended once each, and
+* fetch counts are a streaming aggregation whose changed totals replace
+  rows of a small counts table.
 
 Progress lives in the stream's checkpoint, so a stopped query restarted on
 the same checkpoint neither loses nor repeats rows; a batch replayed after a
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from barnacle import schemas as S
 from barnacle.functions.dates import utc_date
 from barnacle.plans import history
+from barnacle.sources import storage
 from barnacle.sources.documents import decode
 
 
@@ -73,13 +77,24 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: str, ke
 
 
 def deduplicated_landing(spark: SparkSession, landing_path: str, out_dir: str) -> DataFrame:
-    """Stream the landing table into a copy holding every response exactly once."""
-    target = f"{out_dir}/landing"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(spark, batch, target, S.QUOTE_DOCUMENTS)
+    """Stream the landing table into a copy holding every response exactly once.
 
-    run_to_end(landing_stream(spark, landing_path), handle, f"{out_dir}/_checkpoints/landing")
+    Streaming de-duplication keeps the seen doc_ids in the query's state
+    store (checkpointed, so a restart remembers them) and the Parquet file
+    sink commits each batch exactly once through its metadata log.
+    """
+    target = f"{out_dir}/landing"
+    query = (
+        landing_stream(spark, landing_path).dropDuplicates(["doc_id"])
+        .writeStream.format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/landing")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
     return spark.read.schema(S.QUOTE_DOCUMENTS).parquet(target)
 
 
@@ -118,23 +133,48 @@ def latest_close(history_rows: DataFrame) -> DataFrame:
     )
 
 
-SEEN_SCHEMA = "doc_id BIGINT, fetch_date DATE, status STRING"
+COUNTS_SCHEMA = "fetch_date DATE, status STRING, documents BIGINT"
 
 
 def fetch_counts(spark: SparkSession, landing_path: str, out_dir: str) -> DataFrame:
     """Distinct fetched documents per UTC fetch day and status, late arrivals included.
 
-    Each document is counted in the day it was fetched, however late it
-    lands, and once however often it is delivered.
+    Documents are de-duplicated by doc_id in the stream's state and counted
+    by a streaming aggregation whose state keeps every day open, so a
+    document landing days late still counts in its fetch day.  Each batch
+    emits the new totals of the days it changed (update mode); they replace
+    those rows of a small counts table, committed as a new version, so a
+    replayed batch writes the same totals again.
     """
-    seen = f"{out_dir}/seen"
+    root = f"{out_dir}/counts"
+    decoded = decode(landing_stream(spark, landing_path), ["doc_id", "fetched_at"], with_series=False)
+    documents = decoded.select(
+        "doc_id", utc_date(F.col("fetched_at")).alias("fetch_date"), "status"
+    ).dropDuplicates(["doc_id"])
+    totals = documents.groupBy("fetch_date", "status").agg(F.count(F.lit(1)).alias("documents"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch, ["doc_id", "fetched_at"], with_series=False).select(
-            "doc_id", utc_date(F.col("fetched_at")).alias("fetch_date"), "status"
-        )
-        append_new(spark, decoded, seen, SEEN_SCHEMA)
-
-    run_to_end(landing_stream(spark, landing_path), handle, f"{out_dir}/_checkpoints/seen")
-    stored = spark.read.schema(SEEN_SCHEMA).parquet(seen)
-    return stored.groupBy("fetch_date", "status").agg(F.count(F.lit(1)).alias("documents"))
+        previous = storage.committed_version(spark, root)
+        changed = batch.select("fetch_date", "status", "documents")
+        if previous is not None:
+            kept = storage.read_table(spark, root, "counts", previous, COUNTS_SCHEMA).join(
+                changed.select("fetch_date", "status"), ["fetch_date", "status"], "left_anti"
+            )
+            changed = kept.unionByName(changed)
+        version = f"batch-{batch_id:012d}"
+        storage.write_table(changed, root, version, "counts")
+        storage.commit(spark, root, version, f"fetch counts batch {batch_id}")
+
+    query = (
+        totals.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    version = storage.committed_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return storage.read_table(spark, root, "counts", version, COUNTS_SCHEMA)
