@@ -11,13 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barnacle.plans import bars as bars_plan
+from barnacle import schemas
 from barnacle.plans import analytics, archive, audits, dashboard, history, loads, models, refresh, reports, warehouse
+from barnacle.plans import bars as bars_plan
 from barnacle.plans import star as star_plan
-from barnacle.sources import documents
-from barnacle import schemas
 from barnacle.session import job_root
-from barnacle.sources import storage
+from barnacle.sources import documents, storage
 from barnacle.sources.landing import input_fingerprint, read_inputs
 from barnacle.streaming import landing as streaming
 
@@ -33,6 +32,7 @@ def _star(spark: SparkSession, tables_dir: str) -> star_plan.Star:
 
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat-view rows of the stored warehouse load, unordered."""
     return star_plan.flat_rows(_star(spark, tables_dir))
 
 
