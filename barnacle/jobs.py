@@ -481,7 +481,7 @@ def deduplicated_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed documents into the bar history."""
     listings = read_inputs(spark, tables_dir).listings
-    return streaming.bar_ingest(spark, _landing_path(tables_dir), listings, job_root(spark, tables_dir, "stream_bars"))
+    return streaming.bar_ingest(spark, _landing_path(tables_dir), listings, job_root(spark, tables_dir, "stream_bar_log"))
 
 
 def streaming_latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ by ``foreachBatch`` to stored tables whose updates are idempotent:
 
 * the de-duplicated landing copy uses streaming de-duplication and the
   exactly-once Parquet file sink,
-* bars are max-merged into the bar history (newest fetch wins), with
-  rejected documents appended once each, and
+* bars merged inside each batch are appended to a log whose max-merge
+  (newest fetch wins) is the bar history, rejected documents likewise, and
 * fetch counts are a streaming aggregation whose changed totals replace
   rows of a small counts table.
 
@@ -67,15 +67,6 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: str, key: str = "doc_id") -> None:
-    """Append rows whose ``key`` is not stored yet (and each key once)."""
-    fresh = batch.dropDuplicates([key])
-    stored = _read_or_none(spark, path, schema)
-    if stored is not None:
-        fresh = fresh.join(stored.select(key), key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-
-
 def deduplicated_landing(spark: SparkSession, landing_path: str, out_dir: str) -> DataFrame:
     """Stream the landing table into a copy holding every response exactly once.
 
@@ -99,29 +90,51 @@ def deduplicated_landing(spark: SparkSession, landing_path: str, out_dir: str) -
 
 
 REJECTS_SCHEMA = "doc_id BIGINT, symbol STRING, fetched_at TIMESTAMP, landed_at TIMESTAMP, status STRING"
+BAR_DELTA_SCHEMA = (
+    "symbol STRING, date DATE, fetched_at TIMESTAMP, source_doc_id BIGINT, open DOUBLE, high DOUBLE, "
+    "low DOUBLE, close DOUBLE, volume BIGINT, daily_change DOUBLE, daily_change_pct DOUBLE, daily_range DOUBLE"
+)
 
 
 def bar_ingest(spark: SparkSession, landing_path: str, listings: DataFrame, out_dir: str) -> DataFrame:
-    """Stream landed documents into the stored bar history; failures go to a rejects table."""
-    history_root = f"{out_dir}/history"
+    """Stream landed documents into the bar history; failures go to a rejects table.
+
+    Each micro-batch appends its own merged bars (one row per symbol and date
+    it touches, with the fetch that won inside the batch) and its rejected
+    documents to append-only folders, so a batch writes only its own rows.
+    The history is the newest fetch per (symbol, date) over all appended
+    rows: a replayed batch only appends duplicates, which the merge ignores,
+    and the result depends neither on batch boundaries nor on arrival order.
+    """
+    bar_deltas = f"{out_dir}/bar_deltas"
     rejects = f"{out_dir}/rejects"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch, ["doc_id", "fetched_at", "landed_at"]).persist()
         try:
-            failed = decoded.where(F.col("status") != S.OK).select(
+            decoded.where(F.col("status") != S.OK).select(
                 "doc_id", "symbol", "fetched_at", "landed_at", "status"
-            )
-            append_new(spark, failed, rejects, REJECTS_SCHEMA)
-            history.apply_batch(spark, history_root, history.merged_batch(decoded, listings), f"stream-{batch_id}")
+            ).write.mode("append").parquet(rejects)
+            history.merged_batch(decoded, listings).select(*history.STORED_COLUMNS).write.mode(
+                "append"
+            ).parquet(bar_deltas)
         finally:
             decoded.unpersist()
 
     run_to_end(landing_stream(spark, landing_path), handle, f"{out_dir}/_checkpoints/bars")
-    stored = history.stored_history(spark, history_root)
-    if stored is None:
+    deltas = _read_or_none(spark, bar_deltas, BAR_DELTA_SCHEMA)
+    if deltas is None:
         return spark.createDataFrame([], S.HISTORY)
-    return stored.select(*history.HISTORY_COLUMNS)
+    merged = history.merge_history(deltas.withColumnRenamed("source_doc_id", "doc_id"))
+    return merged.select(*history.HISTORY_COLUMNS)
+
+
+def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected documents of the bar stream, each once, with their status."""
+    stored = _read_or_none(spark, f"{out_dir}/rejects", REJECTS_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], REJECTS_SCHEMA)
+    return stored.dropDuplicates(["doc_id"])
 
 
 def latest_close(history_rows: DataFrame) -> DataFrame:

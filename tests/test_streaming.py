@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barnacle.plans import history
+from barnacle.sources.documents import triage
 from barnacle.sources.landing import read_inputs
 from barnacle.streaming import landing as streaming
 
@@ -30,6 +31,9 @@ def test_stream_in_batches_with_restart_equals_batch_history(spark, data_root, s
     assert _rows(got) == _rows(expected)
     again = streaming.bar_ingest(spark, landing, inputs.listings, out)
     assert _rows(again) == _rows(expected)
+    rejects = streaming.stream_rejects(spark, out)
+    triaged = triage(qd).where("status <> 'ok'").select(*rejects.columns)
+    assert _rows(rejects) == _rows(triaged)
     landed = streaming.deduplicated_landing(spark, landing, f"{scratch_dir}/dedup")
     assert landed.count() == qd.select("doc_id").distinct().count()
     counts = streaming.fetch_counts(spark, landing, f"{scratch_dir}/counts")
