@@ -10,8 +10,6 @@ spreads over its dates and is pre-reduced in every map task.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,16 +96,34 @@ def history_star(history: DataFrame, listings: DataFrame, sector_map: DataFrame)
 
 
 # Stored history ----------------------------------------------------------------
+#
+# The stored history is an append-only log: every applied batch writes only
+# its own merged rows as one committed entry, and the history is the newest
+# fetch per (symbol, date) over all committed entries.  Writing a batch costs
+# what the batch holds, never a rewrite of the history, and because the merge
+# is a maximum the order and repetition of batches do not matter.
 
 STORED_COLUMNS = ["symbol", "date", "fetched_at", "source_doc_id", *MEASURES]
-_BATCH_STAGE = "batch:"
+STORED_SCHEMA = (
+    "symbol STRING, date DATE, fetched_at TIMESTAMP, source_doc_id BIGINT, open DOUBLE, high DOUBLE, "
+    "low DOUBLE, close DOUBLE, volume BIGINT, daily_change DOUBLE, daily_change_pct DOUBLE, daily_range DOUBLE"
+)
+
+
+def _merge_stored(rows: DataFrame) -> DataFrame:
+    merged = latest_per_key(
+        rows.withColumnRenamed("source_doc_id", "doc_id"), ["symbol", "date"], ["fetched_at", "doc_id"], MEASURES
+    )
+    return merged.withColumnRenamed("doc_id", "source_doc_id").select(*STORED_COLUMNS)
 
 
-def stored_history(spark, root: str) -> DataFrame | None:
-    """The committed stored history (with the fetched_at of each source), or None."""
-    if storage.committed_version(spark, root) is None:
+def stored_history(spark, root: str, batches: list[str] | None = None) -> DataFrame | None:
+    """The history over the committed batches (or the given ones), or None when there are none."""
+    batches = batches if batches is not None else storage.committed_versions(spark, root)
+    if not batches:
         return None
-    return storage.read_table(spark, root, "history")
+    paths = [storage.table_path(root, b, "history") for b in batches]
+    return _merge_stored(spark.read.schema(STORED_SCHEMA).parquet(*paths))
 
 
 def apply_batch(
@@ -116,33 +132,27 @@ def apply_batch(
     """Upsert a merged batch into the stored history by (symbol, date).
 
     The newest (fetched_at, doc_id) wins, so re-applying rows cannot change a
-    bar; a batch id that was already applied is skipped outright.  Returns the
-    bars inserted or changed by this batch, or None when it was skipped.
+    bar; a batch id that was already committed is skipped outright.  Returns
+    the bars inserted or changed by this batch, or None when it was skipped.
     """
-    if _BATCH_STAGE + batch_id in storage.finished_stages(spark, root, "batches"):
+    earlier = storage.committed_versions(spark, root)
+    if batch_id in earlier:
         return None
-    old = stored_history(spark, root)
-    incoming = merged.select(*STORED_COLUMNS)
-    combined = incoming if old is None else incoming.unionByName(old.select(*STORED_COLUMNS))
-    new = latest_per_key(
-        combined.withColumnRenamed("source_doc_id", "doc_id"), ["symbol", "date"], ["fetched_at", "doc_id"], MEASURES
-    ).withColumnRenamed("doc_id", "source_doc_id").select(*STORED_COLUMNS)
-    version = uuid.uuid4().hex
-    storage.write_table(new, root, version, "history")
+    storage.write_table(merged.select(*STORED_COLUMNS), root, batch_id, "history")
     changes = None
     if report_changes:
-        stored_new = storage.read_table(spark, root, "history", version)
-        before = old if old is not None else stored_new.limit(0)
-        changes = merge_changes(before.select(*HISTORY_COLUMNS), stored_new.select(*HISTORY_COLUMNS))
+        after = stored_history(spark, root, earlier + [batch_id])
+        before = stored_history(spark, root, earlier)
+        before = before if before is not None else after.limit(0)
+        changes = merge_changes(before.select(*HISTORY_COLUMNS), after.select(*HISTORY_COLUMNS))
         ensure_checkpoint_dir(spark)
         changes = changes.checkpoint()
-    storage.commit(spark, root, version, f"history batch {batch_id}")
-    storage.mark_finished(spark, root, "batches", _BATCH_STAGE + batch_id)
+    storage.commit(spark, root, batch_id, f"history batch {batch_id}")
     return changes
 
 
 def history_for(spark, quote_documents: DataFrame, listings: DataFrame, root: str, batch_id: str) -> DataFrame:
     """The stored history after merging all of these documents (merged once per batch id)."""
-    if _BATCH_STAGE + batch_id not in storage.finished_stages(spark, root, "batches"):
+    if not storage.is_committed(spark, root, batch_id):
         apply_batch(spark, root, bar_history(quote_documents, listings), batch_id, report_changes=False)
     return stored_history(spark, root)

@@ -43,6 +43,13 @@ def committed_version(spark: SparkSession, root: str, note: str | None = None) -
     return max(rows, key=lambda r: (r["committed_at"], r["version"]))["version"]
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Every committed version of the table set at ``root``, oldest first."""
+    log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA) or []
+    ordered = sorted(log, key=lambda r: (r["committed_at"], r["version"]))
+    return list(dict.fromkeys(r["version"] for r in ordered))
+
+
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA) or []
     return any(r["version"] == version for r in log)
