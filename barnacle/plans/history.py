@@ -10,6 +10,8 @@ spreads over its dates and is pre-reduced in every map task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,9 +119,29 @@ def _merge_stored(rows: DataFrame) -> DataFrame:
     return merged.withColumnRenamed("doc_id", "source_doc_id").select(*STORED_COLUMNS)
 
 
+COMPACTION_NOTE = "history compaction"
+COMPACT_AFTER = 32
+
+
+def live_entries(spark, root: str) -> list[str]:
+    """Log entries a reader needs: the latest compaction and every batch after it."""
+    log = storage.commit_log(spark, root)
+    start = max((i for i, (_, note) in enumerate(log) if note == COMPACTION_NOTE), default=0)
+    return list(dict.fromkeys(v for v, _ in log[start:]))
+
+
+def compact(spark, root: str) -> str:
+    """Commit one entry holding the merged history, so reads start from it."""
+    merged = stored_history(spark, root)
+    version = "compaction-" + uuid.uuid4().hex
+    storage.write_table(merged, root, version, "history")
+    storage.commit(spark, root, version, COMPACTION_NOTE)
+    return version
+
+
 def stored_history(spark, root: str, batches: list[str] | None = None) -> DataFrame | None:
-    """The history over the committed batches (or the given ones), or None when there are none."""
-    batches = batches if batches is not None else storage.committed_versions(spark, root)
+    """The history over the live log entries (or the given ones), or None when there are none."""
+    batches = batches if batches is not None else live_entries(spark, root)
     if not batches:
         return None
     paths = [storage.table_path(root, b, "history") for b in batches]
@@ -127,17 +149,19 @@ def stored_history(spark, root: str, batches: list[str] | None = None) -> DataFr
 
 
 def apply_batch(
-    spark, root: str, merged: DataFrame, batch_id: str, report_changes: bool = True
+    spark, root: str, merged: DataFrame, batch_id: str, report_changes: bool = True,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame | None:
     """Upsert a merged batch into the stored history by (symbol, date).
 
     The newest (fetched_at, doc_id) wins, so re-applying rows cannot change a
-    bar; a batch id that was already committed is skipped outright.  Returns
-    the bars inserted or changed by this batch, or None when it was skipped.
+    bar; a batch id that was already committed is skipped outright.  After
+    ``compact_after`` entries the log is compacted.  Returns the bars
+    inserted or changed by this batch, or None when it was skipped.
     """
-    earlier = storage.committed_versions(spark, root)
-    if batch_id in earlier:
+    if batch_id in storage.committed_versions(spark, root):
         return None
+    earlier = live_entries(spark, root)
     storage.write_table(merged.select(*STORED_COLUMNS), root, batch_id, "history")
     changes = None
     if report_changes:
@@ -148,6 +172,8 @@ def apply_batch(
         ensure_checkpoint_dir(spark)
         changes = changes.checkpoint()
     storage.commit(spark, root, batch_id, f"history batch {batch_id}")
+    if len(earlier) + 1 > compact_after:
+        compact(spark, root)
     return changes
 
 

@@ -43,11 +43,16 @@ def committed_version(spark: SparkSession, root: str, note: str | None = None) -
     return max(rows, key=lambda r: (r["committed_at"], r["version"]))["version"]
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Every committed version of the table set at ``root``, oldest first."""
+def commit_log(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(version, note) of every commit of the table set at ``root``, oldest first."""
     log = _read_log(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA) or []
     ordered = sorted(log, key=lambda r: (r["committed_at"], r["version"]))
-    return list(dict.fromkeys(r["version"] for r in ordered))
+    return [(r["version"], r["note"]) for r in ordered]
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Every committed version of the table set at ``root``, oldest first."""
+    return list(dict.fromkeys(v for v, _ in commit_log(spark, root)))
 
 
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barnacle.plans import archive, history, refresh
@@ -96,3 +97,17 @@ def test_committed_load_is_queryable_with_sql(spark, data_root, scratch_dir):
     assert _rows(got) == _rows(expected)
     report = {r.table_name: (r.row_count, r.unresolved_keys) for r in warehouse.load_report(spark, root).collect()}
     assert report["fact_stock_prices"] == (star.fact.count(), 0)
+
+
+def test_history_log_compaction_keeps_the_same_history(spark, data_root, scratch_dir):
+    inputs = read_inputs(spark, os.path.join(data_root, "sf0.001"))
+    qd, listings = inputs.quote_documents, inputs.listings
+    whole = history.bar_history(qd, listings).select(*history.HISTORY_COLUMNS)
+    ntiles = qd.withColumn("_part", F.ntile(5).over(Window.orderBy("landed_at", "doc_id")))
+    root = f"{scratch_dir}/history"
+    for part in range(1, 6):
+        rows = ntiles.where(F.col("_part") == part).drop("_part")
+        history.apply_batch(spark, root, history.bar_history(rows, listings), f"part-{part}", False, compact_after=2)
+    assert len(history.live_entries(spark, root)) <= 3
+    assert history.apply_batch(spark, root, history.bar_history(qd, listings), "part-1", False, 2) is None
+    assert _rows(history.stored_history(spark, root).select(*history.HISTORY_COLUMNS)) == _rows(whole)
