@@ -16,7 +16,7 @@ from barnacle.functions.dates import days_between, parse_date_key, utc_date
 from barnacle.functions.numeric import is_fractional, is_numeric, volume_decimal
 from barnacle.operators.latest import latest_per_key
 from barnacle.operators.prefix import max_before
-from barnacle.plans.bars import current_documents, used_documents
+from barnacle.plans.bars import current_documents, document_statuses, used_documents
 from barnacle.sources.documents import decode, entries, spread
 from barnacle.sources.landing import file_symbol
 
@@ -227,11 +227,16 @@ def document_freshness(triaged: DataFrame, bars: DataFrame, listings: DataFrame)
     ).orderBy("symbol")
 
 
-def accepted_payloads(quote_documents: DataFrame) -> DataFrame:
-    """symbol, doc_id, fetched_at and body of each file-name symbol's current accepted document."""
-    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).select(
-        "doc_id", "symbol", "fetched_at", "status"
+def accepted_payloads(quote_documents: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
+    """symbol, doc_id, fetched_at and body of each file-name symbol's current accepted document.
+
+    ``statuses`` (doc_id, symbol, fetched_at, status), such as a stored
+    triage, saves decoding the landing table again.
+    """
+    if statuses is None:
+        statuses = document_statuses(quote_documents)
+    current = current_documents(statuses.select("doc_id", "symbol", "fetched_at", "status")).select(
+        "doc_id", "symbol"
     )
-    current = current_documents(statuses).select("doc_id", "symbol")
     bodies = quote_documents.select("doc_id", "fetched_at", "body").join(current, "doc_id", "inner")
     return bodies.dropDuplicates(["doc_id"]).select("symbol", "doc_id", "fetched_at", "body")

@@ -92,16 +92,25 @@ def typed_entries(cells: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
-def used_document_ids(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
+def document_statuses(quote_documents: DataFrame) -> DataFrame:
+    """doc_id, symbol, fetched_at and status of every landed row (repeats kept)."""
+    return decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).select(
+        "doc_id", "symbol", "fetched_at", "status"
+    )
+
+
+def used_document_ids(
+    quote_documents: DataFrame, listings: DataFrame, statuses: DataFrame | None = None
+) -> DataFrame:
     """doc_id and symbol of the current document of each listed symbol, when it is ok.
 
-    Repeated deliveries cannot change a maximum, so rows are not
-    de-duplicated before the choice.
+    ``statuses`` (doc_id, symbol, fetched_at, status), such as a stored
+    triage, saves decoding the landing table again.  Repeated deliveries
+    cannot change a maximum, so rows are not de-duplicated before the choice.
     """
-    statuses = decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).select(
-        "doc_id", "symbol", "fetched_at", "status"
-    )
-    current = current_documents(statuses)
+    if statuses is None:
+        statuses = document_statuses(quote_documents)
+    current = current_documents(statuses.select("doc_id", "symbol", "fetched_at", "status"))
     listed = listings.select("symbol").distinct()
     return current.where(F.col("status") == S.OK).join(listed, "symbol", "left_semi").select(
         "doc_id", "symbol"
@@ -109,10 +118,14 @@ def used_document_ids(quote_documents: DataFrame, listings: DataFrame) -> DataFr
 
 
 def used_documents(
-    quote_documents: DataFrame, listings: DataFrame, checked: bool = True, listing_rows: int | None = None
+    quote_documents: DataFrame,
+    listings: DataFrame,
+    checked: bool = True,
+    listing_rows: int | None = None,
+    statuses: DataFrame | None = None,
 ) -> DataFrame:
     """Landed rows of the used documents, one copy each, decoded (and checked)."""
-    ids = used_document_ids(quote_documents, listings)
+    ids = used_document_ids(quote_documents, listings, statuses)
     # One used document per listed symbol at most, so the company list bounds this side.
     small = bounded_broadcast(ids.select("doc_id"), probe=listings, known_rows=listing_rows)
     rows = quote_documents.join(small, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -120,14 +133,20 @@ def used_documents(
     return checked_documents(decoded) if checked else decoded
 
 
-def daily_bars(quote_documents: DataFrame, listings: DataFrame, listing_rows: int | None = None) -> DataFrame:
+def daily_bars(
+    quote_documents: DataFrame,
+    listings: DataFrame,
+    listing_rows: int | None = None,
+    statuses: DataFrame | None = None,
+) -> DataFrame:
     """Typed daily bars of every listed symbol's current ok document.
 
     Columns: date, open, high, low, close, volume, symbol, daily_change,
     daily_change_pct, daily_range; one row per series entry.  ``listing_rows``
-    is the size of the company list when already counted.
+    is the size of the company list when already counted; ``statuses`` are
+    the documents' statuses when already triaged.
     """
-    docs = used_documents(quote_documents, listings, listing_rows=listing_rows)
+    docs = used_documents(quote_documents, listings, listing_rows=listing_rows, statuses=statuses)
     cells = entries(docs, ["doc_id", "symbol"])
     bars = typed_entries(cells, ["symbol"])
     return bars.select(

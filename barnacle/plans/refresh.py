@@ -75,6 +75,10 @@ def refresh(
         if blockers:
             raise RefreshBlocked("refresh refused: " + "; ".join(str(tuple(b)) for b in blockers))
 
+    def triaged() -> DataFrame:
+        """Statuses stored by the triage stage; later stages read them instead of decoding again."""
+        return storage.read_table(spark, root, "documents", run)
+
     def stage(name: str, action) -> None:
         if name not in done:
             action()
@@ -88,7 +92,7 @@ def refresh(
         storage.write_table(stored.where(F.col("status") != "ok"), root, run, "rejects")
 
     def do_bars() -> None:
-        storage.write_table(daily_bars(qd, listings), root, run, "bars")
+        storage.write_table(daily_bars(qd, listings, inputs.listing_rows(), triaged()), root, run, "bars")
 
     def do_dimensions() -> None:
         bars = storage.read_table(spark, root, "bars", run)
@@ -115,7 +119,7 @@ def refresh(
         wh.export_flat_csv(spark, storage.read_table(spark, root, "flat_view", run), out).limit(1).collect()
 
     stage("triage", do_triage)
-    stage("archive", lambda: update_archive(spark, accepted_payloads(qd), archive_path))
+    stage("archive", lambda: update_archive(spark, accepted_payloads(qd, triaged()), archive_path))
     stage("bars", do_bars)
     stage("dimensions", do_dimensions)
     stage("facts", do_facts)
