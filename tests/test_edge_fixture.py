@@ -14,6 +14,7 @@ NA = "n/a"
 @pytest.fixture(scope="module")
 def edge_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("edge"))
+    # Companies, prices and the failure response below are made up for the test.
     docs = [
         landed_row(1, "AAA", quote_body("AAA", {
             "2024-01-31": ("100", "103", "99", "102", "1000"),
