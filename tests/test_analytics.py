@@ -135,3 +135,19 @@ def test_history_merge_changes_matches_two_full_merges(spark, tables):
     expected = history.merge_changes(before.select(*history.HISTORY_COLUMNS), after.select(*history.HISTORY_COLUMNS))
     got = jobs.history_merge_changes(spark, tables, cutoff)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_return_by_month_slice_with_parameters(spark, tables):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    flat = jobs.flat_view(spark, tables).toPandas()
+    year = int(flat.year.mode()[0])
+    months = [1, 2, 12]
+    got = {r.symbol: r.avg_daily_return_pct for r in jobs.return_by_month_slice(spark, tables, year, months).collect()}
+    chosen = flat[(flat.year == year) & flat.month.isin(months)]
+    expected = {}
+    for sym, g in chosen.groupby("symbol"):
+        values = [Decimal(str(v)) for v in g.daily_change_pct if v is not None and not math.isnan(v)]
+        expected[sym] = (float((sum(values) / len(values)).quantize(Decimal("0.001"), ROUND_HALF_UP))
+                         if values else None)
+    assert got == expected
