@@ -151,3 +151,17 @@ def test_return_by_month_slice_with_parameters(spark, tables):
         expected[sym] = (float((sum(values) / len(values)).quantize(Decimal("0.001"), ROUND_HALF_UP))
                          if values else None)
     assert got == expected
+
+
+def test_opening_gaps_with_a_lower_threshold(spark, tables, hist):
+    got = {(r.symbol, r.date): r.gap_pct for r in jobs.opening_gaps(spark, tables, threshold=2.0).collect()}
+    expected = {}
+    for sym, g in hist.groupby("symbol"):
+        prev = None
+        for d, o, c in zip(g.date, g.open, g.close):
+            if prev is not None and not math.isnan(prev) and prev != 0 and o is not None and not math.isnan(o):
+                gap = float(np.rint(((o - prev) / prev * 100) * 100) / 100 + 0.0)
+                if abs(gap) >= 2.0:
+                    expected[(sym, d)] = gap
+            prev = c if c is not None else float("nan")
+    assert got == expected
