@@ -96,3 +96,29 @@ def test_landed_files_read_whole_and_feed_daily_bars(spark, scratch_dir):
                                      "position bigint, symbol string, company_name string")
     bars = daily_bars(landed, listings).orderBy("date").collect()
     assert [(str(b.date), b.close, b.daily_change) for b in bars] == [("2024-01-30", 2.0, 1.0), ("2024-01-31", 3.0, 1.0)]
+
+
+def test_refresh_blockers_report_every_kind(spark, scratch_dir):
+    from barnacle.plans.audits import refresh_blockers
+
+    # Made-up documents with each fault a refresh must refuse.
+    repeated = ('{"Meta Data": {}, "Time Series (Daily)": {"2024-01-02": {"1. open": "1"}, '
+                '"2024-01-02": {"1. open": "2"}}}')
+    docs = spark.createDataFrame([
+        landed_row(1, "AAA", quote_body("AAA", {"2024-02-30": ("1", "2", "1", "2", "10")}), at("2024-03-01")),
+        landed_row(2, "BBB", repeated, at("2024-03-01")),
+        landed_row(3, "CCC", quote_body("CCC", {"2024-01-02": ("1", "2", "1", "2", "12.5")}), at("2024-03-01")),
+    ], "doc_id bigint, file_path string, fetched_at timestamp, landed_at timestamp, http_status int, body string")
+    listings = spark.createDataFrame([(1, "AAA", "A"), (2, "BBB", "B"), (3, "CCC", "C"), (4, "CCC", "C again")],
+                                     "position bigint, symbol string, company_name string")
+    got = sorted(tuple(r) for r in refresh_blockers(docs, listings).collect())
+    assert got == [
+        ("bad_date_key", "AAA", "2024-02-30", None),
+        ("duplicate_listing", "CCC", None, None),
+        ("fractional_volume", "CCC", "2024-01-02", "12.5"),
+        ("repeated_date_key", "BBB", "2024-01-02", None),
+    ]
+    empty = spark.createDataFrame([landed_row(9, "AAA", '{"Note": "slow down"}', at("2024-03-01"))],
+                                  "doc_id bigint, file_path string, fetched_at timestamp, landed_at timestamp, "
+                                  "http_status int, body string")
+    assert [r.kind for r in refresh_blockers(empty, listings.limit(1)).collect()] == ["no_bars"]
