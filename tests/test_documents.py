@@ -122,3 +122,25 @@ def test_refresh_blockers_report_every_kind(spark, scratch_dir):
                                   "doc_id bigint, file_path string, fetched_at timestamp, landed_at timestamp, "
                                   "http_status int, body string")
     assert [r.kind for r in refresh_blockers(empty, listings.limit(1)).collect()] == ["no_bars"]
+
+
+def test_retry_queue_reasons_and_ties(spark):
+    from barnacle.plans.audits import retry_queue
+
+    good = quote_body("X", {"2024-01-02": ("1", "2", "1", "2", "10")})
+    t = at("2024-03-01")
+    # Made-up fetch history: AAA's newest fetch was rate limited, BBB's failed,
+    # CCC's newest two share a fetch time and the larger doc_id is ok, DDD's is
+    # an unknown-symbol error, EEE was never requested.
+    rows = [
+        landed_row(1, "AAA", good, at("2024-02-01")), landed_row(2, "AAA", '{"Note": "slow down"}', t),
+        landed_row(3, "BBB", None, t, status=503),
+        landed_row(4, "CCC", '{"Note": "slow down"}', t), landed_row(5, "CCC", good, t),
+        landed_row(6, "DDD", '{"Error Message": "bad symbol"}', t),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, file_path string, fetched_at timestamp, "
+                                 "landed_at timestamp, http_status int, body string")
+    listings = spark.createDataFrame([(i, s, s) for i, s in enumerate(["AAA", "BBB", "CCC", "DDD", "EEE"])],
+                                     "position bigint, symbol string, company_name string")
+    got = {r.symbol: (r.reason, r.last_fetched_at is None) for r in retry_queue(triage(docs), listings).collect()}
+    assert got == {"AAA": ("rate_limited", False), "BBB": ("http_error", False), "EEE": ("missing", True)}
