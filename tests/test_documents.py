@@ -144,3 +144,30 @@ def test_retry_queue_reasons_and_ties(spark):
                                      "position bigint, symbol string, company_name string")
     got = {r.symbol: (r.reason, r.last_fetched_at is None) for r in retry_queue(triage(docs), listings).collect()}
     assert got == {"AAA": ("rate_limited", False), "BBB": ("http_error", False), "EEE": ("missing", True)}
+
+
+def test_late_documents_across_landing_days(spark):
+    import datetime as dt
+
+    from barnacle.plans.audits import late_documents
+
+    base = at("2024-03-01", 0)
+
+    def row(doc, sym, fetched_h, landed_h):
+        return landed_row(doc, sym, '{"Note": "x"}', base + dt.timedelta(hours=fetched_h),
+                          base + dt.timedelta(hours=landed_h))
+
+    # Made-up deliveries: doc 1 is fetched first but lands two days later,
+    # after docs 2 and 3 (newer fetches, doc 3 the newest); doc 4 lands in
+    # order; doc 5 of another symbol is never late.
+    rows = [row(1, "AAA", 0, 50), row(2, "AAA", 1, 2), row(3, "AAA", 3, 30), row(4, "AAA", 60, 61),
+            row(5, "BBB", 0, 70)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, file_path string, fetched_at timestamp, "
+                                 "landed_at timestamp, http_status int, body string")
+    got = [(r.doc_id, r.newer_doc_id) for r in late_documents(triage(docs)).collect()]
+    expected = []
+    for d, s, f, l, *_ in rows:
+        newer = [(f2, d2) for d2, s2, f2, l2, *_ in rows if s2 == s and f2 > f and l2 < l]
+        if newer:
+            expected.append((d, max(newer)[1]))
+    assert got == sorted(expected) == [(1, 3)]
