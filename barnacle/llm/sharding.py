@@ -31,7 +31,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return (F.greatest(*scores) if len(scores) > 1 else scores[0])["shard"]
 
 
-def number_slots(df: DataFrame, shard: str, slot: str = "slot", buckets: int = 4096) -> DataFrame:
+def number_slots(df: DataFrame, shard: str, slot: str = "slot", buckets: int = 1024) -> DataFrame:
     """Numbers the rows of each shard from 0 without gaps, in column ``slot``.
 
     A shard is never sorted as a whole: rows fall into ``buckets`` hash buckets
