@@ -34,7 +34,7 @@ MAGIC = b"IDS1"
 HEADER = struct.Struct("<4sQIQQ")
 STRIDE = 256
 MAX_BITS = 18
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -65,24 +65,30 @@ def encode_text(text: str, vocabulary: str) -> np.ndarray:
         return np.array(library_encoding(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+def id_type(vocabulary: str, end_id: int) -> str:
+    """The smallest little-endian number that holds every id."""
+    return "<u2" if max(byte_encoding(vocabulary).max_token_value, end_id) < 1 << 16 else "<u4"
+
+
 def with_packed_ids(docs: DataFrame, vocabulary: str, text: str, end_id: int) -> DataFrame:
-    """``docs`` with ``ids``, little-endian 32-bit token ids of the whole text and the end id, and their number ``n``."""
+    """``docs`` with ``ids``, the token ids of the whole text and the end id as numbers of :func:`id_type` in a row."""
+    kind = id_type(vocabulary, end_id)
 
     def encode(texts: pa.Array) -> dict:
-        ids = [np.append(encode_text(x.decode("utf-8"), vocabulary), np.uint32(end_id)).astype("<u4") for x in utf8_bytes(texts)]
-        return {"ids": [x.tobytes() for x in ids], "n": [len(x) for x in ids]}
+        ids = [np.append(encode_text(x.decode("utf-8"), vocabulary), np.uint32(end_id)).astype(kind) for x in utf8_bytes(texts)]
+        return {"ids": [x.tobytes() for x in ids]}
 
-    return with_python_columns(docs, encode, "ids binary, n long", F.col(text))
+    return with_python_columns(docs, encode, "ids binary", F.col(text))
 
 
-def count_ids(packed: DataFrame) -> np.ndarray:
+def count_ids(packed: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in all rows; the result is as long as the largest id, not as the corpus."""
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
             own[: len(total)] += total
             total = own
         used = np.flatnonzero(total)
@@ -160,10 +166,10 @@ class HuffmanCode:
         return ids.reshape(-1)[:n]
 
 
-def make_block(keys: list[int], ids: list[bytes], code: HuffmanCode) -> bytes:
-    joined = np.frombuffer(b"".join(ids), "<u4")
+def make_block(keys: list[int], ids: list[np.ndarray], code: HuffmanCode) -> bytes:
+    joined = np.concatenate(ids)
     bits, offsets = code.encode(joined)
-    sizes = np.array([len(x) // 4 for x in ids], "<u8")
+    sizes = np.array([len(x) for x in ids], "<u8")
     body = np.array(keys, "<i8").tobytes() + sizes.tobytes() + offsets.astype("<u8").tobytes() + bits + b"\0"
     return HEADER.pack(MAGIC, HEADER.size + len(body), len(keys), len(joined), len(bits)) + body
 
@@ -199,8 +205,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
     without a key come first, under the smallest number.
     """
     keyed = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("key"), F.col(text).alias("text"))
-    packed = materialize(with_packed_ids(keyed, vocabulary, "text", end_id).select("key", "ids", "n"))
-    counts = count_ids(packed)
+    packed = materialize(with_packed_ids(keyed, vocabulary, "text", end_id).select("key", "ids"))
+    kind = id_type(vocabulary, end_id)
+    counts = count_ids(packed, kind)
     lengths = code_lengths(counts)
     saved = docs.sparkSession.createDataFrame([(lengths.tobytes() + b"\0",)], "code binary")
     write_binary_files(saved, "code", f"{folder}/code")
@@ -211,8 +218,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
         for batch in batches:
             for own_key, own_ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 keys.append(own_key)
-                ids.append(own_ids)
-                n += len(own_ids) // 4
+                ids.append(np.frombuffer(own_ids, kind))
+                n += len(ids[-1])
                 if n >= BLOCK_IDS:
                     yield pa.RecordBatch.from_pylist([{"block": make_block(keys, ids, code)}], schema)
                     keys, ids, n = [], [], 0
@@ -220,7 +227,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
             yield pa.RecordBatch.from_pylist([{"block": make_block(keys, ids, code)}], schema)
 
     files = 1 + int(counts.sum()) // ids_per_file
-    ordered = packed.select("key", "ids").repartitionByRange(files, "key").sortWithinPartitions("key")
+    ordered = packed.repartitionByRange(files, "key").sortWithinPartitions("key")
     write_binary_files(ordered.mapInArrow(blocks, "block binary"), "block", f"{folder}/blocks")
 
 
