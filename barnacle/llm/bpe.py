@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from barnacle.llm.columns import utf8_bytes, with_python_columns
 
 LEAF_CHARS = 4096
-CACHED_PARTS = 400_000
+CACHED_PARTS = 100_000
 
 
 class Token(NamedTuple):

@@ -13,21 +13,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from barnacle.session import ensure_checkpoint_dir, warehouse_root
 
+ROWS_AT_ONCE = 250
+
 
 def with_python_columns(df: DataFrame, compute: Callable[..., dict], schema: str, *inputs: Column | str) -> DataFrame:
     """``df`` with the columns of ``schema`` that ``compute`` derives from ``inputs``.
 
-    ``compute`` gets one Arrow array per input for a batch of rows and returns
+    ``compute`` gets one Arrow array per input for some hundred rows and returns
     values by column name.  Only the inputs travel to Python; all other columns
     stay as they are, but a column of the same name (in any case) is replaced.
     """
     fields = T.StructType.fromDDL(schema)
     arrow_types = [(f.name, to_arrow_type(f.dataType)) for f in fields]
 
-    def batch(*arrays: pa.Array) -> pa.Array:
+    def part(*arrays: pa.Array) -> pa.Array:
         values = compute(*arrays)
         return pa.StructArray.from_arrays([pa.array(values[n], t) for n, t in arrow_types], names=[n for n, _ in arrow_types])
 
+    def batch(*arrays: pa.Array) -> pa.Array:
+        # In small parts, so that few texts are held as Python objects at a time.
+        starts = range(0, max(len(arrays[0]), 1), ROWS_AT_ONCE)
+        return pa.concat_arrays([part(*(x.slice(start, ROWS_AT_ONCE) for x in arrays)) for start in starts])
+
     # Declared non-deterministic so that the optimizer never runs it twice for a filter.
     run = F.arrow_udf(batch, returnType=fields).asNondeterministic()
     made = f"_made_{uuid.uuid4().hex[:8]}"
