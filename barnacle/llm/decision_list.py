@@ -104,6 +104,14 @@ def covered(rule: Rule, rows: dict[str, np.ndarray], among: np.ndarray) -> np.nd
     return among
 
 
+def halfway(values: np.ndarray, cuts: int) -> np.ndarray:
+    """Up to ``cuts`` thresholds, each halfway between a quantile and the next larger value."""
+    distinct = np.unique(values)
+    at = np.searchsorted(distinct, np.unique(np.quantile(values, np.linspace(0, 1, cuts), method="lower")))
+    at = at[at < len(distinct) - 1]
+    return (distinct[at] + distinct[at + 1]) / 2
+
+
 def grow(rows: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray, cuts: int, longest: int) -> Rule:
     """Adds the condition of the highest information gain until no good row is covered or none gains."""
     rule: Rule = ()
@@ -111,7 +119,7 @@ def grow(rows: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray, cuts:
         p, n = (among & bad).sum(), (among & ~bad).sum()
         best, gain = None, 1e-9
         for measure, values in rows.items():
-            for threshold in np.unique(np.quantile(values[among], np.linspace(0, 1, cuts), method="lower")):
+            for threshold in halfway(values[among], cuts):
                 over = among & (values > threshold)
                 over_p, over_n = (over & bad).sum(), (over & ~bad).sum()
                 for above, q, m in ((True, over_p, over_n), (False, p - over_p, n - over_n)):
