@@ -1,28 +1,35 @@
 """Byte-pair encoding of whole documents, and decoding, exactly as the ``tokenizers`` library does it.
 
-For vocabularies that drop white space, such as ``word_bpe_49k.json``: a text
-is the sum of its white-space separated parts, and each distinct part is
-encoded once per task.  A part may itself be very long.  It is then cut into
-a tree of halves, whose ends are encoded in parallel, and put together again
-by :func:`join`.
+For vocabularies that drop white space and mark the ends of words, such as
+``word_bpe_49k.json``.  A text is the sum of its white-space separated parts.
+A part may itself be very long.  It is then cut into a tree of halves, whose
+ends are encoded in parallel, and put together again by :func:`join`.  Texts
+of plain Latin letters without such parts take a faster way to the same ids.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barnacle.llm.columns import utf8_bytes, with_python_columns
+from barnacle.llm.vocabulary import read_vocabulary, spell
 
 LEAF_CHARS = 4096
 CACHED_PARTS = 100_000
+WORD_END = "</w>"
+# Anything but common Latin letters and ASCII, and whatever could be a special token.
+UNUSUAL = re.compile(r"[^\t\n\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]|<\|")
+WORD = re.compile(r"('s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+)\s*")
 
 
 class Token(NamedTuple):
@@ -92,6 +99,9 @@ class PartEncoder:
         # A special token may lie across a cut, so no agreement counts that close to one.
         self.margin = 1 + max((len(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()), default=8)
         self.known: dict[bytes, bytes] = {}
+        # In plain text a zero byte can stand for the end-of-word mark.
+        marked = {spell(x.removesuffix(WORD_END)) + b"\0" * x.endswith(WORD_END): i for x, i in read_vocabulary(path)[0].items()}
+        self.plain = tiktoken.Encoding(path, pat_str=r"[^\x00]+\x00", mergeable_ranks=marked, special_tokens={})
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -113,7 +123,12 @@ class PartEncoder:
         """The ids of each text, as an Arrow array of lists."""
         found = []
         for text in texts:
-            parts = text.split()
+            content = text.decode("utf-8")
+            unusual = UNUSUAL.search(content)
+            parts = text.split() if unusual or len(text) > 2 * LEAF_CHARS else []
+            if not unusual and max(map(len, parts), default=0) <= 2 * LEAF_CHARS:
+                found.append(self.plain.encode_to_numpy(WORD.sub("\\1\0", content.strip().lower())).tobytes())
+                continue
             if len(self.known) > CACHED_PARTS:
                 self.known.clear()
             self.learn(set(parts))

@@ -15,7 +15,6 @@ The folder ``code`` beside the blocks holds the length of each id's code.
 from __future__ import annotations
 
 import io
-import json
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +28,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from barnacle.llm.columns import materialize, utf8_bytes, with_python_columns, write_binary_files
+from barnacle.llm.vocabulary import read_vocabulary, spell
 
 MAGIC = b"IDS1"
 HEADER = struct.Struct("<4sQIQQ")
@@ -42,14 +42,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 @lru_cache(maxsize=4)
 def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
     """The fast encoder for a byte-level tokenizer file; its ids are those of the ``tokenizers`` library."""
-    with open(vocabulary, encoding="utf-8") as file:
-        content = json.load(file)
-    # The file writes printable bytes as themselves and all others as characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [x for x in range(256) if x not in printable]
-    byte = {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
-    special = {x["content"]: x["id"] for x in content["added_tokens"]}
-    ranks = {bytes(byte[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
+    words, special = read_vocabulary(vocabulary)
+    ranks = {spell(word): i for word, i in words.items()}
     return tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
