@@ -124,18 +124,19 @@ COMPACT_AFTER = 32
 
 
 def live_entries(spark, root: str) -> list[str]:
-    """Log entries a reader needs: the latest compaction and every batch after it."""
+    """Log entries a reader needs: all but those that a compaction names as merged into it."""
     log = storage.commit_log(spark, root)
-    start = max((i for i, (_, note) in enumerate(log) if note == COMPACTION_NOTE), default=0)
-    return list(dict.fromkeys(v for v, _ in log[start:]))
+    merged = {v for _, note in log if note.startswith(COMPACTION_NOTE) for v in note.removeprefix(COMPACTION_NOTE).split()}
+    return [v for v in dict.fromkeys(v for v, _ in log) if v not in merged]
 
 
 def compact(spark, root: str) -> str:
     """Commit one entry holding the merged history, so reads start from it."""
-    merged = stored_history(spark, root)
+    entries = live_entries(spark, root)
+    merged = stored_history(spark, root, entries)
     version = "compaction-" + uuid.uuid4().hex
     storage.write_table(merged, root, version, "history")
-    storage.commit(spark, root, version, COMPACTION_NOTE)
+    storage.commit(spark, root, version, " ".join([COMPACTION_NOTE, *entries]))
     return version
 
 

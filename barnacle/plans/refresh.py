@@ -5,11 +5,15 @@ progress log, so a refresh stopped at any point resumes where it stopped
 when started again on the same input.  The run is named by a fingerprint
 of its input; all its tables live in one version that is committed last,
 so readers switch from the previous load to the new one at once, and a
-restart after a completed run changes nothing.
+restart after a completed run changes nothing.  Every attempt writes to
+folders of its own: two refreshes of one input at the same time both finish,
+and each stage is read from the attempt that finished it first.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,10 @@ REPORTS = {
     "best_day": reports.best_day,
     "sector_performance": reports.sector_performance,
 }
+STAGE_OF = {
+    "documents": "triage", "rejects": "triage", "bars": "bars", "dim_company": "dimensions", "dim_date": "dimensions",
+    "fact_stock_prices": "facts", "flat_view": "flat_view", **{f"report_{name}": "reports" for name in REPORTS},
+}
 STAGES = ["triage", "archive", "bars", "dimensions", "facts", "flat_view", "reports", "exports"]
 
 
@@ -42,20 +50,28 @@ class RefreshInterrupted(RuntimeError):
     """Raised on purpose after a given stage (used to exercise resumption)."""
 
 
+def stored_table(
+    spark: SparkSession, root: str, run: str, table: str, done: dict[str, str] | None = None
+) -> DataFrame:
+    """One table of a run; ``done`` gives the attempt of each stage when it is already known."""
+    done = storage.finished_stages(spark, root, run) if done is None else done
+    return storage.read_table(spark, root, table, f"{run}/{done[STAGE_OF[table]]}")
+
+
 def stored_counts(spark: SparkSession, root: str, run: str) -> DataFrame:
     """table_name and row_count of every stored table of a run."""
-    out = None
+    out, done = None, storage.finished_stages(spark, root, run)
     for name in STORED:
-        df = storage.read_table(spark, root, name, run).agg(F.count(F.lit(1)).alias("row_count")).select(
+        df = stored_table(spark, root, run, name, done).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         out = df if out is None else out.unionByName(df)
     return out
 
 
-def stored_star(spark: SparkSession, root: str, run: str, listings: DataFrame) -> Star:
+def stored_star(spark: SparkSession, root: str, run: str, listings: DataFrame, done: dict[str, str]) -> Star:
     def read(table: str) -> DataFrame:
-        return storage.read_table(spark, root, table, run)
+        return stored_table(spark, root, run, table, done)
 
     return Star(read("dim_company"), read("dim_date"), read("fact_stock_prices"), listings)
 
@@ -66,8 +82,12 @@ def refresh(
     """Run (or resume) the refresh of ``inputs`` into the table set at ``root``."""
     run = input_fingerprint(inputs)
     if storage.is_committed(spark, root, run):
+        if storage.committed_version(spark, root) != run:  # an earlier input is back
+            storage.commit(spark, root, run, "refresh")
         return stored_counts(spark, root, run)
     done = storage.finished_stages(spark, root, run)
+    attempt = uuid.uuid4().hex
+    own = f"{run}/{attempt}"
     qd, listings = inputs.quote_documents, inputs.listings
 
     if "triage" not in done:
@@ -77,46 +97,47 @@ def refresh(
 
     def triaged() -> DataFrame:
         """Statuses stored by the triage stage; later stages read them instead of decoding again."""
-        return storage.read_table(spark, root, "documents", run)
+        return stored_table(spark, root, run, "documents", done)
 
     def stage(name: str, action) -> None:
         if name not in done:
             action()
-            storage.mark_finished(spark, root, run, name)
+            storage.mark_finished(spark, root, run, name, attempt)
+            done[name] = attempt
         if stop_after == name:
             raise RefreshInterrupted(f"stopped after {name}")
 
     def do_triage() -> None:
-        triaged = storage.write_table(triage(qd), root, run, "documents")
+        triaged = storage.write_table(triage(qd), root, own, "documents")
         stored = spark.read.parquet(triaged)
-        storage.write_table(stored.where(F.col("status") != "ok"), root, run, "rejects")
+        storage.write_table(stored.where(F.col("status") != "ok"), root, own, "rejects")
 
     def do_bars() -> None:
-        storage.write_table(daily_bars(qd, listings, inputs.listing_rows(), triaged()), root, run, "bars")
+        storage.write_table(daily_bars(qd, listings, inputs.listing_rows(), triaged()), root, own, "bars")
 
     def do_dimensions() -> None:
-        bars = storage.read_table(spark, root, "bars", run)
-        storage.write_table(dim_company(listings, inputs.sector_map), root, run, "dim_company")
-        storage.write_table(dim_date(bars), root, run, "dim_date")
+        bars = stored_table(spark, root, run, "bars", done)
+        storage.write_table(dim_company(listings, inputs.sector_map), root, own, "dim_company")
+        storage.write_table(dim_date(bars), root, own, "dim_date")
 
     def do_facts() -> None:
-        bars, companies, dates = (storage.read_table(spark, root, t, run) for t in ("bars", "dim_company", "dim_date"))
+        bars, companies, dates = (stored_table(spark, root, run, t, done) for t in ("bars", "dim_company", "dim_date"))
         fact = fact_table(bars, companies, dates, listings)
-        storage.write_table(fact.sortWithinPartitions("date_id", "symbol_id"), root, run, "fact_stock_prices")
+        storage.write_table(fact.sortWithinPartitions("date_id", "symbol_id"), root, own, "fact_stock_prices")
 
     def do_flat() -> None:
-        storage.write_table(flat_rows(stored_star(spark, root, run, listings)), root, run, "flat_view")
+        storage.write_table(flat_rows(stored_star(spark, root, run, listings, done)), root, own, "flat_view")
 
     def do_reports() -> None:
-        star = stored_star(spark, root, run, listings)
+        star = stored_star(spark, root, run, listings, done)
         for name, report in REPORTS.items():
-            storage.write_table(report(star), root, run, f"report_{name}")
+            storage.write_table(report(star), root, own, f"report_{name}")
 
     def do_exports() -> None:
-        star = stored_star(spark, root, run, listings)
-        out = storage.table_path(root, run, "exports")
+        star = stored_star(spark, root, run, listings, done)
+        out = storage.table_path(root, own, "exports")
         wh.export_tables_csv(spark, star, out).collect()
-        wh.export_flat_csv(spark, storage.read_table(spark, root, "flat_view", run), out).limit(1).collect()
+        wh.export_flat_csv(spark, stored_table(spark, root, run, "flat_view", done), out).limit(1).collect()
 
     stage("triage", do_triage)
     stage("archive", lambda: update_archive(spark, accepted_payloads(qd, triaged()), archive_path))

@@ -182,8 +182,11 @@ def sector_correlation(star: Star, min_days: int = 20) -> DataFrame:
     day = Window.partitionBy("sector", "full_date")
     paired = facts.withColumn("index_pct", exact_mean(_pct(), 3, 2, over=day))
     stats = paired.groupBy("symbol", "sector").agg(
-        F.count(F.lit(1)).alias("n_days"), F.corr(_pct(), F.col("index_pct")).alias("correlation")
+        F.count(F.lit(1)).alias("n_days"), F.covar_pop(_pct(), "index_pct").alias("_together"),
+        (F.stddev_pop(_pct()) * F.stddev_pop("index_pct")).alias("_apart"),
     )
+    # NULL where either side never changes.
+    stats = stats.select("symbol", "sector", "n_days", F.try_divide("_together", "_apart").alias("correlation"))
     return stats.where(F.col("n_days") >= min_days).orderBy("symbol")
 
 

@@ -52,7 +52,8 @@ def store_star(spark: SparkSession, star: Star, root: str, version: str | None =
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the committed warehouse tables read back, and fact rows whose
     date_id or symbol_id has no row in the stored dimension (0 for dimensions)."""
-    tables = {name: storage.read_table(spark, root, name) for name in WAREHOUSE_TABLES}
+    version = storage.committed_version(spark, root)
+    tables = {name: storage.read_table(spark, root, name, version) for name in WAREHOUSE_TABLES}
     dates = tables["dim_date"].select("date_id", F.lit(True).alias("_date_ok"))
     companies = tables["dim_company"].select("symbol_id", F.lit(True).alias("_company_ok"))
     flagged = tables["fact_stock_prices"].select("date_id", "symbol_id").join(

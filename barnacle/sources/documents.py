@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from barnacle import schemas as S
 from barnacle.sources.landing import file_symbol
 
-def _top(body: Column) -> Column:
-    return F.from_json(body, "map<string,string>")
+
+def _objects(body: Column) -> Column:
+    """All JSON objects of a body, which is complete if there is just one and nothing else."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
 
 
 def _series(top: Column) -> Column:
@@ -33,13 +35,13 @@ def status_expr(http_status: Column, body: Column, top: Column, entry_count: Col
     empty: no series object, or one without entries; ok otherwise.
     """
     failed_call = (http_status.isNotNull() & (http_status != 200)) | body.isNull()
-    complete_object = top.isNotNull() & body.rlike(r"\}\s*$")
+    complete_object = top.isNotNull() & body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
     return (
         F.when(failed_call, F.lit(S.HTTP_ERROR))
         .when(~complete_object, F.lit(S.CORRUPT))
         .when(F.map_contains_key(top, S.ERROR_KEY), F.lit(S.ERROR))
         .when(F.map_contains_key(top, S.NOTE_KEY), F.lit(S.RATE_LIMITED))
-        .when(F.coalesce(entry_count, F.lit(0)) == 0, F.lit(S.EMPTY))
+        .when(F.coalesce(entry_count, F.lit(0)) <= 0, F.lit(S.EMPTY))
         .otherwise(F.lit(S.OK))
     )
 
@@ -79,7 +81,8 @@ def decode(docs: DataFrame, keep: list[str] | None = None, with_series: bool = T
     """
     keep = keep if keep is not None else docs.columns
     cols = list(dict.fromkeys(keep + ["http_status", "body", "file_path"]))
-    parsed = _pin(docs.select(*cols), _top(F.col("body")), "top")
+    parsed = _pin(docs.select(*cols), _objects(F.col("body")), "_objects")
+    parsed = _pin(parsed, F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))), "top").drop("_objects")
     if with_series:
         parsed = _pin(parsed, _series(F.col("top")), "series")
         count = F.size(F.col("series"))

@@ -7,11 +7,15 @@ A crash before the commit leaves readers on the previous version, and
 several tables written under one version are always seen together.
 A progress log records finished stages of a run, so a restarted run skips
 them instead of writing them twice.
+
+Every log entry has a folder of its own, so writers that run at the same time
+never touch each other's files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 PROGRESS = "_progress"
 _COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP, note STRING"
-_PROGRESS_SCHEMA = "version STRING, stage STRING, finished_at TIMESTAMP"
+_PROGRESS_SCHEMA = "version STRING, stage STRING, attempt STRING, finished_at TIMESTAMP"
 
 
 def _read_log(spark: SparkSession, path: str, schema: str) -> list | None:
     """All rows of a small log table, or None when it does not exist yet."""
     try:
-        return spark.read.schema(schema).parquet(path).collect()
+        return spark.read.schema(schema).parquet(f"{path}/entry-*").collect()
     except AnalysisException:
         return None
 
 
 def _append(spark: SparkSession, path: str, schema: str, row: tuple) -> None:
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{path}/entry-{uuid.uuid4().hex}")
 
 
 def committed_version(spark: SparkSession, root: str, note: str | None = None) -> str | None:
@@ -65,13 +69,15 @@ def commit(spark: SparkSession, root: str, version: str, note: str = "") -> None
     _append(spark, f"{root}/{COMMITS}", _COMMIT_SCHEMA, (version, dt.datetime.now(dt.timezone.utc), note))
 
 
-def finished_stages(spark: SparkSession, root: str, version: str) -> set[str]:
-    log = _read_log(spark, f"{root}/{PROGRESS}", _PROGRESS_SCHEMA) or []
-    return {r["stage"] for r in log if r["version"] == version}
+def finished_stages(spark: SparkSession, root: str, version: str) -> dict[str, str]:
+    """The finished stages of a version, each with the attempt that finished it first."""
+    log = [r for r in _read_log(spark, f"{root}/{PROGRESS}", _PROGRESS_SCHEMA) or [] if r["version"] == version]
+    return {r["stage"]: r["attempt"] for r in sorted(log, key=lambda r: (r["finished_at"], r["attempt"]), reverse=True)}
 
 
-def mark_finished(spark: SparkSession, root: str, version: str, stage: str) -> None:
-    _append(spark, f"{root}/{PROGRESS}", _PROGRESS_SCHEMA, (version, stage, dt.datetime.now(dt.timezone.utc)))
+def mark_finished(spark: SparkSession, root: str, version: str, stage: str, attempt: str) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
+    _append(spark, f"{root}/{PROGRESS}", _PROGRESS_SCHEMA, (version, stage, attempt, now))
 
 
 def table_path(root: str, version: str, table: str) -> str:

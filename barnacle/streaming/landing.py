@@ -28,15 +28,22 @@ from barnacle.sources import storage
 from barnacle.sources.documents import decode
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The landed quote documents as a streaming DataFrame.
 
-    ``landing_path`` is a folder of Parquet files, or a folder and a file-name
-    pattern written ``folder/pattern`` (for example ``.../quote_documents*.parquet``).
+    ``landing_path`` is a folder of Parquet files, one such file, or a folder and a
+    file-name pattern written ``folder/pattern`` (for example ``.../quote_documents*.parquet``).
     """
     folder, _, pattern = landing_path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(S.QUOTE_DOCUMENTS)
-    if pattern.endswith(".parquet") or "*" in pattern:
+    if "*" in pattern or not is_folder(spark, landing_path):
         reader = reader.option("pathGlobFilter", pattern)
     else:
         folder = landing_path

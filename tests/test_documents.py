@@ -38,6 +38,21 @@ def test_triage_status(spark, body, http, expected):
     assert triage(docs).first().status == expected
 
 
+# Made-up bodies: two objects in a row, text around an object, and a document without a series.
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_only_one_complete_object_is_a_document(spark, ansi):
+    good = quote_body("AAA", {"2024-01-31": ("1", "2", "1", "2", "10")})
+    bodies = {good: "ok", f" {good}\n": "ok", good + good: "corrupt", good + "," + good: "corrupt", good + " x}": "corrupt", '{"Meta Data": {}}': "empty", "[" + good + "]": "corrupt"}
+    rows = [landed_row(i, "AAA", body, at("2024-02-01")) for i, body in enumerate(bodies)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, file_path string, fetched_at timestamp, landed_at timestamp, http_status int, body string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert [r.status for r in triage(docs).orderBy("doc_id").collect()] == list(bodies.values())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_repeated_delivery_counts_once_and_file_name_wins(spark):
     body = quote_body("AAA", {"2024-01-31": ("1", "2", "1", "2", "10")}, meta_symbol="aaa")
     rows = [landed_row(1, "AAA", body, at("2024-02-01"))] * 2

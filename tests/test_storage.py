@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import Window
@@ -29,14 +30,33 @@ def test_interrupted_refresh_resumes_to_the_same_result(spark, data_root, scratc
     assert _rows(straight) == _rows(resumed)
     run = storage.committed_version(spark, f"{scratch_dir}/a")
     for table in refresh.STORED + ["report_best_day", "rejects"]:
-        a = storage.read_table(spark, f"{scratch_dir}/a", table, run)
-        b = storage.read_table(spark, f"{scratch_dir}/b", table, run)
+        a = refresh.stored_table(spark, f"{scratch_dir}/a", run, table)
+        b = refresh.stored_table(spark, f"{scratch_dir}/b", run, table)
         assert _rows(a) == _rows(b), table
     again = refresh.refresh(spark, inputs, f"{scratch_dir}/b", f"{scratch_dir}/b_archive")
     assert _rows(again) == _rows(resumed)
     assert storage.committed_version(spark, f"{scratch_dir}/b") == run
 
 
+def test_refreshes_at_once_and_a_returning_input(spark, scratch_dir):
+    def tables(name: str, close: str):
+        body = quote_body("AAA", {"2024-01-02": ("1", "9", "1", close, "10"), "2024-01-03": ("1", "9", "1", close, "10")})
+        docs = [landed_row(len(name), "AAA", body, at("2024-01-04"))]
+        return read_inputs(spark, write_tables(spark, f"{scratch_dir}/{name}", docs, [(1, "AAA", "A Inc")], [("AAA", "Tech")]))
+
+    first, second, root = tables("a", "2"), tables("bb", "3"), f"{scratch_dir}/wh"
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(refresh.refresh, spark, first, root, f"{scratch_dir}/archive{i}") for i in range(2)]
+        counts = [_rows(x.result()) for x in runs]
+    assert counts[0] == counts[1] and ("bars", 2) in counts[0]
+    run = storage.committed_version(spark, root)
+    refresh.refresh(spark, second, root, f"{scratch_dir}/archive0")
+    assert storage.committed_version(spark, root) != run
+    refresh.refresh(spark, first, root, f"{scratch_dir}/archive0")
+    assert storage.committed_version(spark, root) == run
+    assert {r["close"] for r in refresh.stored_table(spark, root, run, "bars").collect()} == {2.0}
+
+
 def test_blocked_refresh_writes_nothing(spark, scratch_dir):
     # Made-up document with an impossible date key.
     body = quote_body("AAA", {"2024-02-30": ("1", "2", "1", "2", "10")})

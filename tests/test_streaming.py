@@ -38,3 +38,13 @@ def test_stream_in_batches_with_restart_equals_batch_history(spark, data_root, s
     assert landed.count() == qd.select("doc_id").distinct().count()
     counts = streaming.fetch_counts(spark, landing, f"{scratch_dir}/counts")
     assert counts.agg(F.sum("documents")).first()[0] == qd.select("doc_id").distinct().count()
+
+
+def test_a_table_is_streamed_whole_as_a_file_and_as_a_folder(spark, data_root, scratch_dir):
+    file = os.path.join(data_root, "sf0.001", "quote_documents.parquet")
+    folder = f"{scratch_dir}/quote_documents.parquet"
+    docs = spark.read.parquet(file)
+    docs.repartition(3).write.parquet(folder)
+    expected = _rows(docs.distinct())
+    for name, path in (("file", file), ("folder", folder)):
+        assert _rows(streaming.deduplicated_landing(spark, path, f"{scratch_dir}/{name}").select(*docs.columns)) == expected
