@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 # NaN, inf, 1d, thousands separators and empty text do not match.
 NUMERIC_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-# Scale wide enough to tell whole volumes from fractional ones exactly.
+# Holds every BIGINT; digits beyond the scale only occur in fractional volumes, which are told from their text.
 _VOLUME_DECIMAL = "decimal(38,10)"
 
+# Means are exact decimals below this magnitude and plain double means from it on.
+EXACT_MEAN_LIMIT = 1e19
+
 
 def is_numeric(text: Column) -> Column:
     """True when the text is a plain decimal or scientific number, NULL for NULL."""
@@ -26,24 +29,31 @@ def lenient_double(text: Column) -> Column:
     return F.when(is_numeric(text), F.trim(text).try_cast("double"))
 
 
-def volume_decimal(text: Column) -> Column:
-    """Exact value of numeric volume text, so 1200.0 and 12e3 are recognised as whole."""
-    return F.when(is_numeric(text), F.trim(text).try_cast(_VOLUME_DECIMAL))
-
+def is_fractional(text: Column) -> Column:
+    """True when numeric text states a value with a non-zero fraction, however small; False otherwise.
 
-def is_fractional(value: Column) -> Column:
-    """True when an exact decimal value has a non-zero fraction."""
-    return value != F.floor(value)
+    Decided on the digits themselves: the value has as many decimals as its
+    fraction is long, less its exponent and its trailing zeros.  So 1200.0 and
+    12e3 are whole, 12.00000000001 and 5e-1 are not.
+    """
+    mantissa = F.regexp_replace(text, r"[eE].*$", "")
+    digits = F.regexp_replace(mantissa, "[^0-9]", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double"), F.lit(0.0))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.(\d*)", 1)) - exponent
+    fraction = (significant != "") & (decimals > F.length(digits) - F.length(significant))
+    plain = text.isNull() | text.rlike(r"^\s*[+-]?\d+\s*$")
+    return F.when(plain | ~is_numeric(text), F.lit(False)).otherwise(fraction)
 
 
 def lenient_volume(text: Column) -> Column:
-    """Whole-number value of numeric volume text as BIGINT; NULL when not numeric.
+    """Whole-number value of numeric volume text as BIGINT; NULL when not numeric or beyond BIGINT.
 
     Fractional volumes are caught separately (they stop a refresh), so here
     they simply yield NULL.
     """
-    value = volume_decimal(text)
-    return F.when(~is_fractional(value), value.try_cast("bigint"))
+    value = F.when(is_numeric(text), F.trim(text).try_cast(_VOLUME_DECIMAL))
+    return F.when(~is_fractional(text), value.try_cast("bigint"))
 
 
 def round2(x: Column) -> Column:
@@ -65,16 +75,19 @@ def exact_mean(x: Column, places: int, input_scale: int, over=None) -> Column:
     rounded mean is computed with integer arithmetic,
     sign(s) * floor((2*|s|*10^p + n) / (2*n)), so a mean that lands exactly
     on a tie is never decided by floating-point noise.  NULL when no value.
+    A group with a value of :data:`EXACT_MEAN_LIMIT` or more has its double
+    mean instead, as such values carry no decimals to be exact about.
     """
     dec = f"decimal(38,{input_scale})"
-    s = F.sum(x.cast(f"decimal(18,{input_scale})"))
-    n = F.count(x)
+    small = F.abs(x) < EXACT_MEAN_LIMIT
+    s = F.sum(F.when(small, x).cast(f"decimal({19 + input_scale},{input_scale})"))
+    n, huge, plain = F.count(x), F.count(F.when(~small, 1)), F.avg(x)
     if over is not None:
-        s, n = s.over(over), n.over(over)
+        s, n, huge, plain = (c.over(over) for c in (s, n, huge, plain))
     s = s.cast(dec)
     numerator = (F.abs(s) * F.lit(2 * 10 ** places).cast("decimal(10,0)") + n).cast(dec)
     denominator = (n * 2).cast("decimal(20,0)")
     quotient = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
     value = (F.signum(s) * quotient.cast("double")) / float(10 ** places) + 0.0
-    return F.when(n > 0, value)
+    return F.when(huge > 0, plain).when(n > 0, value)
 

@@ -7,6 +7,7 @@ warehouse directory and return what they read back.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,20 @@ def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ingestion -----------------------------------------------------------------
 
 def triage_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every distinct landed document: ok or one kind of failure."""
-    return documents.triage(read_inputs(spark, tables_dir).quote_documents)
+    """Status of every distinct landed document: ok or one kind of failure.
+
+    Stores all statuses as table ``documents`` and those that are not ok as ``rejects``.
+    """
+    inputs = read_inputs(spark, tables_dir)
+    root, label = job_root(spark, tables_dir, "triage"), "triage " + input_fingerprint(inputs)
+    version = storage.committed_version(spark, root, label)
+    if version is None:
+        version = uuid.uuid4().hex
+        storage.write_table(documents.triage(inputs.quote_documents), root, version, "documents")
+        triaged = storage.read_table(spark, root, "documents", version)
+        storage.write_table(triaged.where(F.col("status") != schemas.OK), root, version, "rejects")
+        storage.commit(spark, root, version, label)
+    return storage.read_table(spark, root, "documents", version)
 
 
 def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +221,7 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that landed after a newer fetch of the same symbol."""
-    return audits.late_documents(_triaged(spark, tables_dir))
+    return audits.late_documents(documents.requests(read_inputs(spark, tables_dir).quote_documents))
 
 
 def document_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,13 +247,18 @@ def bad_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed symbols to request again."""
     inputs = read_inputs(spark, tables_dir)
-    return audits.retry_queue(documents.triage(inputs.quote_documents), inputs.listings)
+    return audits.retry_queue(inputs.quote_documents, inputs.listings)
 
 
 def unlisted_symbol_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of symbols missing from the company list."""
     inputs = read_inputs(spark, tables_dir)
-    return audits.unlisted_symbol_documents(documents.triage(inputs.quote_documents), inputs.listings)
+    return audits.unlisted_symbol_documents(inputs.quote_documents, inputs.listings)
+
+
+def symbol_fetch_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median hours between fetches and share of failed ones per symbol."""
+    return audits.symbol_fetch_cadence(read_inputs(spark, tables_dir).quote_documents)
 
 
 def company_list_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,6 +352,27 @@ def monthly_close_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_close_return(_history_rows(spark, tables_dir))
 
 
+def weekly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compounded week-over-week return from last closes."""
+    return analytics.weekly_returns(_history_rows(spark, tables_dir))
+
+
+def momentum_deciles(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Next-month returns by decile of the momentum over ``k`` months."""
+    return analytics.momentum_deciles(_history_rows(spark, tables_dir), k)
+
+
+def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order, start and size of each company's next request."""
+    return analytics.fetch_plan(_history_rows(spark, tables_dir), read_inputs(spark, tables_dir).listings)
+
+
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every bar with the period in which it was current."""
+    inputs = read_inputs(spark, tables_dir)
+    return history.bar_versions(inputs.quote_documents, inputs.listings)
+
+
 def yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and year summary of the history."""
     return analytics.yearly_summary(_history_rows(spark, tables_dir))
@@ -380,7 +419,7 @@ def archive_latest_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive each symbol's latest accepted payload; return the archive."""
     inputs = read_inputs(spark, tables_dir)
     path = job_root(spark, tables_dir, "archive")
-    return archive.update_archive(spark, audits.accepted_payloads(inputs.quote_documents), path)
+    return archive.update_archive(spark, inputs.quote_documents, audits.accepted_documents(inputs.quote_documents), path)
 
 
 def bar_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,14 +435,19 @@ def default_cutoff(quote_documents: DataFrame):
     return quote_documents.select(F.timestamp_micros(last - F.pmod(last, F.lit(day)))).first()[0]
 
 
-def history_merge_changes(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    """Apply documents landed after ``cutoff`` to the history of those landed before.
+def history_merge_changes(spark: SparkSession, tables_dir: str, cutoff=None, stored: str | None = None) -> DataFrame:
+    """Merge documents into a stored history; return the bars inserted or changed.
 
-    Both batches are applied to a fresh stored history; the changes of the
-    second batch are returned.  Applying a batch id twice is a no-op.
+    With ``stored``, the folder of a history, all documents are merged into
+    it; merging the same input there again changes and reports nothing.
+    Otherwise the documents landed after ``cutoff`` are merged into a new
+    history of those landed before.
     """
     inputs = read_inputs(spark, tables_dir)
     qd, listings = inputs.quote_documents, inputs.listings
+    if stored is not None:
+        changes = history.apply_batch(spark, stored, history.bar_history(qd, listings), "all-" + input_fingerprint(inputs))
+        return changes if changes is not None else spark.createDataFrame([], schemas.BAR_CHANGES)
     cutoff = cutoff if cutoff is not None else default_cutoff(qd)
     root = f"{job_root(spark, tables_dir, 'history_merge')}/{uuid.uuid4().hex}"
     early = qd.where(F.col("landed_at") <= F.lit(cutoff))
@@ -421,6 +465,25 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.load_report(spark, root)
 
 
+def warehouse_sql(spark: SparkSession, tables_dir: str, statement: str = warehouse.SECTOR_VOLUME) -> DataFrame:
+    """Answer any SQL query over dim_company, dim_date and fact_stock_prices; by default, volume per sector and year."""
+    root = job_root(spark, tables_dir, "warehouse")
+    warehouse.register_views(spark, root, loads.load_version(spark, read_inputs(spark, tables_dir), root))
+    return spark.sql(statement)
+
+
+def expire_warehouse_versions(spark: SparkSession, tables_dir: str, keep: int = 1) -> DataFrame:
+    """Store three loads, delete all but the ``keep`` newest, and count what is left of each table."""
+    star = _star(spark, tables_dir)
+    own = warehouse.ExpiringLoads(spark, job_root(spark, tables_dir, "expiring_warehouse"))
+    for _ in range(3):
+        own.store(star)
+    removed = own.expire(keep)
+    counts = warehouse.load_report(spark, own.root)
+    return counts.select("table_name", F.lit(removed).cast("bigint").alias("versions_removed"),
+                         F.lit(len(own.stored)).cast("bigint").alias("versions_kept"), "row_count")
+
+
 def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the warehouse tables as CSV; report header and rows of each."""
     return warehouse.export_tables_csv(spark, _star(spark, tables_dir), job_root(spark, tables_dir, "csv"))
@@ -462,6 +525,16 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def overlapping_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the refresh twice at the same time on new shared storage; row counts as each run reports them."""
+    inputs = read_inputs(spark, tables_dir)
+    root = f"{job_root(spark, tables_dir, 'overlapping_refreshes')}/{uuid.uuid4().hex}"
+    with ThreadPoolExecutor(2) as pool:
+        started = [pool.submit(refresh.refresh, spark, inputs, f"{root}/warehouse", f"{root}/archive") for _ in range(2)]
+        first, second = (run.result() for run in started)
+    return first.select(F.lit(1).alias("run"), "*").unionByName(second.select(F.lit(2).alias("run"), "*"))
+
+
 def resume_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish an interrupted refresh of these inputs (or confirm a finished one)."""
     return full_refresh(spark, tables_dir)

@@ -20,10 +20,13 @@ MIN_BUCKET_ROWS = 50_000
 
 
 def _sort_key(df: DataFrame, order_col: str, descending: bool) -> Column:
+    """The ordering value in its own type, so neighbouring large integers stay apart."""
     dtype = dict(df.dtypes)[order_col]
-    c = F.col(order_col)
-    key = F.unix_date(c).cast("double") if dtype == "date" else c.cast("double")
-    return -key if descending else key
+    key = F.unix_date(order_col) if dtype == "date" else F.col(order_col)
+    if not descending:
+        return key
+    # The complement reverses integers without overflow.
+    return F.bitwise_not(key) if dtype in ("date", "tinyint", "smallint", "int", "bigint") else -key
 
 
 def global_rank(
@@ -53,13 +56,13 @@ def global_rank(
     ).first()
     total = int(stats["n"])
     wanted = max(1, min(buckets, math.ceil(total / min_bucket_rows)))
-    bounds: list[float] = []
+    bounds: list = []
     if wanted > 1 and stats["bounds"]:
         step = buckets / wanted
         picked = [stats["bounds"][int(round(step * j)) - 1] for j in range(1, wanted)]
         bounds = sorted(set(b for b in picked if b is not None))
     if bounds:
-        bucket = sum((F.col("_rank_key") > F.lit(b)).cast("int") for b in bounds)
+        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("_rank_key")))
     else:
         bucket = F.lit(0)
     bucketed = present.withColumn("_rank_bucket", bucket)

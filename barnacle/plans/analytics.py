@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barnacle.functions.numeric import round2
-from barnacle.operators.ranking import dense_date_key
+from barnacle.operators.ranking import dense_date_key, global_rank
 
 
 
@@ -114,6 +114,65 @@ def monthly_close_return(history: DataFrame) -> DataFrame:
     ).select("symbol", "year", "month", "last_close", "prev_close", "return_pct")
 
 
+def weekly_returns(history: DataFrame) -> DataFrame:
+    """Week-over-week return from each week's last non-NULL close; weeks start on Monday."""
+    closes = history.where(F.col("close").isNotNull())
+    weekly = closes.groupBy("symbol", F.trunc("date", "week").alias("week_start")).agg(
+        F.max(F.struct("date", "close")).alias("_last")
+    ).select("symbol", "week_start", F.col("_last.close").alias("last_close"))
+    by_week = Window.partitionBy("symbol").orderBy("week_start")
+    with_prev = weekly.withColumn("prev_close", F.lag("last_close").over(by_week))
+    return with_prev.withColumn("return_pct", _pct_change(F.col("last_close"), F.col("prev_close")))
+
+
+def momentum_deciles(history: DataFrame, k: int = 3) -> DataFrame:
+    """Next-month return of companies grouped by how much they rose over the ``k`` months before.
+
+    For month m the momentum is the last close of m-1 over that of m-1-k;
+    calendar months without a close are not bridged.  Decile 10 is the strongest.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    monthly = monthly_close_return(history).select(
+        "symbol", "year", "month", "last_close", (F.col("year") * 12 + F.col("month")).alias("_m"))
+    by_month = Window.partitionBy("symbol").orderBy("_m")
+
+    def months_ago(n: int) -> Column:
+        return F.max("last_close").over(by_month.rangeBetween(-n, -n))
+
+    taking_part = monthly.select("*", months_ago(1).alias("_before"), months_ago(1 + k).alias("_start")).where(
+        (F.col("last_close") > 0) & (F.col("_before") > 0) & (F.col("_start") > 0))
+    scored = taking_part.select("year", "month", (F.col("_before") / F.col("_start")).alias("_momentum"),
+                                ((F.col("last_close") / F.col("_before") - 1.0) * 100.0).alias("_return"))
+    month = Window.partitionBy("year", "month")
+    weaker = F.rank().over(month.orderBy("_momentum")) - 1
+    decile = F.floor(weaker * 10 / F.count(F.lit(1)).over(month)).cast("int") + 1
+    return scored.select("year", "month", decile.alias("decile"), "_return").groupBy("year", "month", "decile").agg(
+        F.count(F.lit(1)).alias("companies"), F.avg("_return").alias("mean_return_pct"))
+
+
+def fetch_plan(history: DataFrame, listings: DataFrame, seconds_apart: int = 12, compact_days: int = 100) -> DataFrame:
+    """When to request each listed company, and whether a compact response closes its gaps.
+
+    A compact response holds the latest ``compact_days`` market dates, so a
+    company with a missing date before them, or without bars, needs its full history.
+    """
+    market = dense_date_key(history.select("date").distinct(), "date", "_key")
+    old = F.coalesce(market.agg(F.max("_key")).scalar(), F.lit(0)) - compact_days
+    per_symbol = history.join(F.broadcast(market), "date").groupBy("symbol").agg(
+        F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_bars"),
+        F.count(F.when(F.col("_key") <= old, 1)).alias("_old_bars"))
+    gaps = per_symbol.select(
+        "symbol", (old + compact_days - F.col("_first") + 1 - F.col("_bars")).cast("bigint").alias("gap_days"),
+        F.greatest(old - F.col("_first") + 1 - F.col("_old_bars"), F.lit(0)).cast("bigint").alias("old_gap_days"))
+    ordered = global_rank(listings.select("position", "symbol"), "position", "request_no")
+    compact = F.col("old_gap_days") == 0
+    return ordered.join(gaps, "symbol", "left").select(
+        "symbol", F.col("request_no").cast("bigint"),
+        ((F.col("request_no") - 1) * seconds_apart).cast("bigint").alias("start_second"),
+        "gap_days", "old_gap_days", F.when(compact, "compact").otherwise("full").alias("output_size"))
+
+
 def yearly_summary(history: DataFrame) -> DataFrame:
     """Per symbol and year: bars, first and last date, first open, last close, range and volume."""
     return history.groupBy("symbol", F.year("date").alias("year")).agg(

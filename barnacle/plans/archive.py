@@ -1,44 +1,57 @@
 """The raw archive: the latest accepted payload of every symbol, byte for byte.
 
-Stored as one partition per symbol.  A refresh rewrites only the partitions
-of symbols that have a newer accepted document (dynamic partition
-overwrite), so a failed or older fetch never replaces a good copy.
+Each update stores only payloads that are newer than the archived copy of
+their symbol, as one committed entry of its own, and readers take the newest
+payload per symbol.  So a failed or older fetch never replaces a good copy,
+and updates may run at the same time.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barnacle.session import ensure_checkpoint_dir
+from barnacle.operators.latest import latest_per_key
+from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
+from barnacle.sources import storage
+
+ARCHIVE_SCHEMA = "symbol STRING, doc_id BIGINT, fetched_at TIMESTAMP, body STRING"
 
-ARCHIVE_SCHEMA = "doc_id BIGINT, fetched_at TIMESTAMP, body STRING, symbol STRING"
 
+def _entries(spark: SparkSession, root: str) -> DataFrame | None:
+    paths = [storage.table_path(root, v, "payloads") for v in storage.committed_versions(spark, root)]
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths) if paths else None
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-        df.limit(1).collect()
-        return df
-    except AnalysisException:
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame | None:
+    """symbol, doc_id, fetched_at and body of each symbol's newest payload, or None before the first update."""
+    stored = _entries(spark, root)
+    if stored is None:
         return None
+    newest = latest_per_key(stored, ["symbol"], ["fetched_at", "doc_id"], [])
+    return stored.join(newest.select("symbol", "doc_id"), ["symbol", "doc_id"], "left_semi").dropDuplicates(
+        ["symbol"]).select("symbol", "doc_id", "fetched_at", "body")
+
 
+def update_archive(spark: SparkSession, quote_documents: DataFrame, accepted: DataFrame, root: str) -> DataFrame:
+    """Store the ``accepted`` documents (symbol, fetched_at, doc_id) that are newer than the archive; return it.
 
-def update_archive(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
-    """Store payloads that are newer than the archived copy of their symbol; return the archive."""
-    stored = read_archive(spark, path)
-    candidates = payloads.select("doc_id", "fetched_at", "body", "symbol")
+    The choice is made on the small columns; only the chosen documents' bodies are read.
+    """
+    stored = _entries(spark, root)
+    newer = accepted.select("symbol", "fetched_at", "doc_id")
     if stored is not None:
-        kept = stored.select("symbol", F.col("fetched_at").alias("_sf"), F.col("doc_id").alias("_sd"))
-        newer = F.struct("fetched_at", "doc_id") > F.struct("_sf", "_sd")
-        candidates = candidates.join(kept, "symbol", "left").where(F.col("_sf").isNull() | newer).select(
-            "doc_id", "fetched_at", "body", "symbol"
-        )
-        # The archive is read above and rewritten below: cut the lineage first.
-        ensure_checkpoint_dir(spark)
-        candidates = candidates.checkpoint()
-    candidates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "symbol"
-    ).parquet(path)
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("symbol", "doc_id", "fetched_at", "body")
+        kept = latest_per_key(stored, ["symbol"], ["fetched_at", "doc_id"], []).select(
+            "symbol", F.struct("fetched_at", "doc_id").alias("_kept"))
+        newer = newer.join(kept, "symbol", "left").where(
+            F.col("_kept").isNull() | (F.struct("fetched_at", "doc_id") > F.col("_kept")))
+    ensure_checkpoint_dir(spark)
+    chosen = bounded_broadcast(newer.select("symbol", "doc_id").checkpoint())
+    payloads = quote_documents.select("doc_id", "fetched_at", "body").join(chosen, "doc_id")
+    version = uuid.uuid4().hex
+    storage.write_table(payloads.dropDuplicates(["doc_id"]).select("symbol", "doc_id", "fetched_at", "body"),
+                        root, version, "payloads")
+    storage.commit(spark, root, version, "payloads")
+    return read_archive(spark, root)

@@ -8,16 +8,17 @@ per-document projections are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barnacle import schemas as S
 from barnacle.functions.dates import days_between, parse_date_key, utc_date
-from barnacle.functions.numeric import is_fractional, is_numeric, volume_decimal
+from barnacle.functions.numeric import is_fractional, is_numeric
 from barnacle.operators.latest import latest_per_key
 from barnacle.operators.prefix import max_before
 from barnacle.plans.bars import current_documents, document_statuses, used_documents
-from barnacle.sources.documents import decode, entries, spread
+from barnacle.session import bounded_broadcast
+from barnacle.sources.documents import decode, entries, requests, spread, triage
 from barnacle.sources.landing import file_symbol
 
 _META_SCHEMA = "map<string,string>"
@@ -40,15 +41,16 @@ def duplicate_deliveries(quote_documents: DataFrame) -> DataFrame:
     ).orderBy("doc_id")
 
 
-def late_documents(triaged: DataFrame) -> DataFrame:
+def late_documents(fetches: DataFrame) -> DataFrame:
     """Documents that landed after a newer fetch of the same symbol had already landed.
 
+    ``fetches`` holds doc_id, symbol, fetched_at and landed_at of every document.
     The newest fetch among documents that landed strictly earlier is a
     running maximum in landing order; when it was fetched after this
     document, this document is late and that fetch is its newer_doc_id.
     """
     newest = F.struct(F.col("fetched_at"), F.col("doc_id"))
-    with_prior = max_before(triaged, "symbol", "landed_at", newest, "_prior")
+    with_prior = max_before(fetches, "symbol", "landed_at", newest, "_prior")
     late = with_prior.where(F.col("_prior.fetched_at") > F.col("fetched_at"))
     return late.select(
         "doc_id", "symbol", "fetched_at", "landed_at", F.col("_prior.doc_id").alias("newer_doc_id")
@@ -61,13 +63,14 @@ def _distinct_decoded(quote_documents: DataFrame) -> DataFrame:
 
 def document_metadata(quote_documents: DataFrame) -> DataFrame:
     """Metadata block, bar count and key range of every accepted document."""
-    decoded = _distinct_decoded(quote_documents).where(F.col("status").isin(*S.ACCEPTED_STATUSES))
+    decoded = decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).where(
+        F.col("status").isin(*S.ACCEPTED_STATUSES))
     meta = F.from_json(F.col("top")[S.META_KEY], _META_SCHEMA)
-    keys = F.map_keys(F.col("series"))
+    keys = F.col("series_keys")
     projected = decoded.select(
         "doc_id", "symbol", "fetched_at",
         *[meta[raw].alias(name) for name, raw in S.META_FIELDS],
-        F.coalesce(F.size("series"), F.lit(0)).cast("int").alias("bar_count"),
+        F.greatest(F.coalesce(F.size(keys), F.lit(0)), F.lit(0)).alias("bar_count"),
         F.array_min(keys).alias("first_key"),
         F.array_max(keys).alias("last_key"),
     )
@@ -107,7 +110,7 @@ def bad_value_counts(cells: DataFrame) -> DataFrame:
     ]))
     leaves = cells.select("symbol", fields.alias("leaf")).select("symbol", "leaf.field", "leaf.text")
     numeric = is_numeric(F.col("text"))
-    fractional = (F.col("field") == "volume") & numeric & is_fractional(volume_decimal(F.col("text")))
+    fractional = (F.col("field") == "volume") & is_fractional(F.col("text"))
     counts = leaves.groupBy("symbol", "field").agg(
         F.count(F.when(F.col("text").isNull(), 1)).alias("missing"),
         F.count(F.when(F.col("text").isNotNull() & ~numeric, 1)).alias("unparseable"),
@@ -118,10 +121,16 @@ def bad_value_counts(cells: DataFrame) -> DataFrame:
     ).orderBy("symbol", "field")
 
 
-def retry_queue(triaged: DataFrame, listings: DataFrame) -> DataFrame:
-    """Listed symbols to fetch again: latest request failed transiently, or never requested."""
-    latest = latest_per_key(triaged, ["symbol"], ["fetched_at", "doc_id"], ["status"])
+def retry_queue(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listed symbols to fetch again: latest request failed transiently, or never requested.
+
+    The latest request of each symbol is chosen without reading bodies; only
+    those documents are parsed.
+    """
     listed = listings.select("symbol").distinct()
+    newest = latest_per_key(requests(quote_documents), ["symbol"], ["fetched_at", "doc_id"], [])
+    ids = bounded_broadcast(newest.join(listed, "symbol", "left_semi").select("doc_id"), probe=listings)
+    latest = triage(quote_documents.join(ids, "doc_id", "left_semi")).select("symbol", "fetched_at", "status")
     joined = listed.join(latest, "symbol", "left")
     reason = (
         F.when(F.col("status").isNull(), F.lit("missing"))
@@ -132,11 +141,45 @@ def retry_queue(triaged: DataFrame, listings: DataFrame) -> DataFrame:
     ).orderBy("symbol")
 
 
-def unlisted_symbol_documents(triaged: DataFrame, listings: DataFrame) -> DataFrame:
-    """Documents whose file-name symbol is not in the company list (exact match)."""
-    return triaged.join(listings.select("symbol"), "symbol", "left_anti").select(
-        "doc_id", "symbol", "status", "fetched_at"
-    ).orderBy("doc_id")
+def unlisted_symbol_documents(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
+    """Documents whose file-name symbol is not in the company list (exact match); only these are parsed."""
+    listed = bounded_broadcast(listings.select(F.col("symbol").alias("_listed")))
+    unlisted = quote_documents.join(listed, file_symbol(F.col("file_path")) == F.col("_listed"), "left_anti")
+    return triage(unlisted).select("doc_id", "symbol", "status", "fetched_at").orderBy("doc_id")
+
+
+def fetch_gaps(fetches: DataFrame) -> DataFrame:
+    """symbol, gap (microseconds between successive fetches) and n, how often that gap occurs.
+
+    Fetches are ordered within their UTC day; the gap to the symbol's previous
+    day with a fetch comes from one row per day, so a heavily polled symbol
+    is spread over its days.
+    """
+    timed = fetches.select("symbol", F.unix_micros("fetched_at").alias("_t"), utc_date(F.col("fetched_at")).alias("_day"))
+    in_day = Window.partitionBy("symbol", "_day").orderBy("_t")
+    within = timed.select("symbol", (F.col("_t") - F.lag("_t").over(in_day)).alias("gap"))
+    days = timed.groupBy("symbol", "_day").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    by_day = Window.partitionBy("symbol").orderBy("_day")
+    between = days.select("symbol", (F.col("_first") - F.lag("_last").over(by_day)).alias("gap"))
+    return within.unionByName(between).where("gap IS NOT NULL").groupBy("symbol", "gap").agg(F.count(F.lit(1)).alias("n"))
+
+
+def symbol_fetch_cadence(quote_documents: DataFrame) -> DataFrame:
+    """Per file-name symbol: fetches, exact median hours between successive ones, and the share that failed.
+
+    An empty response was delivered, so it is no failure.  The median is the
+    mean of the two middle gaps, found by a running count over distinct gaps.
+    """
+    by_gap = Window.partitionBy("symbol").orderBy("gap")
+    counted = fetch_gaps(requests(quote_documents)).select(
+        "symbol", "gap", F.sum("n").over(by_gap).alias("_upto"), F.sum("n").over(Window.partitionBy("symbol")).alias("_all"))
+    lower = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("gap")))
+    upper = F.min(F.when(F.col("_upto") * 2 > F.col("_all"), F.col("gap")))
+    medians = counted.groupBy("symbol").agg(((lower + upper) / 2 / 3_600_000_000.0).alias("median_gap_hours"))
+    failed = F.count(F.when(~F.col("status").isin(*S.ACCEPTED_STATUSES), 1))
+    fetched = triage(quote_documents).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("fetches"), (failed / F.count(F.lit(1))).alias("failed_share"))
+    return fetched.join(medians, "symbol", "left").select("symbol", "fetches", "median_gap_hours", "failed_share")
 
 
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -196,7 +239,7 @@ def refresh_blockers(quote_documents: DataFrame, listings: DataFrame) -> DataFra
         F.lit("repeated_date_key").alias("kind"), "symbol", "date_key", F.lit(None).cast("string").alias("value")
     )
     vol = F.col("volume_text")
-    fractional = cells.where(is_numeric(vol) & is_fractional(volume_decimal(vol))).select(
+    fractional = cells.where(is_fractional(vol)).select(
         F.lit("fractional_volume").alias("kind"), "symbol", "date_key", vol.alias("value")
     )
     dup_listing = listings.groupBy("symbol").count().where(F.col("count") > 1).select(
@@ -227,16 +270,12 @@ def document_freshness(triaged: DataFrame, bars: DataFrame, listings: DataFrame)
     ).orderBy("symbol")
 
 
-def accepted_payloads(quote_documents: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
-    """symbol, doc_id, fetched_at and body of each file-name symbol's current accepted document.
+def accepted_documents(quote_documents: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
+    """symbol, fetched_at and doc_id of each file-name symbol's current accepted document.
 
     ``statuses`` (doc_id, symbol, fetched_at, status), such as a stored
     triage, saves decoding the landing table again.
     """
     if statuses is None:
         statuses = document_statuses(quote_documents)
-    current = current_documents(statuses.select("doc_id", "symbol", "fetched_at", "status")).select(
-        "doc_id", "symbol"
-    )
-    bodies = quote_documents.select("doc_id", "fetched_at", "body").join(current, "doc_id", "inner")
-    return bodies.dropDuplicates(["doc_id"]).select("symbol", "doc_id", "fetched_at", "body")
+    return current_documents(statuses.select("doc_id", "symbol", "fetched_at", "status")).drop("status")

@@ -17,8 +17,8 @@ from barnacle.functions.dates import parse_date_key
 from barnacle.functions.numeric import (
     is_fractional,
     lenient_double,
+    lenient_volume,
     round2,
-    volume_decimal,
 )
 from barnacle.operators.latest import latest_per_key
 from barnacle.session import bounded_broadcast
@@ -64,9 +64,8 @@ def typed_entries(cells: DataFrame, extra: list[str]) -> DataFrame:
     whichever columns a later step keeps.
     """
     date = parse_date_key(F.col("date_key"))
-    vol = volume_decimal(F.col("volume_text"))
     bad_date = date.isNull()
-    fractional = F.coalesce(is_fractional(vol), F.lit(False))
+    fractional = is_fractional(F.col("volume_text"))
     guard = (
         F.when(
             bad_date,
@@ -84,7 +83,7 @@ def typed_entries(cells: DataFrame, extra: list[str]) -> DataFrame:
         *extra,
         date.alias("date"),
         *[lenient_double(F.col(f"{c}_text")).alias(c) for c in S.PRICE_COLUMNS],
-        vol.try_cast("bigint").alias("volume"),
+        lenient_volume(F.col("volume_text")).alias("volume"),
     )
     return typed.select(
         *extra, "date", "open", "high", "low", "close", "volume",

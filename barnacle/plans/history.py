@@ -12,30 +12,34 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barnacle import schemas as S
 from barnacle.operators.latest import latest_per_key
 from barnacle.plans.bars import checked_documents, typed_entries
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table
-from barnacle.session import ensure_checkpoint_dir
+from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
 from barnacle.sources import storage
-from barnacle.sources.documents import decode, entries, spread
+from barnacle.sources.landing import file_symbol
+from barnacle.sources.documents import decode, entries, requests, spread
 
 MEASURES = S.MEASURES
 HISTORY_COLUMNS = ["symbol", "date", *MEASURES, "source_doc_id"]
 
 
-def contributions(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
-    """Typed entries of every ok document of a listed symbol, with doc_id and fetched_at.
+def contributions(quote_documents: DataFrame, listings: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Typed entries of every ok document of a listed symbol, with doc_id, fetched_at and ``extra`` landed columns.
 
     Fails, like daily bars, on a bad or repeated date key or a fractional volume.
     """
-    decoded = decode(spread(quote_documents), ["doc_id", "fetched_at"]).where(F.col("status") == S.OK)
-    listed = decoded.join(listings.select("symbol").distinct(), "symbol", "left_semi")
-    cells = entries(checked_documents(listed), ["doc_id", "symbol", "fetched_at"])
-    return typed_entries(cells, ["doc_id", "symbol", "fetched_at"])
+    # Unlisted symbols go before their bodies are parsed and their series unnested.
+    known = bounded_broadcast(listings.select(F.col("symbol").alias("_listed")).distinct())
+    rows = spread(quote_documents).join(known, file_symbol(F.col("file_path")) == F.col("_listed"), "left_semi")
+    kept = ["doc_id", "fetched_at", *(extra or [])]
+    listed = decode(rows, kept).where(F.col("status") == S.OK)
+    cells = entries(checked_documents(listed), ["symbol", *kept])
+    return typed_entries(cells, ["symbol", *kept])
 
 
 def merge_history(contrib: DataFrame) -> DataFrame:
@@ -178,8 +182,57 @@ def apply_batch(
     return changes
 
 
-def history_for(spark, quote_documents: DataFrame, listings: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """The stored history after merging all of these documents (merged once per batch id)."""
-    if not storage.is_committed(spark, root, batch_id):
-        apply_batch(spark, root, bar_history(quote_documents, listings), batch_id, report_changes=False)
-    return stored_history(spark, root)
+def history_for(spark, quote_documents: DataFrame, listings: DataFrame, root: str, label: str) -> DataFrame:
+    """The history of exactly these documents and listed symbols, stored once under ``label``.
+
+    It is merged into the latest stored history: only new documents are
+    decoded.  Symbols that were newly listed, or lost a document, are built
+    anew from all their documents; bars of unlisted symbols go.
+    """
+    version = storage.committed_version(spark, root, label)
+    if version is None:
+        version = uuid.uuid4().hex
+        landed = requests(quote_documents).select("doc_id", "symbol")
+        listed = listings.select("symbol").distinct()
+        base = storage.committed_version(spark, root)
+        if base is None:
+            merged = bar_history(quote_documents, listings)
+        else:
+            seen = storage.read_table(spark, root, "documents", base)
+            lost = seen.join(landed, "doc_id", "left_anti").select("symbol")
+            anew = lost.union(listed.join(storage.read_table(spark, root, "symbols", base), "symbol", "left_anti")).distinct()
+            ids = landed.join(seen, "doc_id", "left_anti").unionByName(landed.join(anew, "symbol", "left_semi"))
+            ensure_checkpoint_dir(spark)
+            ids = bounded_broadcast(ids.select("doc_id").distinct().checkpoint())
+            fresh = quote_documents.join(ids, "doc_id", "left_semi")
+            kept = storage.read_table(spark, root, "history", base, STORED_SCHEMA).join(
+                listed, "symbol", "left_semi").join(anew, "symbol", "left_anti")
+            merged = _merge_stored(kept.select(*STORED_COLUMNS).unionByName(
+                merged_batch(decode(fresh, ["doc_id", "fetched_at"]), listings).select(*STORED_COLUMNS)))
+        storage.write_table(merged.select(*STORED_COLUMNS), root, version, "history")
+        storage.write_table(landed, root, version, "documents")
+        storage.write_table(listed, root, version, "symbols")
+        storage.commit(spark, root, version, label)
+    return storage.read_table(spark, root, "history", version, STORED_SCHEMA)
+
+
+def bar_versions(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every version of every bar with the period in which it was current.
+
+    At any instant a bar has the values of the newest fetch that had landed by
+    then.  A period starts when these values change and ends when the next
+    one starts; a document that lands behind a newer fetch starts none.
+    """
+    values = F.struct("open", "high", "low", "close", "volume").alias("values")
+    contrib = contributions(quote_documents, listings, ["landed_at"]).select(
+        "symbol", "date", "landed_at", F.struct("fetched_at", "doc_id", values).alias("_bar"))
+    # One candidate per bar and landing instant, reduced before the shuffle.
+    landed = contrib.groupBy("symbol", "date", "landed_at").agg(F.max("_bar").alias("_bar"))
+    by_landing = Window.partitionBy("symbol", "date").orderBy("landed_at")
+    current = landed.select("symbol", "date", "landed_at", F.max("_bar").over(by_landing).alias("_bar"))
+    before = F.lag("_bar.values").over(by_landing)
+    starts = current.withColumn("_same", F.col("_bar.values").eqNullSafe(before)).where(~F.col("_same"))
+    return starts.select(
+        "symbol", "date", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_landing).alias("valid_to"),
+        "_bar.values.*", F.col("_bar.doc_id").alias("source_doc_id"),
+    )

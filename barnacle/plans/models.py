@@ -57,6 +57,7 @@ def direction_features(history: DataFrame) -> DataFrame:
     rows = history.where(close > 0).select(
         "symbol", "date", "close", "high", "low", "volume", ret.alias("ret_1"),
         F.lead("close").over(by_date).alias("_next_close"),
+        F.lead("date").over(by_date).alias("_label_date"),
         F.lag("volume").over(by_date).alias("_prev_volume"),
     )
     lagged = rows.select(
@@ -68,7 +69,7 @@ def direction_features(history: DataFrame) -> DataFrame:
         "symbol", "date", *[f"ret_{i}" for i in range(1, 6)],
         (F.try_divide(F.col("high") - F.col("low"), close) * 100.0).alias("range_pct"),
         F.try_divide(F.col("volume") - F.col("_prev_volume"), F.col("_prev_volume")).alias("volume_change"),
-        "vol_5",
+        "vol_5", "_label_date",
         F.when(F.col("_next_close").isNotNull(), (F.col("_next_close") > close).cast("double")).alias("label"),
     ).na.drop(subset=DIRECTION_FEATURES + ["label"])
 
@@ -85,8 +86,9 @@ def next_day_direction_model(history: DataFrame, train_fraction: float = 0.8, se
         return rows.select("symbol", "date").limit(0).withColumns({
             "prob_up": F.lit(None).cast("double"), "predicted_up": F.lit(None).cast("boolean"),
             "actual_up": F.lit(None).cast("boolean")})
-    train = rows.where(F.unix_date("date") <= split_day)
-    test = rows.where(F.unix_date("date") > split_day)
+    # The label of a bar is known on its next date, which must not lie in the scored period.
+    train = rows.where(F.unix_date("_label_date") <= split_day).drop("_label_date")
+    test = rows.where(F.unix_date("date") > split_day).drop("_label_date")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

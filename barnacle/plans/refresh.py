@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barnacle.plans import reports
 from barnacle.plans import warehouse as wh
 from barnacle.plans.archive import update_archive
-from barnacle.plans.audits import accepted_payloads, refresh_blockers
+from barnacle.plans.audits import accepted_documents, refresh_blockers
 from barnacle.plans.bars import daily_bars
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table, flat_rows
 from barnacle.sources import storage
@@ -91,9 +91,11 @@ def refresh(
     qd, listings = inputs.quote_documents, inputs.listings
 
     if "triage" not in done:
-        blockers = refresh_blockers(qd, listings).limit(50).collect()
-        if blockers:
-            raise RefreshBlocked("refresh refused: " + "; ".join(str(tuple(b)) for b in blockers))
+        # One row per kind of fault; refresh_blockers lists every one of them.
+        faults = refresh_blockers(qd, listings).groupBy("kind").count().orderBy("kind").collect()
+        if faults:
+            raise RefreshBlocked("refresh refused, see refresh_blockers: "
+                                 + ", ".join(f"{f['count']} x {f['kind']}" for f in faults))
 
     def triaged() -> DataFrame:
         """Statuses stored by the triage stage; later stages read them instead of decoding again."""
@@ -140,7 +142,7 @@ def refresh(
         wh.export_flat_csv(spark, stored_table(spark, root, run, "flat_view", done), out).limit(1).collect()
 
     stage("triage", do_triage)
-    stage("archive", lambda: update_archive(spark, accepted_payloads(qd, triaged()), archive_path))
+    stage("archive", lambda: update_archive(spark, qd, accepted_documents(qd, triaged()), archive_path))
     stage("bars", do_bars)
     stage("dimensions", do_dimensions)
     stage("facts", do_facts)

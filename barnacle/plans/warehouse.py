@@ -30,6 +30,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Unquoted nothing is NULL and a quoted nothing an empty text: NULL needs a mark that no text holds.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": ""}
 MIDNIGHT_FORMAT = "yyyy-MM-dd 00:00:00"
 
 
@@ -86,7 +88,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 _CSV_SCHEMAS = {
@@ -127,7 +129,7 @@ def export_flat_csv(spark: SparkSession, flat: DataFrame, out_dir: str) -> DataF
     """Write the flat view as CSV ordered by date, symbol; return the rows parsed back."""
     path = f"{out_dir}/flat_view"
     write_csv(csv_ready(flat.select(*FLAT_COLUMNS)).orderBy("date", "symbol"), path)
-    return read_csv(spark, path, FLAT_CSV_SCHEMA)
+    return read_csv(spark, path, FLAT_CSV_SCHEMA).orderBy("date", "symbol")
 
 
 def write_flat_partitioned(spark: SparkSession, flat: DataFrame, path: str) -> DataFrame:
@@ -154,3 +156,35 @@ def register_views(spark: SparkSession, root: str, version: str | None = None) -
     for name in WAREHOUSE_TABLES:
         storage.read_table(spark, root, name, version).createOrReplaceTempView(name)
     return version
+
+
+SECTOR_VOLUME = """
+SELECT c.sector, d.year, count(DISTINCT c.symbol) AS companies, sum(f.volume) AS total_volume
+FROM fact_stock_prices f JOIN dim_company c ON f.symbol_id = c.symbol_id JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY c.sector, d.year
+"""
+
+
+class ExpiringLoads:
+    """Warehouse loads that one run stores in a new folder of its own, and may delete again.
+
+    Loads of other runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark, self.root = spark, f"{parent}/{uuid.uuid4().hex}"
+        self.stored: list[str] = []
+
+    def store(self, star: Star) -> str:
+        self.stored.append(store_star(self.spark, star, self.root))
+        return self.stored[-1]
+
+    def expire(self, keep: int = 1) -> int:
+        """Delete all but the ``keep`` newest loads, whole loads at a time; returns how many went."""
+        if keep < 1:
+            raise ValueError("at least one load must stay readable")
+        old, self.stored = self.stored[:-keep], self.stored[-keep:]
+        for version in old:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/{version}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return len(old)

@@ -68,3 +68,5 @@ QUOTE_DOCUMENTS = (
 )
 LISTINGS = "position BIGINT, symbol STRING, company_name STRING"
 SECTOR_MAP = "symbol STRING, sector STRING"
+
+BAR_CHANGES = "symbol STRING, date DATE, action STRING, old_close DOUBLE, new_close DOUBLE, source_doc_id BIGINT"

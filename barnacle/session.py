@@ -24,8 +24,13 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def input_key(tables_dir: str) -> str:
-    """Short stable name for a set of input tables, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """Short stable name for a set of input tables, so outputs of different inputs never mix.
+
+    A location with a scheme (``s3a://...``) is a name by itself; a plain path
+    is taken from the working directory.
+    """
+    location = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(location.encode()).hexdigest()[:12]
 
 
 def job_root(spark: SparkSession, tables_dir: str, job: str) -> str:

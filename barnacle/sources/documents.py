@@ -74,8 +74,8 @@ def decode(docs: DataFrame, keep: list[str] | None = None, with_series: bool = T
 
     ``keep`` names the landed columns to carry along (all by default).  Each
     body is parsed once and, with ``with_series``, its series once into a map
-    of entries.  Without it only the series' keys are counted (values are
-    skipped, not copied), which is all a status needs, and ``series`` is NULL.
+    of entries.  Without it only the series' keys are read (values are skipped,
+    not copied) into ``series_keys``, which is all a status needs.
     Rows are not de-duplicated here; repeated deliveries are identical and
     are collapsed by the jobs on their small projected outputs.
     """
@@ -87,13 +87,17 @@ def decode(docs: DataFrame, keep: list[str] | None = None, with_series: bool = T
         parsed = _pin(parsed, _series(F.col("top")), "series")
         count = F.size(F.col("series"))
     else:
-        parsed = _pin(parsed, F.size(F.json_object_keys(F.col("top")[S.SERIES_KEY])), "_entries")
-        parsed = parsed.withColumn("series", F.lit(None).cast("map<string,string>"))
-        count = F.col("_entries")
-    decoded = parsed.withColumn("symbol", file_symbol(F.col("file_path"))).withColumn(
+        parsed = _pin(parsed, F.json_object_keys(F.col("top")[S.SERIES_KEY]), "series_keys")
+        count = F.size(F.col("series_keys"))
+    return parsed.withColumn("symbol", file_symbol(F.col("file_path"))).withColumn(
         "status", status_expr(F.col("http_status"), F.col("body"), F.col("top"), count)
     )
-    return decoded if with_series else decoded.drop("_entries")
+
+
+def requests(docs: DataFrame) -> DataFrame:
+    """One row per distinct doc_id: doc_id, symbol, fetched_at, landed_at; bodies are not read."""
+    small = docs.select("doc_id", file_symbol(F.col("file_path")).alias("symbol"), "fetched_at", "landed_at")
+    return small.dropDuplicates(["doc_id"])
 
 
 def triage(docs: DataFrame) -> DataFrame:

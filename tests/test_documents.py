@@ -157,7 +157,7 @@ def test_retry_queue_reasons_and_ties(spark):
                                  "landed_at timestamp, http_status int, body string")
     listings = spark.createDataFrame([(i, s, s) for i, s in enumerate(["AAA", "BBB", "CCC", "DDD", "EEE"])],
                                      "position bigint, symbol string, company_name string")
-    got = {r.symbol: (r.reason, r.last_fetched_at is None) for r in retry_queue(triage(docs), listings).collect()}
+    got = {r.symbol: (r.reason, r.last_fetched_at is None) for r in retry_queue(docs, listings).collect()}
     assert got == {"AAA": ("rate_limited", False), "BBB": ("http_error", False), "EEE": ("missing", True)}
 
 

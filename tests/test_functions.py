@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barnacle.functions.dates import is_month_end, parse_date_key, utc_date, weekday_name
-from barnacle.functions.numeric import exact_mean, lenient_double, lenient_volume, round2, volume_decimal
+from barnacle.functions.numeric import exact_mean, is_fractional, lenient_double, lenient_volume, round2
 
 # Half-cent price pairs and the change the warehouse stores for them.
 TIES = [
@@ -56,9 +56,17 @@ def test_lenient_volume(spark, text, expected):
     assert got == expected
 
 
-def test_fractional_volume_is_detected_exactly(spark):
-    got = spark.createDataFrame([("12.0000001",)], "t string").select(volume_decimal(F.col("t"))).first()[0]
-    assert got != int(got)
+@pytest.mark.parametrize("text,expected", [
+    ("12", False), ("12.000", False), ("12.5e1", False), ("1200e-2", False), ("0.000", False), ("0e-5", False),
+    ("N/A", False), (None, False), ("12.00000000001", True), ("5e-1", True), (" 1.25e1 ", True), (".5", True),
+])
+def test_fractions_are_told_from_the_digits(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "t string").select(is_fractional(F.col("t"))).first()[0] is expected
+
+
+def test_mean_of_huge_prices(spark):
+    df = spark.createDataFrame([(1, 1e15), (1, 3e15), (2, 1e20), (2, 1.0)], "g int, x double")
+    assert dict(df.groupBy("g").agg(exact_mean(F.col("x"), 2, 4).alias("m")).collect()) == {1: 2e15, 2: 5e19}
 
 
 def test_date_helpers(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barnacle.plans import archive, history, refresh
-from barnacle.plans.audits import accepted_payloads
+from barnacle.plans.audits import accepted_documents
 from barnacle.sources import storage
 from barnacle.sources.landing import read_inputs
 from tests.helpers import at, landed_row, quote_body, write_tables
@@ -46,7 +46,7 @@ def test_refreshes_at_once_and_a_returning_input(spark, scratch_dir):
 
     first, second, root = tables("a", "2"), tables("bb", "3"), f"{scratch_dir}/wh"
     with ThreadPoolExecutor(2) as pool:
-        runs = [pool.submit(refresh.refresh, spark, first, root, f"{scratch_dir}/archive{i}") for i in range(2)]
+        runs = [pool.submit(refresh.refresh, spark, first, root, f"{scratch_dir}/archive0") for _ in range(2)]
         counts = [_rows(x.result()) for x in runs]
     assert counts[0] == counts[1] and ("bars", 2) in counts[0]
     run = storage.committed_version(spark, root)
@@ -67,19 +67,24 @@ def test_blocked_refresh_writes_nothing(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/wh") and not os.path.exists(f"{scratch_dir}/arch")
 
 
+def _archive(spark, tables: str, path: str):
+    documents = read_inputs(spark, tables).quote_documents
+    return archive.update_archive(spark, documents, accepted_documents(documents), path)
+
+
 def test_archive_replaces_only_newer_documents(spark, scratch_dir):
     old = quote_body("AAA", {"2024-01-02": ("1", "2", "1", "2", "10")})
     new = quote_body("AAA", {"2024-01-03": ("1", "2", "1", "2", "10")})
     first = write_tables(spark, f"{scratch_dir}/one", [landed_row(1, "AAA", new, at("2024-01-03"))],
                          [(1, "AAA", "A")], [])
     path = f"{scratch_dir}/archive"
-    archive.update_archive(spark, accepted_payloads(read_inputs(spark, first).quote_documents), path)
+    _archive(spark, first, path)
     # An older fetch and a failed fetch arrive later; neither may replace the stored copy.
     second = write_tables(spark, f"{scratch_dir}/two", [
         landed_row(2, "AAA", old, at("2024-01-02")),
         landed_row(3, "AAA", '{"Note": "slow down"}', at("2024-01-04")),
     ], [(1, "AAA", "A")], [])
-    stored = archive.update_archive(spark, accepted_payloads(read_inputs(spark, second).quote_documents), path)
+    stored = _archive(spark, second, path)
     row = stored.first()
     assert stored.count() == 1 and row.doc_id == 1 and row.body == new
 
