@@ -8,7 +8,7 @@ per-document projections are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barnacle import schemas as S
@@ -16,9 +16,9 @@ from barnacle.functions.dates import days_between, parse_date_key, utc_date
 from barnacle.functions.numeric import is_fractional, is_numeric
 from barnacle.operators.latest import latest_per_key
 from barnacle.operators.prefix import max_before
-from barnacle.plans.bars import current_documents, document_statuses, used_documents
-from barnacle.session import bounded_broadcast
-from barnacle.sources.documents import decode, entries, requests, spread, triage
+from barnacle.plans.bars import current_documents, document_statuses, used_document_ids, used_documents
+from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
+from barnacle.sources.documents import decode, entries, one_copy, repeated_keys, requests, spread, triage
 from barnacle.sources.landing import file_symbol
 
 _META_SCHEMA = "map<string,string>"
@@ -57,10 +57,6 @@ def late_documents(fetches: DataFrame) -> DataFrame:
     ).orderBy("doc_id")
 
 
-def _distinct_decoded(quote_documents: DataFrame) -> DataFrame:
-    return decode(spread(quote_documents), ["doc_id", "fetched_at"])
-
-
 def document_metadata(quote_documents: DataFrame) -> DataFrame:
     """Metadata block, bar count and key range of every accepted document."""
     decoded = decode(spread(quote_documents), ["doc_id", "fetched_at"], with_series=False).where(
@@ -87,19 +83,16 @@ def symbol_mismatches(metadata: DataFrame) -> DataFrame:
 def raw_bar_cells(quote_documents: DataFrame) -> DataFrame:
     """One text row per series entry of every distinct ok document.
 
-    Entry positions tell a repeated key apart from a repeated delivery of
-    the whole document, so only the latter is collapsed.
+    Repeated deliveries go before the bodies are parsed, so the entries are
+    never shuffled, and a key that a document writes twice keeps both rows.
     """
-    decoded = _distinct_decoded(quote_documents).where(F.col("status") == S.OK)
-    exploded = decoded.select(
-        "doc_id", "symbol", "fetched_at", F.posexplode("series").alias("_pos", "date_key", "entry_json")
-    )
+    decoded = decode(one_copy(spread(quote_documents)), ["doc_id", "fetched_at"]).where(F.col("status") == S.OK)
+    exploded = decoded.select("doc_id", "symbol", "fetched_at", F.explode("series").alias("date_key", "entry_json"))
     entry = F.from_json(F.col("entry_json"), "struct<" + ", ".join(f"`{raw}`: string" for _, raw in S.BAR_FIELDS) + ">")
-    cells = exploded.select(
-        "doc_id", "symbol", "fetched_at", "_pos", "date_key",
+    return exploded.select(
+        "doc_id", "symbol", "fetched_at", "date_key",
         *[entry.getField(raw).alias(f"{name}_text") for name, raw in S.BAR_FIELDS],
     )
-    return cells.dropDuplicates(["doc_id", "_pos"]).drop("_pos")
 
 
 def bad_value_counts(cells: DataFrame) -> DataFrame:
@@ -223,36 +216,44 @@ def sector_map_gaps(sector_map: DataFrame, listings: DataFrame) -> DataFrame:
     return unlisted.unionByName(variants).orderBy("symbol", "issue")
 
 
-def refresh_blockers(quote_documents: DataFrame, listings: DataFrame) -> DataFrame:
+def _fault(kind: str, symbol: Column | None = None, date_key: Column | None = None, value: Column | None = None) -> Column:
+    named = {"symbol": symbol, "date_key": date_key, "value": value}
+    return F.struct(F.lit(kind).alias("kind"), *[
+        (F.lit(None) if c is None else c).cast("string").alias(name) for name, c in named.items()
+    ])
+
+
+def refresh_blockers(quote_documents: DataFrame, listings: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
     """Every input fault that must stop a refresh before anything is written.
 
     bad_date_key, repeated_date_key and fractional_volume are found in the
-    used documents (current ok documents of listed symbols); duplicate_listing
-    in the company list; no_bars when the used documents hold no entry.
+    used documents (current ok documents of listed symbols), in one pass over
+    their entries; duplicate_listing in the company list; no_bars when no
+    document is used, as every ok document has an entry.  ``statuses``
+    (doc_id, symbol, fetched_at, status) are those of all documents, when
+    already known.
     """
-    docs = used_documents(quote_documents, listings, checked=False)
-    cells = entries(docs, ["doc_id", "symbol"])
-    bad_date = cells.where(parse_date_key(F.col("date_key")).isNull()).select(
-        F.lit("bad_date_key").alias("kind"), "symbol", "date_key", F.lit(None).cast("string").alias("value")
-    )
-    repeated = cells.groupBy("doc_id", "symbol", "date_key").count().where(F.col("count") > 1).select(
-        F.lit("repeated_date_key").alias("kind"), "symbol", "date_key", F.lit(None).cast("string").alias("value")
-    )
-    vol = F.col("volume_text")
-    fractional = cells.where(is_fractional(vol)).select(
-        F.lit("fractional_volume").alias("kind"), "symbol", "date_key", vol.alias("value")
-    )
-    dup_listing = listings.groupBy("symbol").count().where(F.col("count") > 1).select(
-        F.lit("duplicate_listing").alias("kind"), "symbol",
-        F.lit(None).cast("string").alias("date_key"), F.lit(None).cast("string").alias("value"),
-    )
-    no_bars = cells.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0).select(
-        F.lit("no_bars").alias("kind"), F.lit(None).cast("string").alias("symbol"),
-        F.lit(None).cast("string").alias("date_key"), F.lit(None).cast("string").alias("value"),
-    )
-    return bad_date.unionByName(repeated).unionByName(fractional).unionByName(dup_listing).unionByName(
-        no_bars
-    ).distinct()
+    if statuses is None:
+        ensure_checkpoint_dir(quote_documents.sparkSession)
+        statuses = document_statuses(quote_documents).checkpoint()
+    docs = used_documents(quote_documents, listings, checked=False, statuses=statuses)
+    keys = F.map_keys("series")
+    repeated = F.when(repeated_keys(F.col("series")), F.filter(
+        F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda other: other == k)) > 1))
+    cells = entries(docs.withColumn("_repeated", repeated), ["symbol", "_repeated"])
+    symbol, key, volume = F.col("symbol"), F.col("date_key"), F.col("volume_text")
+    found = F.array_compact(F.array(
+        F.when(parse_date_key(key).isNull(), _fault("bad_date_key", symbol, key)),
+        F.when(F.array_contains("_repeated", key), _fault("repeated_date_key", symbol, key)),
+        F.when(is_fractional(volume), _fault("fractional_volume", symbol, key, volume)),
+    ))
+    in_entries = cells.select(F.inline(found))
+    listed_twice = listings.groupBy("symbol").count().where(F.col("count") > 1).select(
+        _fault("duplicate_listing", symbol).alias("fault")).select("fault.*")
+    used = used_document_ids(quote_documents, listings, statuses)
+    no_bars = used.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0).select(
+        _fault("no_bars").alias("fault")).select("fault.*")
+    return in_entries.unionByName(listed_twice).unionByName(no_bars).distinct()
 
 
 def document_freshness(triaged: DataFrame, bars: DataFrame, listings: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barnacle import schemas as S
 from barnacle.plans.bars import daily_bars
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table
 from barnacle.sources import storage
-from barnacle.sources.landing import Inputs, input_fingerprint
+from barnacle.sources.landing import Inputs, file_symbol, input_fingerprint, read_landed_files
 
 LOAD_TABLES = {"bars": S.BARS, "dim_company": S.DIM_COMPANY, "dim_date": S.DIM_DATE, "fact_stock_prices": S.FACT}
 
@@ -59,3 +60,23 @@ def stored_star(spark: SparkSession, inputs: Inputs, root: str) -> Star:
 
     return Star(read("dim_company"), read("dim_date"), read("fact_stock_prices"), inputs.listings,
                 inputs.listing_rows())
+
+
+def warehouse_from_files(
+    spark: SparkSession, folder: str, listings: DataFrame, sector_map: DataFrame, root: str
+) -> DataFrame:
+    """Build and store the warehouse from a folder of saved responses, one ``{symbol}_raw.json`` per symbol.
+
+    Returns what each file gave: symbol (the file's name, whatever its
+    metadata says), whether it is listed, its number of loaded bars and their
+    first and last date.  Files of unlisted symbols give no bars.
+    """
+    landed = read_landed_files(spark, folder)
+    bars = stored_bars(spark, Inputs(landed, listings, sector_map), root)
+    loaded = bars.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    listed = listings.select("symbol", F.lit(True).alias("listed")).distinct()
+    files = landed.select(file_symbol(F.col("file_path")).alias("symbol"))
+    return files.join(listed, "symbol", "left").join(loaded, "symbol", "left").select(
+        "symbol", F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"), "first_date", "last_date")

@@ -23,6 +23,7 @@ from barnacle.plans.archive import update_archive
 from barnacle.plans.audits import accepted_documents, refresh_blockers
 from barnacle.plans.bars import daily_bars
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table, flat_rows
+from barnacle.session import ensure_checkpoint_dir
 from barnacle.sources import storage
 from barnacle.sources.documents import triage
 from barnacle.sources.landing import Inputs, input_fingerprint
@@ -91,8 +92,10 @@ def refresh(
     qd, listings = inputs.quote_documents, inputs.listings
 
     if "triage" not in done:
+        ensure_checkpoint_dir(spark)
+        statuses = triage(qd).checkpoint()
         # One row per kind of fault; refresh_blockers lists every one of them.
-        faults = refresh_blockers(qd, listings).groupBy("kind").count().orderBy("kind").collect()
+        faults = refresh_blockers(qd, listings, statuses).groupBy("kind").count().orderBy("kind").collect()
         if faults:
             raise RefreshBlocked("refresh refused, see refresh_blockers: "
                                  + ", ".join(f"{f['count']} x {f['kind']}" for f in faults))
@@ -110,9 +113,8 @@ def refresh(
             raise RefreshInterrupted(f"stopped after {name}")
 
     def do_triage() -> None:
-        triaged = storage.write_table(triage(qd), root, own, "documents")
-        stored = spark.read.parquet(triaged)
-        storage.write_table(stored.where(F.col("status") != "ok"), root, own, "rejects")
+        storage.write_table(statuses, root, own, "documents")
+        storage.write_table(statuses.where(F.col("status") != "ok"), root, own, "rejects")
 
     def do_bars() -> None:
         storage.write_table(daily_bars(qd, listings, inputs.listing_rows(), triaged()), root, own, "bars")

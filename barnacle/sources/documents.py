@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barnacle import schemas as S
+from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
 from barnacle.sources.landing import file_symbol
 
 
@@ -59,6 +60,19 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def one_copy(docs: DataFrame) -> DataFrame:
+    """Landed rows with each doc_id once.
+
+    Ids that landed more than once are found without reading bodies.  Only
+    their rows are shuffled; all others stay where they are read.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    repeated = bounded_broadcast(repeated.checkpoint())
+    once = docs.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def _pin(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Add ``value`` as column ``name`` through a one-element explode.
 

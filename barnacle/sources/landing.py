@@ -92,7 +92,8 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*_raw.js
     counts as a new response.
     """
     raw = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
+    # Spark gives the path as a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     when = F.col("_metadata.file_modification_time")
     return raw.select(
         F.xxhash64(path, when).alias("doc_id"),

@@ -96,17 +96,18 @@ def test_landed_files_read_whole_and_feed_daily_bars(spark, scratch_dir):
     # Made-up responses written as files, one per symbol, multi-line JSON.
     os.makedirs(f"{scratch_dir}/raw")
     bodies = {
+        "A B+%20é": '{"Note": "slow\\r\\n down"}\r\n',
         "AAA": quote_body("AAA", {"2024-01-30": ("1", "2", "1", "2", "10"), "2024-01-31": ("2", "3", "2", "3", "12")}),
         "BBB": '{"Error Message": "bad symbol"}',
     }
     for sym, body in bodies.items():
-        with open(f"{scratch_dir}/raw/{sym}_raw.json", "w") as fh:
+        with open(f"{scratch_dir}/raw/{sym}_raw.json", "w", newline="") as fh:
             fh.write(body)
     landed = read_landed_files(spark, f"{scratch_dir}/raw")
     got = {r.body for r in landed.collect()}
     assert got == set(bodies.values())
     statuses = {r.symbol: r.status for r in triage(landed).collect()}
-    assert statuses == {"AAA": "ok", "BBB": "error"}
+    assert statuses == {"AAA": "ok", "BBB": "error", "A B+%20é": "rate_limited"}
     listings = spark.createDataFrame([(1, "AAA", "A Inc"), (2, "BBB", "B Inc")],
                                      "position bigint, symbol string, company_name string")
     bars = daily_bars(landed, listings).orderBy("date").collect()
@@ -186,3 +187,17 @@ def test_late_documents_across_landing_days(spark):
         if newer:
             expected.append((d, max(newer)[1]))
     assert got == sorted(expected) == [(1, 3)]
+
+
+def test_cells_of_repeated_deliveries_and_repeated_keys(spark):
+    from barnacle.plans.audits import raw_bar_cells
+
+    # Made-up documents: the first landed three times and writes one date twice.
+    repeated = ('{"Time Series (Daily)": {"2024-01-02": {"1. open": "1"}, "2024-01-02": {"1. open": "2"}}}')
+    other = quote_body("BBB", {"2024-01-02": ("1", "2", "1", " 2", "10")})
+    rows = [landed_row(1, "AAA", repeated, at("2024-03-01"))] * 3 + [landed_row(2, "BBB", other, at("2024-03-01"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, file_path string, fetched_at timestamp, landed_at timestamp, "
+                                       "http_status int, body string")
+    got = sorted((r.doc_id, r.symbol, r.date_key, r.open_text, r.close_text) for r in raw_bar_cells(docs).collect())
+    assert got == [(1, "AAA", "2024-01-02", "1", None), (1, "AAA", "2024-01-02", "2", None),
+                   (2, "BBB", "2024-01-02", "1", " 2")]

@@ -58,3 +58,9 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before[:3] == after[:3]
     assert before[3] == after[3]
+
+
+def test_series_entries_are_not_shuffled(spark, data_root):
+    plan = _plan(jobs.raw_bar_cells(spark, os.path.join(data_root, "sf0.001")))
+    above_entries = plan[:plan.index("Generate explode(series")]
+    assert "Exchange" not in above_entries
