@@ -551,15 +551,20 @@ def deduplicated_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.deduplicated_landing(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_landing_copy"))
 
 
+def _streamed_bars(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The bar history of a stream of its own, so that jobs can run beside each other on different machines."""
+    listings = read_inputs(spark, tables_dir).listings
+    return streaming.bar_ingest(spark, _landing_path(tables_dir), listings, job_root(spark, tables_dir, job))
+
+
 def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed documents into the bar history."""
-    listings = read_inputs(spark, tables_dir).listings
-    return streaming.bar_ingest(spark, _landing_path(tables_dir), listings, job_root(spark, tables_dir, "stream_bar_log"))
+    return _streamed_bars(spark, tables_dir, "stream_bar_log")
 
 
 def streaming_latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest bar date and close per symbol, kept up to date by the bar stream."""
-    return streaming.latest_close(streaming_bar_ingest(spark, tables_dir))
+    """Latest bar date and close per symbol, kept up to date by a bar stream."""
+    return streaming.latest_close(_streamed_bars(spark, tables_dir, "stream_latest_close"))
 
 
 def streaming_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,12 @@ crash changes nothing because each sink is idempotent.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from barnacle import schemas as S
 from barnacle.functions.dates import utc_date
@@ -27,6 +30,8 @@ from barnacle.plans import history
 from barnacle.sources import storage
 from barnacle.sources.documents import decode
 
+_turns: dict[str, Lock] = {}
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in whatever store it lies."""
@@ -52,17 +57,17 @@ def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-def run_to_end(stream: DataFrame, handle_batch, checkpoint: str) -> None:
-    """Process everything available now through ``handle_batch`` and stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now and stop.
+
+    Runs over the same checkpoint take turns: Spark would stop the first one
+    when the second starts, and its caller would read half the rows.
+    """
+    with _turns.setdefault(checkpoint, Lock()):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -82,17 +87,8 @@ def deduplicated_landing(spark: SparkSession, landing_path: str, out_dir: str) -
     sink commits each batch exactly once through its metadata log.
     """
     target = f"{out_dir}/landing"
-    query = (
-        landing_stream(spark, landing_path).dropDuplicates(["doc_id"])
-        .writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/landing")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    once = landing_stream(spark, landing_path).dropDuplicates(["doc_id"])
+    run_to_end(once.writeStream.format("parquet").option("path", target), f"{out_dir}/_checkpoints/landing")
     return spark.read.schema(S.QUOTE_DOCUMENTS).parquet(target)
 
 
@@ -128,7 +124,7 @@ def bar_ingest(spark: SparkSession, landing_path: str, listings: DataFrame, out_
         finally:
             decoded.unpersist()
 
-    run_to_end(landing_stream(spark, landing_path), handle, f"{out_dir}/_checkpoints/bars")
+    run_to_end(landing_stream(spark, landing_path).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/bars")
     deltas = _read_or_none(spark, bar_deltas, BAR_DELTA_SCHEMA)
     if deltas is None:
         return spark.createDataFrame([], S.HISTORY)
@@ -185,15 +181,7 @@ def fetch_counts(spark: SparkSession, landing_path: str, out_dir: str) -> DataFr
         storage.write_table(changed, root, version, "counts")
         storage.commit(spark, root, version, f"fetch counts batch {batch_id}")
 
-    query = (
-        totals.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(handle), f"{out_dir}/_checkpoints/counts")
     version = storage.committed_version(spark, root)
     if version is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)

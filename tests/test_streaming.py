@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -48,3 +49,15 @@ def test_a_table_is_streamed_whole_as_a_file_and_as_a_folder(spark, data_root, s
     expected = _rows(docs.distinct())
     for name, path in (("file", file), ("folder", folder)):
         assert _rows(streaming.deduplicated_landing(spark, path, f"{scratch_dir}/{name}").select(*docs.columns)) == expected
+
+
+def test_ingests_started_together_both_return_everything(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    listings = read_inputs(spark, tables).listings
+
+    def ingest(_) -> int:
+        return streaming.bar_ingest(spark, f"{tables}/quote_documents.parquet", listings, f"{scratch_dir}/log").count()
+
+    with ThreadPoolExecutor(3) as pool:
+        counts = set(pool.map(ingest, range(3)))
+    assert len(counts) == 1 and counts.pop() > 0
