@@ -10,14 +10,16 @@ from copies of them in other spellings.  What the patterns find always stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barnacle.llm.columns import with_python_columns
+from barnacle.llm.columns import materialize, with_python_columns
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -34,6 +36,7 @@ PIECE = re.compile(r"[A-Za-z0-9]+|.", re.DOTALL)
 MAX_PIECES = 16
 N_FEATURES = 23
 MAX_CHARS = 80
+CONTEXT = 40
 
 
 class Span(NamedTuple):
@@ -185,21 +188,22 @@ def expected(region: Region, scores: np.ndarray) -> np.ndarray:
     return np.exp(scores + around[:, None])
 
 
-def fit(examples: list[tuple[Region, dict[tuple[int, int], int]]], steps: int = 60, rate: float = 0.5, decay: float = 1e-3) -> SpanModel:
-    """Maximum likelihood: true minus expected features.  ``examples`` give each region's true spans and their kinds."""
+def fit(examples: list[tuple[Region, dict[tuple[int, int], int], float]], steps: int = 60, rate: float = 0.5, decay: float = 1e-3) -> SpanModel:
+    """Maximum likelihood: true minus expected features.  ``examples`` give each region's true spans with their kinds, and its weight."""
     examples = [x for x in examples if x[0].spans]
+    total = sum(x[2] for x in examples)
     weights = np.zeros((N_FEATURES, len(KINDS)))
     weights[0] = -2
     moments = np.zeros((2, *weights.shape))
     truth = []
-    for region, spans in examples:
+    for region, spans, _ in examples:
         marks = np.zeros((len(region.spans), len(KINDS)))
         for at, span in enumerate(region.spans):
             if span in spans:
                 marks[at, spans[span]] = 1
         truth.append(marks)
     for step in range(1, (steps if examples else 0) + 1):
-        slope = sum(r.features.T @ (t - expected(r, r.features @ weights)) for (r, _), t in zip(examples, truth, strict=True)) / len(examples)
+        slope = sum(w * (r.features.T @ (t - expected(r, r.features @ weights))) for (r, _, w), t in zip(examples, truth, strict=True)) / total
         slope -= decay * weights
         moments[0] = 0.8 * moments[0] + 0.2 * slope
         moments[1] = 0.95 * moments[1] + 0.05 * slope**2
@@ -237,21 +241,56 @@ def make_examples(text: str) -> list[tuple[Region, dict[tuple[int, int], int]]]:
     return made
 
 
-def learn_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", max_rows: int = 1000, max_regions: int = 1500) -> SpanModel:
-    """Fits the model on at most ``max_rows`` texts that hold a digit or at sign, those whose hashed keys are smallest.
+def excerpts(text: str, plain: bool, most: int) -> list[dict]:
+    """Different stretches of a text to learn from, by what the patterns find in them; with ``plain`` also those where they find nothing.
 
-    Of each, the regions around digits are used, ``max_regions`` in all.
-    Without such texts the model finds nothing.
+    ``nth`` numbers those of one kind, at most ``most``, in an order that has nothing to do with their place.
     """
-    some = docs.filter(F.col(text).rlike("[0-9@]")).select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(max_rows).distinct()
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(some), "_key").dropDuplicates(["_key"])
+    spans = sorted(pattern_spans(text), key=lambda s: s.start)
+    starts = [s.start for s in spans]
+
+    def around(start: int, end: int) -> str:
+        # Wide enough that no span is cut, as its rest would pass for an ordinary number.
+        start, end = max(start - CONTEXT, 0), end + CONTEXT
+        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end) - 1
+        return text[spans[first].start if first >= 0 and spans[first].end > start else start : max(end, spans[last].end if last >= 0 else 0)]
+
+    found: dict[str, dict[str, str]] = {}
+    for s in spans:
+        found.setdefault(s.kind, {}).setdefault(text[s.start : s.end], around(s.start, s.end))
+    for match in REGION.finditer(text) if plain else ():
+        for start in range(*match.span(), MAX_CHARS):
+            part = around(start, min(start + MAX_CHARS, match.end()))
+            if not pattern_spans(part):
+                found.setdefault("", {}).setdefault(text[start : min(start + MAX_CHARS, match.end())], part)
+    order = {kind: sorted(parts, key=lambda x: crc32(x.encode()))[:most] for kind, parts in found.items()}
+    return [{"kind": kind, "datum": x, "nth": i, "part": found[kind][x]} for kind, data in order.items() for i, x in enumerate(data)]
+
 
-    def regions(found: pa.Array) -> dict:
-        return {"regions": [[x[max(m.start() - 40, 0) : m.end() + 40] for m in REGION.finditer(x)] for x in found.to_pylist()]}
+def learn_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", max_rows: int = 1000, max_regions: int = 1500) -> SpanModel:
+    """Fits the model on at most ``max_regions`` different stretches of text: half without personal data, and as many of each kind.
 
-    parts = with_python_columns(texts, regions, "regions array<string>", "_text").select(F.explode("regions").alias("part"))
-    rows = parts.filter(F.length("part") < 400).orderBy(F.xxhash64("part")).limit(max_regions).collect()
-    return fit([example for row in rows for example in make_examples(row["part"])])
+    Those with personal data come from all texts, so that rare kinds are
+    learned as well, and each kind weighs the same; those without come from the ``max_rows`` texts with a
+    digit or at sign whose hashed keys are smallest.  Every text gives one
+    before any gives a second.  Without such texts the model finds nothing.
+    """
+    some = docs.filter(F.col(text).rlike("[0-9@]")).select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(max_rows).distinct()
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.col("_text").rlike("[0-9@]"))
+    texts = texts.join(F.broadcast(some.withColumn("_plain", F.lit(True))), "_key", "left")
+
+    def parts(found: pa.Array, plain: pa.Array) -> dict:
+        return {"parts": [excerpts(x, bool(p), max_regions) for x, p in zip(found.to_pylist(), plain.to_pylist(), strict=True)]}
+
+    schema = "parts array<struct<kind: string, datum: string, nth: int, part: string>>"
+    every = with_python_columns(texts, parts, schema, "_text", "_plain").select(F.inline("parts")).filter(F.length("part") < 400)
+    different = materialize(every.groupBy("kind", "datum").agg(F.min(F.struct("nth", "part")).alias("first")).select("kind", "datum", "first.*"))
+    examples = []
+    for kind in ("", *KINDS):
+        most = max_regions // 2 // (len(KINDS) if kind else 1)
+        chosen = different.filter(F.col("kind") == kind).orderBy("nth", F.xxhash64("datum"), "datum").limit(most).select("part").collect()
+        examples += [(*example, most / len(chosen)) for row in chosen for example in make_examples(row["part"])]
+    return fit(examples)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None, text: str = "text", min_score: float = 2.0) -> DataFrame:

@@ -218,3 +218,16 @@ def test_model_finds_other_spellings_and_leaves_numbers_alone(spark):
     assert rows[150]["pattern_spans"] == []
     untrained = personal_data.find_personal_data(frame, personal_data.learn_spans(frame.limit(0)))
     assert untrained.filter("spans != pattern_spans and size(spans) > size(pattern_spans)").count() == 0
+
+
+def test_rare_kinds_are_learned_among_many_plain_numbers(spark):
+    pick = random.Random(12)
+    texts = [" so ".join(f"item {pick.randrange(10**5, 10**9)}" for _ in range(20)) for _ in range(300)]
+    texts += ["\n".join(f"row {i} has {i * 7919}" for i in range(5000)), *["see page 1234567 of it"] * 300]
+    texts += [f"call +1 ({pick.randrange(200, 999)}) 555-{pick.randrange(10**4):04} now" for _ in range(3)]
+    new = ["call (911) 555-1477 now", "item 57556957 is sold"]
+    frame = docs_of(spark, texts + new)
+    learned = personal_data.learn_spans(frame)
+    found = personal_data.mask_personal_data(personal_data.find_personal_data(frame, learned))
+    rows = {r["doc_id"]: r["text"] for r in found.filter(F.col("doc_id") >= len(texts)).collect()}
+    assert [rows[len(texts) + i] for i in range(2)] == ["call <phone> now", new[1]]
