@@ -31,12 +31,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 # Stretches of words with a digit or an at sign, the only places that are searched for candidates.
-REGION = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?: [^\s0-9@]*[0-9@]\S*)*")
-PIECE = re.compile(r"[A-Za-z0-9]+|.", re.DOTALL)
+# Short white space of any kind and words of nothing but separators do not end them.
+REGION = re.compile(r"(?<!\S)(?:[+(]\s{1,3})?[^\s0-9@]*+[0-9@]\S*+(?:\s{1,3}(?:[-\u2010-\u2015/.()+]+\s{1,3}){0,2}[^\s0-9@]*+[0-9@]\S*+)*+")
+# Separators in a row are one piece, so that wide ones leave as much room for digits.
+PIECE = re.compile(r"[A-Za-z0-9]+|(?:(?![+(])[\W_])+|.", re.DOTALL)
 MAX_PIECES = 16
-N_FEATURES = 23
+N_FEATURES = 26
 MAX_CHARS = 80
 CONTEXT = 40
+REGION_CHARS = 4000
+WIDE = (" - ", "\xa0", "  ", "\t", " / ", "\u202f", " . ", "\n")
 
 
 class Span(NamedTuple):
@@ -83,15 +87,18 @@ def features(text: str, start: int, end: int) -> list[float]:
     address = len(parts) == 4 and all(x.isascii() and x.isdigit() for x in parts) and valid_address(span)
     numbers = not letters and "@" not in span
     groups = [len(x) for x in re.findall("[0-9]+", span)]
+    spaced = len(span.split(None, 1)) > 1
     return [
         1.0,
-        span.count("@") == 1 and span[0] != "@" and "." in host and " " not in span and host[-1:].isalnum(),
+        span.count("@") == 1 and span[0] != "@" and "." in host and not spaced and host[-1:].isalnum(),
         "@" in span,
         address,
         numbers and 16 <= n <= 19 and luhn(digits),
         numbers and 16 <= n <= 19,
         numbers and 10 <= n <= 15 and len(groups) >= 3 and groups[-3:] == [3, 3, 4],
         numbers and 8 <= n <= 15,
+        numbers and digits[0] == "0" and groups == [2, 2, 2, 2, 2],
+        numbers and len(groups) > 1 and set(groups[1:]) == {3},
         numbers and span[0] == "+",
         numbers and "(" in span and ")" in span,
         span.count("(") != span.count(")"),
@@ -99,13 +106,14 @@ def features(text: str, start: int, end: int) -> list[float]:
         n < 8,
         n > 19,
         letters > 0,
-        letters > 0 and " " in span,
+        letters > 0 and spaced,
         before.isalnum() or before in ("@", "+", "(", "_"),
         after.isalnum() or after in ("@", "_"),
         not (before == "" or before.isspace()),
         text[end : end + 2][-1:].isalnum() and after in (".", "-"),
         text[max(start - 2, 0) : start][:1].isdigit() and before in (" ", "-", "."),
         text[end : end + 2][-1:].isdigit() and after in (" ", "-", "."),
+        "\n" in span,
         len(span) / MAX_CHARS,
     ]
 
@@ -163,9 +171,16 @@ class SpanModel:
     def find(self, text: str, min_score: float) -> list[Span]:
         found = []
         for match in REGION.finditer(text):
-            if len(match[0]) >= 6:
-                region = make_region(text, *match.span())
-                found += [Span(KINDS[k], region.cuts[i], region.cuts[j]) for i, j, k, score in self.best(region) if score >= min_score]
+            start, end = match.span()
+            while end - start >= 6:
+                # Long regions are searched in steps.  What starts near the end of a step is left to the next one.
+                stop = min(start + REGION_CHARS, end)
+                region = make_region(text, start, stop)
+                start = sure = end if stop == end else stop - 2 * MAX_CHARS
+                for i, j, k, score in self.best(region):
+                    if region.cuts[i] < sure:
+                        start = max(start, region.cuts[j])
+                        found += [Span(KINDS[k], region.cuts[i], region.cuts[j])] if score >= min_score else []
         return found
 
 
@@ -211,12 +226,16 @@ def fit(examples: list[tuple[Region, dict[tuple[int, int], int], float]], steps:
     return SpanModel(weights)
 
 
-def respell(text: str, span: Span) -> str | None:
-    """The same datum as the patterns do not know it: a phone number without its plus, a card number with dots."""
+def respell(text: str, span: Span) -> list[str]:
+    """The same datum as the patterns do not know it: a phone number without its plus, a card number with dots, and either with wide or unusual gaps."""
     found = text[span.start : span.end]
+    digits, choice = "".join(DIGIT.findall(found)), crc32(found.encode())
+    gap = WIDE[choice % len(WIDE)]
     if span.kind == "phone":
-        return found[1:]
-    return re.sub(r"[0-9]{4}(?=[0-9])", r"\g<0>.", re.sub("[ -]", "", found)) if span.kind == "card" else None
+        threes = gap.join(filter(None, [digits[:-10], digits[-10:-7], digits[-7:-4], digits[-4:]]))
+        pairs = gap.join(re.findall("..", f"0{digits[-9:]:0>9}"))
+        return [found[1:], (threes, f"+{threes}", pairs)[choice // len(WIDE) % 3]]
+    return [x.join(re.findall("[0-9]{1,4}", digits)) for x in (".", gap)] if span.kind == "card" else []
 
 
 def make_examples(text: str) -> list[tuple[Region, dict[tuple[int, int], int]]]:
@@ -230,7 +249,7 @@ def make_examples(text: str) -> list[tuple[Region, dict[tuple[int, int], int]]]:
         inside = [x for x in spans if match.start() <= x.start and x.end <= match.end()]
         versions = [(text, match.span(), inside)]
         for x in inside:
-            if other := respell(text, x):
+            for other in respell(text, x):
                 gap = len(other) - (x.end - x.start)
                 moved = [Span(y.kind, y.start + gap * (y.start > x.start), y.end + gap * (y.end >= x.end)) for y in inside]
                 versions.append((text[: x.start] + other + text[x.end :], (match.start(), match.end() + gap), moved))

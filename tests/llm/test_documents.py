@@ -231,3 +231,20 @@ def test_rare_kinds_are_learned_among_many_plain_numbers(spark):
     found = personal_data.mask_personal_data(personal_data.find_personal_data(frame, learned))
     rows = {r["doc_id"]: r["text"] for r in found.filter(F.col("doc_id") >= len(texts)).collect()}
     assert [rows[len(texts) + i] for i in range(2)] == ["call <phone> now", new[1]]
+
+
+def test_numbers_with_wide_or_unusual_gaps_are_found():
+    pick = random.Random(13)
+    texts = [f"they said +1 ({pick.randrange(200, 999)}) 555-{pick.randrange(10**4):04} then" for _ in range(120)]
+    texts += ["pay 4952935900253052 then", "pay 4111 1111 1111 1111 then", "write to a.b@mail7.example.org then", "host 10.1.2.3 then"] * 10
+    texts += [f"row {pick.randrange(10**6)}  {pick.randrange(10**4)}\n{pick.randrange(10**8)} of 2024 then" for _ in range(150)]
+    model = personal_data.fit([(*x, 1.0) for text in texts for x in personal_data.make_examples(text)])
+    numbers = ["415 - 555 - 1234", "06\xa012\xa034\xa056\xa078", "415\t555\t1234", "415  555  1234", "( 415 ) 555 - 1234", "06 - 12 - 34 - 56 - 78"]
+    for number in [*numbers, "4111\xa01111\xa01111\xa01111", "4111  1111  1111  1111"]:
+        text = f"call {number} now"
+        assert [text[s.start : s.end] for s in model.find(text, 2.0)] == [number], number
+    for text in ["sold 57\xa0556\xa0957 of them", "in 2019  2020  2021 too", "at 2024-01-02 12:30:45 or so", "rows 10 11 12 13 14 15 too", "3 - 4 - 5 and 1 / 2"]:
+        assert model.find(text, 2.0) == [], text
+    column = [f"{pick.randrange(200, 999)}-555-{pick.randrange(10**4):04}" for _ in range(1000)]
+    text = "\n".join(column)
+    assert [text[s.start : s.end] for s in model.find(text, 2.0)] == column
