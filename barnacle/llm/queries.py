@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barnacle.llm import bpe, decision_list, decontamination, language_id, line_quality, personal_data, sharding, simhash, token_files, warc
+from barnacle.llm import bpe, decision_list, decontamination, language_id, line_quality, personal_data, repeats, sharding, simhash, token_files, warc
 from barnacle.llm.columns import new_folder
 
 
@@ -124,3 +124,9 @@ def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Removes from every document the passages of 20 words or more that occur earlier: numbers of words and a digest of the kept text."""
+    kept = repeats.remove_repeats(table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
