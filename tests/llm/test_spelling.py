@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -21,7 +21,15 @@ def edits(a: str, b: str) -> int:
 
 def expected(counts: Counter, shortest: int = 6, least: int = 5, times: int = 5) -> dict[str, tuple]:
     words = {w: n for w, n in counts.items() if w is not None and len(w) >= shortest and n >= least}
-    near = {w: [v for v in words if abs(len(v) - len(w)) < 2 and edits(v, w) == 1] for w in words}
+    # Words one edit apart are equal once each has lost at most one letter.
+    alike = defaultdict(set)
+    for w in words:
+        for x in {w, *(w[:i] + w[i + 1 :] for i in range(len(w)))}:
+            alike[x].add(w)
+    near = defaultdict(set)
+    for group in alike.values():
+        for w in group:
+            near[w].update(v for v in group if v not in near[w] and edits(v, w) == 1)
     form = {}
     for w, others in near.items():
         best = min(others, key=lambda v: (-words[v], v), default=None)
