@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barnacle import schemas
-from barnacle.plans import analytics, archive, audits, dashboard, history, loads, models, refresh, reports, warehouse
+from barnacle.plans import (
+    analytics, archive, audits, by_symbol, dashboard, fetches, gaps, history, loads, models, refresh, reports, sketches,
+    warehouse,
+)
 from barnacle.plans import bars as bars_plan
 from barnacle.plans import star as star_plan
 from barnacle.session import job_root
 from barnacle.sources import documents, storage
 from barnacle.sources.landing import input_fingerprint, read_inputs
 from barnacle.streaming import landing as streaming
+from barnacle.streaming import monitoring
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,6 +121,11 @@ def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sector_performance(_star(spark, tables_dir))
 
 
+def returns_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean returns and closes with all subtotals by sector, company, year and month."""
+    return reports.returns_cube(_star(spark, tables_dir))
+
+
 def monthly_winner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best company of each month by mean daily percent change."""
     return reports.monthly_winner(reports.monthly_returns(_star(spark, tables_dir)))
@@ -373,6 +382,32 @@ def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.bar_versions(inputs.quote_documents, inputs.listings)
 
 
+def history_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history by symbol in date order; return, moving average and volatility of every bar, computed as it lies."""
+    root, label = job_root(spark, tables_dir, "history_by_symbol"), input_fingerprint(read_inputs(spark, tables_dir))
+    version = by_symbol.store_by_symbol(spark, _history_rows(spark, tables_dir), root, label)
+    return by_symbol.trend_measures(by_symbol.read_by_symbol(spark, root, version))
+
+
+def bars_known_at_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest bar known at every fetch, and how many new days the response added."""
+    inputs = read_inputs(spark, tables_dir)
+    return fetches.bars_known_at_fetch(inputs.quote_documents, inputs.listings)
+
+
+def market_gaps_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gap in a company's history with the number of others that miss the same days."""
+    return gaps.market_gaps_overlap(_history_rows(spark, tables_dir))
+
+
+def sketch_store(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:
+    """Store monthly summaries per sector; approximate figures of a period (by default, all months) from them alone."""
+    inputs, root = read_inputs(spark, tables_dir), job_root(spark, tables_dir, "sketch_store")
+    summaries = sketches.monthly_summaries(_history_rows(spark, tables_dir), inputs.listings, inputs.sector_map)
+    version = sketches.store_summaries(spark, summaries, root, input_fingerprint(inputs))
+    return sketches.period_summary(storage.read_table(spark, root, "summaries", version), first, last)
+
+
 def yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and year summary of the history."""
     return analytics.yearly_summary(_history_rows(spark, tables_dir))
@@ -572,6 +607,17 @@ def streaming_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.fetch_counts(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_fetch_counts"))
 
 
+def polling_outages(spark: SparkSession, tables_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Periods in which requests kept failing, from the landing stream."""
+    return monitoring.polling_outages(spark, _landing_path(tables_dir), job_root(spark, tables_dir, "stream_outages"), gap_minutes)
+
+
+def stalled_symbols_alert(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """One alert per listed company and silence of ``days`` without a usable document, from the landing stream."""
+    listings = read_inputs(spark, tables_dir).listings
+    return monitoring.stalled_symbols(spark, _landing_path(tables_dir), listings, job_root(spark, tables_dir, "stream_stalled"), days)
+
+
 # Models ----------------------------------------------------------------------
 
 def volatility_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

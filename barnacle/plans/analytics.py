@@ -27,6 +27,7 @@ def _whole_symbol():
     return Window.partitionBy("symbol")
 
 TREND_ORIGIN = dt.date(2000, 1, 1)
+EXACT_CLOSE_LIMIT = 1e14
 
 
 def _pct_change(new: Column, old: Column) -> Column:
@@ -34,30 +35,31 @@ def _pct_change(new: Column, old: Column) -> Column:
     return F.when(old != 0, round2(F.try_divide(new - old, old) * 100.0))
 
 
-def close_to_close_returns(history: DataFrame) -> DataFrame:
-    """Percent change of each close from the previous bar's close."""
+def close_to_close_returns(history: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Percent change of each close from the previous bar's close; ``keep`` names columns of the history to carry along."""
     prev_date = F.lag("date").over(_by_date())
     prev_close = F.lag("close").over(_by_date())
-    rows = history.select("symbol", "date", "close", prev_date.alias("prev_date"), prev_close.alias("prev_close"))
+    columns = dict.fromkeys(["symbol", "date", "close", *(keep or [])])
+    rows = history.select(*columns, prev_date.alias("prev_date"), prev_close.alias("prev_close"))
     return rows.select(
-        "symbol", "date", "prev_date", "prev_close",
+        "symbol", "date", *(keep or []), "prev_date", "prev_close",
         _pct_change(F.col("close"), F.col("prev_close")).alias("return_pct"),
     )
 
 
-def moving_average_close(history: DataFrame, bars: int = 20) -> DataFrame:
+def moving_average_close(history: DataFrame, bars: int = 20, keep: list[str] | None = None) -> DataFrame:
     """Trailing mean of the non-NULL closes over the last ``bars`` rows (unrounded)."""
     frame = _by_date().rowsBetween(-(bars - 1), 0)
     enough = F.row_number().over(_by_date()) >= bars
-    return history.select("symbol", "date", F.when(enough, F.avg("close").over(frame)).alias(f"ma{bars}"))
+    return history.select("symbol", "date", *(keep or []), F.when(enough, F.avg("close").over(frame)).alias(f"ma{bars}"))
 
 
-def rolling_volatility(returns: DataFrame, bars: int = 20) -> DataFrame:
+def rolling_volatility(returns: DataFrame, bars: int = 20, keep: list[str] | None = None) -> DataFrame:
     """Trailing sample standard deviation of close-to-close returns over ``bars`` rows."""
     frame = _by_date().rowsBetween(-(bars - 1), 0)
     enough = (F.row_number().over(_by_date()) >= bars) & (F.count("return_pct").over(frame) >= 2)
     return returns.select(
-        "symbol", "date", F.when(enough, F.stddev_samp("return_pct").over(frame)).alias(f"vol{bars}")
+        "symbol", "date", *(keep or []), F.when(enough, F.stddev_samp("return_pct").over(frame)).alias(f"vol{bars}")
     )
 
 
@@ -65,8 +67,9 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     """Largest peak-to-trough fall in close per symbol, with peak and trough dates."""
     closes = history.where(F.col("close").isNotNull()).select("symbol", "date", "close")
     peak = F.max("close").over(_by_date().rowsBetween(Window.unboundedPreceding, 0))
+    # A peak of 0 leaves nothing to fall.
     with_peak = closes.withColumn("_peak", peak).withColumn(
-        "_dd", F.try_divide(F.col("_peak") - F.col("close"), F.col("_peak")) * 100.0
+        "_dd", F.coalesce(F.try_divide(F.col("_peak") - F.col("close"), F.col("_peak")) * 100.0, F.lit(0.0))
     )
     candidate = F.struct((-F.col("_dd")).alias("neg_dd"), F.col("date"), F.col("_peak"))
     worst = F.min(F.when(F.col("_dd").isNotNull(), candidate)).over(_whole_symbol())
@@ -221,17 +224,24 @@ def top_volume_days(history: DataFrame, top: int = 5) -> DataFrame:
 
 
 def volume_weighted_close(history: DataFrame) -> DataFrame:
-    """Exact volume-weighted mean close per symbol and month, 4 places half away from zero."""
+    """Exact volume-weighted mean close per symbol and month, 4 places half away from zero.
+
+    A month with a close of :data:`EXACT_CLOSE_LIMIT` or more, which has no
+    decimals to be exact about, gets the mean in double arithmetic.
+    """
     rows = history.where(F.col("close").isNotNull() & F.col("volume").isNotNull())
-    weighted = F.col("close").cast("decimal(18,4)") * F.col("volume").cast("decimal(20,0)")
+    small = F.abs("close") < EXACT_CLOSE_LIMIT
+    weighted = F.when(small, F.col("close")).cast("decimal(18,4)") * F.col("volume").cast("decimal(20,0)")
     sums = rows.groupBy("symbol", F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.sum(weighted).cast("decimal(38,4)").alias("_num"), F.sum("volume").alias("volume")
+        F.sum(weighted).cast("decimal(38,4)").alias("_num"), F.sum("volume").alias("volume"),
+        F.count(F.when(~small, 1)).alias("_huge"), F.sum(F.col("close") * F.col("volume")).alias("_plain"),
     ).where(F.col("volume") > 0)
     scaled = (F.abs(F.col("_num")) * 10000).cast("decimal(38,0)")
     den = F.col("volume").cast("decimal(38,0)")
     twice = (scaled * 2 + den).cast("decimal(38,0)")
     q = ((twice - twice % (den * 2)) / (den * 2)).cast("decimal(38,0)")
-    vwap = F.signum(F.col("_num")) * q.cast("double") / 10000.0 + 0.0
+    exact = F.signum(F.col("_num")) * q.cast("double") / 10000.0 + 0.0
+    vwap = F.when(F.col("_huge") > 0, F.col("_plain") / F.col("volume")).otherwise(exact)
     return sums.select("symbol", "year", "month", "volume", vwap.alias("vwap"))
 
 

@@ -1,9 +1,10 @@
 """The raw archive: the latest accepted payload of every symbol, byte for byte.
 
 Each update stores only payloads that are newer than the archived copy of
-their symbol, as one committed entry of its own, and readers take the newest
-payload per symbol.  So a failed or older fetch never replaces a good copy,
-and updates may run at the same time.
+their symbol, each in a folder of its symbol, as one committed entry, and
+readers take the newest payload per symbol.  So a failed or older fetch never
+replaces a good copy, an update without news writes nothing, and updates may
+run at the same time.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
 from barnacle.sources import storage
 
 ARCHIVE_SCHEMA = "symbol STRING, doc_id BIGINT, fetched_at TIMESTAMP, body STRING"
+# Names the folders; the symbol itself is stored as well, as a folder's name cannot be empty.
+FOLDER = "payload_of"
 
 
 def _entries(spark: SparkSession, root: str) -> DataFrame | None:
     paths = [storage.table_path(root, v, "payloads") for v in storage.committed_versions(spark, root)]
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths) if paths else None
+    reader = spark.read.schema(ARCHIVE_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(*paths) if paths else None
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame | None:
@@ -48,10 +52,12 @@ def update_archive(spark: SparkSession, quote_documents: DataFrame, accepted: Da
         newer = newer.join(kept, "symbol", "left").where(
             F.col("_kept").isNull() | (F.struct("fetched_at", "doc_id") > F.col("_kept")))
     ensure_checkpoint_dir(spark)
-    chosen = bounded_broadcast(newer.select("symbol", "doc_id").checkpoint())
-    payloads = quote_documents.select("doc_id", "fetched_at", "body").join(chosen, "doc_id")
+    chosen = newer.select("symbol", "doc_id").checkpoint()
+    if chosen.isEmpty():
+        return read_archive(spark, root) if stored is not None else spark.createDataFrame([], ARCHIVE_SCHEMA)
+    payloads = quote_documents.select("doc_id", "fetched_at", "body").join(bounded_broadcast(chosen), "doc_id")
     version = uuid.uuid4().hex
-    storage.write_table(payloads.dropDuplicates(["doc_id"]).select("symbol", "doc_id", "fetched_at", "body"),
-                        root, version, "payloads")
+    storage.write_table(payloads.dropDuplicates(["doc_id"]).select(
+        "symbol", "doc_id", "fetched_at", "body", F.col("symbol").alias(FOLDER)), root, version, "payloads", [FOLDER])
     storage.commit(spark, root, version, "payloads")
     return read_archive(spark, root)

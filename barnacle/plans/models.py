@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from barnacle.functions.numeric import exact_mean
 from barnacle.plans.star import Star, star_facts
+from barnacle.session import ensure_checkpoint_dir
 
 REGIME_FEATURES = ["avg_daily_range", "avg_abs_change_pct", "avg_daily_return_pct", "return_dispersion"]
 DIRECTION_FEATURES = ["ret_1", "ret_2", "ret_3", "ret_4", "ret_5", "range_pct", "volume_change", "vol_5"]
 
 
 def volatility_clusters(star: Star, k: int = 3, seed: int = 7) -> DataFrame:
-    """One row per company with facts: its regime features and cluster (0 = calmest)."""
+    """One row per company with facts: its regime features and cluster (0 = calmest); no rows without facts."""
     pct = F.col("daily_change_pct")
     per_company = star_facts(star, with_dates=False).groupBy("symbol", "company_name").agg(
         exact_mean(F.col("daily_range"), 2, 2).alias("avg_daily_range"),
@@ -34,6 +35,11 @@ def volatility_clusters(star: Star, k: int = 3, seed: int = 7) -> DataFrame:
         exact_mean(pct, 3, 2).alias("avg_daily_return_pct"),
         F.stddev_samp(pct).alias("return_dispersion"),
     ).na.drop(subset=REGIME_FEATURES)
+    # Fitting reads the features many times.
+    ensure_checkpoint_dir(per_company.sparkSession)
+    per_company = per_company.checkpoint()
+    if per_company.isEmpty():
+        return per_company.withColumn("cluster", F.lit(0))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=REGIME_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

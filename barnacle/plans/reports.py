@@ -64,6 +64,24 @@ def monthly_returns(star: Star) -> DataFrame:
     ).orderBy("symbol", "year", "month")
 
 
+def returns_cube(star: Star) -> DataFrame:
+    """Mean daily percent change and mean close by all levels of company (all, sector, symbol) and period (all, year, month).
+
+    The level columns tell a subtotal from a group, so a NULL is never both.
+    """
+    companies = {"all": [], "sector": ["sector"], "symbol": ["sector", "symbol"]}
+    periods = {"all": [], "year": ["year"], "month": ["year", "month"]}
+    sets = [[F.col(x) for x in (*c, *p)] for c in companies.values() for p in periods.values()]
+
+    def level(fine: str, coarse: str):
+        return F.when(F.grouping(fine) == 0, fine).when(F.grouping(coarse) == 0, coarse).otherwise("all")
+
+    return star_facts(star).groupingSets(sets, "sector", "symbol", "year", "month").agg(
+        level("symbol", "sector").alias("company_level"), level("month", "year").alias("period_level"),
+        F.count(F.lit(1)).alias("facts"), pct_mean().alias("avg_daily_return_pct"), close_mean().alias("avg_close"),
+    ).select("company_level", "period_level", "sector", "symbol", "year", "month", "facts", "avg_daily_return_pct", "avg_close")
+
+
 def volatility_ranking(star: Star) -> DataFrame:
     """Mean range, mean absolute percent change and largest range per company."""
     facts = star_facts(star, with_dates=False)

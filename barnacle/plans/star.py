@@ -69,10 +69,12 @@ def fact_table(
     """One row per bar with its date_id and symbol_id and the eight measures.
 
     dim_date has at most one row per calendar day, so it is broadcast as is;
-    dim_company is broadcast when the company list proves it small.
+    dim_company is broadcast when the company list proves it small.  A symbol
+    listed twice has two companies; its facts belong to the first.
     """
     date_keys = F.broadcast(dates.select("date_id", F.col("full_date").alias("date")))
-    company_keys = bounded_broadcast(companies.select("symbol_id", "symbol"), probe=listings, known_rows=listing_rows)
+    first = companies.groupBy("symbol").agg(F.min("symbol_id").alias("symbol_id"))
+    company_keys = bounded_broadcast(first, probe=listings, known_rows=listing_rows)
     keyed = bars.join(date_keys, "date", "left").join(company_keys, "symbol", "left")
     return keyed.select(
         "date_id", "symbol_id", "open", "high", "low", "close", "volume",

@@ -10,6 +10,8 @@ are never shuffled to be decoded.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,28 @@ from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
 from barnacle.sources.landing import file_symbol
 
 
+# Stands behind a body while it is parsed, to show that nothing closed the list before its end.
+_END = "end of the document"
+
+
 def _objects(body: Column) -> Column:
-    """All JSON objects of a body, which is complete if there is just one and nothing else."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    """All JSON objects of a body, and one that marks its end: two if the body is one complete object and nothing else."""
+    marked = F.concat(F.lit("["), body, F.lit(f',{{"{_END}":""}}]'))
+    return F.from_json(marked, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+
 
+def _only_object(objects: Column) -> Column:
+    complete = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, F.lit(1)), _END)
+    return F.when(complete, F.get(objects, F.lit(0)))
 
-def _series(top: Column) -> Column:
-    return F.from_json(top[S.SERIES_KEY], "map<string,string>")
+
+def _series_text(body: Column, top: Column) -> Column:
+    """The series as JSON text; NULL where the body writes it as a text rather than an object.
+
+    Parsed values do not tell the two apart, so the sign after the key decides.
+    """
+    written = F.regexp_extract(body, rf'"{re.escape(S.SERIES_KEY)}"\s*:\s*(.)', 1)
+    return F.when(written != '"', top[S.SERIES_KEY])
 
 
 def status_expr(http_status: Column, body: Column, top: Column, entry_count: Column) -> Column:
@@ -96,12 +113,13 @@ def decode(docs: DataFrame, keep: list[str] | None = None, with_series: bool = T
     keep = keep if keep is not None else docs.columns
     cols = list(dict.fromkeys(keep + ["http_status", "body", "file_path"]))
     parsed = _pin(docs.select(*cols), _objects(F.col("body")), "_objects")
-    parsed = _pin(parsed, F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))), "top").drop("_objects")
+    parsed = _pin(parsed, _only_object(F.col("_objects")), "top").drop("_objects")
+    series = _series_text(F.col("body"), F.col("top"))
     if with_series:
-        parsed = _pin(parsed, _series(F.col("top")), "series")
+        parsed = _pin(parsed, F.from_json(series, "map<string,string>"), "series")
         count = F.size(F.col("series"))
     else:
-        parsed = _pin(parsed, F.json_object_keys(F.col("top")[S.SERIES_KEY]), "series_keys")
+        parsed = _pin(parsed, F.json_object_keys(series), "series_keys")
         count = F.size(F.col("series_keys"))
     return parsed.withColumn("symbol", file_symbol(F.col("file_path"))).withColumn(
         "status", status_expr(F.col("http_status"), F.col("body"), F.col("top"), count)

@@ -89,9 +89,14 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str = "*_raw.js
     are spread over tasks by Spark's file splitting.  The file's modification
     time stands for both fetch and landing time, the HTTP status is unknown
     (NULL) and doc_id is a hash of the path and that time, so a rewritten file
-    counts as a new response.
+    counts as a new response.  A folder that does not exist yet holds no files.
     """
-    raw = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    try:
+        raw = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], S.QUOTE_DOCUMENTS)
     # Spark gives the path as a URL, in which a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     when = F.col("_metadata.file_modification_time")

@@ -5,8 +5,9 @@ by ``foreachBatch`` to stored tables whose updates are idempotent:
 
 * the de-duplicated landing copy uses streaming de-duplication and the
   exactly-once Parquet file sink,
-* bars merged inside each batch are appended to a log whose max-merge
-  (newest fetch wins) is the bar history, rejected documents likewise, and
+* bars merged inside each batch are an entry of a log whose max-merge
+  (newest fetch wins) is the bar history, and which is compacted now and then,
+* rejected documents are appended to a folder, and
 * fetch counts are a streaming aggregation whose changed totals replace
   rows of a small counts table.
 
@@ -17,6 +18,7 @@ crash changes nothing because each sink is idempotent.
 
 from __future__ import annotations
 
+import uuid
 from threading import Lock
 
 from pyspark.errors import AnalysisException
@@ -32,6 +34,9 @@ from barnacle.sources.documents import decode
 
 _turns: dict[str, Lock] = {}
 
+# What one batch reads at most (at least one file), so that a first run over a large table is cut into batches.
+BYTES_PER_BATCH = 64 << 30
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in whatever store it lies."""
@@ -54,6 +59,8 @@ def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int
         folder = landing_path
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(folder)
 
 
@@ -70,7 +77,7 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
             raise RuntimeError(str(query.exception()))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(1).collect()
@@ -93,48 +100,55 @@ def deduplicated_landing(spark: SparkSession, landing_path: str, out_dir: str) -
 
 
 REJECTS_SCHEMA = "doc_id BIGINT, symbol STRING, fetched_at TIMESTAMP, landed_at TIMESTAMP, status STRING"
-BAR_DELTA_SCHEMA = (
-    "symbol STRING, date DATE, fetched_at TIMESTAMP, source_doc_id BIGINT, open DOUBLE, high DOUBLE, "
-    "low DOUBLE, close DOUBLE, volume BIGINT, daily_change DOUBLE, daily_change_pct DOUBLE, daily_range DOUBLE"
-)
 
 
-def bar_ingest(spark: SparkSession, landing_path: str, listings: DataFrame, out_dir: str) -> DataFrame:
+def bar_ingest(
+    spark: SparkSession, landing_path: str, listings: DataFrame, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream landed documents into the bar history; failures go to a rejects table.
 
-    Each micro-batch appends its own merged bars (one row per symbol and date
-    it touches, with the fetch that won inside the batch) and its rejected
-    documents to append-only folders, so a batch writes only its own rows.
-    The history is the newest fetch per (symbol, date) over all appended
-    rows: a replayed batch only appends duplicates, which the merge ignores,
-    and the result depends neither on batch boundaries nor on arrival order.
+    Each micro-batch writes its own merged bars (one row per symbol and date
+    it touches, with the fetch that won inside the batch) as one log entry,
+    and appends its rejected documents to a folder.  The history is the newest
+    fetch per (symbol, date) over all entries, so the result depends neither
+    on batch boundaries nor on arrival order, and a replayed batch is skipped.
+
+    The history follows the company list: bars of symbols that left it are not
+    returned, and symbols that joined it since the last run are built from all
+    documents landed so far.
     """
-    bar_deltas = f"{out_dir}/bar_deltas"
-    rejects = f"{out_dir}/rejects"
+    bars, lists, rejects = f"{out_dir}/bars", f"{out_dir}/lists", f"{out_dir}/rejects"
+    listed = listings.select("symbol").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch, ["doc_id", "fetched_at", "landed_at"]).persist()
+        decoded = decode(batch, ["doc_id", "fetched_at", "landed_at"]).select(
+            "doc_id", "symbol", "fetched_at", "landed_at", "status", "series").persist()
         try:
-            decoded.where(F.col("status") != S.OK).select(
-                "doc_id", "symbol", "fetched_at", "landed_at", "status"
-            ).write.mode("append").parquet(rejects)
-            history.merged_batch(decoded, listings).select(*history.STORED_COLUMNS).write.mode(
-                "append"
-            ).parquet(bar_deltas)
+            decoded.where(F.col("status") != S.OK).drop("series").write.mode("append").parquet(rejects)
+            history.apply_batch(spark, bars, history.merged_batch(decoded, listed), f"batch-{batch_id:012d}", False)
         finally:
             decoded.unpersist()
 
-    run_to_end(landing_stream(spark, landing_path).writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/bars")
-    deltas = _read_or_none(spark, bar_deltas, BAR_DELTA_SCHEMA)
-    if deltas is None:
+    stream = landing_stream(spark, landing_path, files_per_batch)
+    run_to_end(stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/bars")
+    before = storage.committed_version(spark, lists)
+    if before is not None:
+        joined = listed.join(storage.read_table(spark, lists, "symbols", before, "symbol STRING"), "symbol", "left_anti")
+        if not joined.isEmpty():
+            landed = spark.read.schema(S.QUOTE_DOCUMENTS).parquet(landing_path)
+            history.apply_batch(spark, bars, history.bar_history(landed, joined), f"joined-{uuid.uuid4().hex}", False)
+    version = uuid.uuid4().hex
+    storage.write_table(listed, lists, version, "symbols")
+    storage.commit(spark, lists, version, "company list of the last run")
+    merged = history.stored_history(spark, bars)
+    if merged is None:
         return spark.createDataFrame([], S.HISTORY)
-    merged = history.merge_history(deltas.withColumnRenamed("source_doc_id", "doc_id"))
-    return merged.select(*history.HISTORY_COLUMNS)
+    return merged.join(listed, "symbol", "left_semi").select(*history.HISTORY_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected documents of the bar stream, each once, with their status."""
-    stored = _read_or_none(spark, f"{out_dir}/rejects", REJECTS_SCHEMA)
+    stored = read_or_none(spark, f"{out_dir}/rejects", REJECTS_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], REJECTS_SCHEMA)
     return stored.dropDuplicates(["doc_id"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from barnacle.plans.bars import daily_bars
@@ -27,6 +29,11 @@ CASES = [
     (GOOD[:200], 200, "corrupt"),
     (GOOD + " trailing text", 200, "corrupt"),
     ("[1, 2]", 200, "corrupt"),
+    (GOOD.replace('"', "'"), 200, "corrupt"),
+    (GOOD + "] junk }", 200, "corrupt"),
+    (GOOD + "] , [" + GOOD, 200, "corrupt"),
+    (json.dumps({"Time Series (Daily)": json.dumps({"2024-01-31": {"1. open": "1"}})}), 200, "empty"),
+    (json.dumps({"Information": 'a "Time Series (Daily)": "text"'} | json.loads(GOOD)), 200, "ok"),
 ]
 
 
@@ -38,11 +45,11 @@ def test_triage_status(spark, body, http, expected):
     assert triage(docs).first().status == expected
 
 
-# Made-up bodies: two objects in a row, text around an object, and a document without a series.
+# Made-up bodies: two objects in a row, text around an object, closed brackets, single quotes, and documents without a series.
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_one_complete_object_is_a_document(spark, ansi):
     good = quote_body("AAA", {"2024-01-31": ("1", "2", "1", "2", "10")})
-    bodies = {good: "ok", f" {good}\n": "ok", good + good: "corrupt", good + "," + good: "corrupt", good + " x}": "corrupt", '{"Meta Data": {}}': "empty", "[" + good + "]": "corrupt"}
+    bodies = {good: "ok", f" {good}\n": "ok", good + good: "corrupt", good + "," + good: "corrupt", good + " x}": "corrupt", good + "] junk }": "corrupt", good + "] , [" + good: "corrupt", good.replace('"', "'"): "corrupt", json.dumps({"Time Series (Daily)": good}): "empty", '{"Meta Data": {}}': "empty", "[" + good + "]": "corrupt"}
     rows = [landed_row(i, "AAA", body, at("2024-02-01")) for i, body in enumerate(bodies)]
     docs = spark.createDataFrame(rows, "doc_id bigint, file_path string, fetched_at timestamp, landed_at timestamp, http_status int, body string")
     before = spark.conf.get("spark.sql.ansi.enabled")

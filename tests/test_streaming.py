@@ -61,3 +61,17 @@ def test_ingests_started_together_both_return_everything(spark, data_root, scrat
     with ThreadPoolExecutor(3) as pool:
         counts = set(pool.map(ingest, range(3)))
     assert len(counts) == 1 and counts.pop() > 0
+
+
+def test_the_streamed_history_follows_the_company_list(spark, data_root, scratch_dir):
+    inputs = read_inputs(spark, os.path.join(data_root, "sf0.001"))
+    landing, symbols = f"{scratch_dir}/landing", sorted(r.symbol for r in inputs.listings.collect())
+    documents = inputs.quote_documents.repartition(4)
+    documents.where("doc_id % 2 = 0").write.parquet(landing)
+    # One company leaves, another joins, and then the first one comes back.
+    for left_out in (symbols[0], symbols[1], symbols[-1]):
+        listings = inputs.listings.where(F.col("symbol") != left_out)
+        got = streaming.bar_ingest(spark, landing, listings, f"{scratch_dir}/out", files_per_batch=2)
+        expected = history.bar_history(spark.read.parquet(landing), listings).select(*history.HISTORY_COLUMNS)
+        assert _rows(got) == _rows(expected)
+        documents.where("doc_id % 2 = 1").where(F.lit(left_out == symbols[0])).write.mode("append").parquet(landing)
