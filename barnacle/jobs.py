@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from barnacle import schemas
 from barnacle.plans import (
-    analytics, archive, audits, by_symbol, dashboard, fetches, gaps, history, loads, models, refresh, reports, sketches,
-    warehouse,
+    analytics, archive, audits, by_symbol, companions, dashboard, fetches, gaps, history, levels, loads, models, refresh,
+    reports, sketches, warehouse,
 )
 from barnacle.plans import bars as bars_plan
 from barnacle.plans import star as star_plan
@@ -156,6 +156,11 @@ def biggest_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.biggest_movers(_star(spark, tables_dir))
 
 
+def moves_together(spark: SparkSession, tables_dir: str, min_dates: int = 5) -> DataFrame:
+    """Groups of companies that are among the biggest gainers, or losers, on the same dates."""
+    return companions.moves_together(biggest_movers(spark, tables_dir), min_dates)
+
+
 def sector_index_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal-weighted daily sector index."""
     return reports.sector_index_series(_star(spark, tables_dir))
@@ -400,6 +405,11 @@ def market_gaps_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.market_gaps_overlap(_history_rows(spark, tables_dir))
 
 
+def price_level_shifts(spark: SparkSession, tables_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Dates on which a company's price moved to a lastingly different level."""
+    return levels.price_level_shifts(_history_rows(spark, tables_dir), penalty)
+
+
 def sketch_store(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:
     """Store monthly summaries per sector; approximate figures of a period (by default, all months) from them alone."""
     inputs, root = read_inputs(spark, tables_dir), job_root(spark, tables_dir, "sketch_store")
