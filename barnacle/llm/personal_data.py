@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from barnacle.llm.columns import materialize, with_python_columns
+from barnacle.llm.columns import with_python_columns
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -303,12 +304,16 @@ def learn_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", max_ro
 
     schema = "parts array<struct<kind: string, datum: string, nth: int, part: string>>"
     every = with_python_columns(texts, parts, schema, "_text", "_plain").select(F.inline("parts")).filter(F.length("part") < 400)
-    different = materialize(every.groupBy("kind", "datum").agg(F.min(F.struct("nth", "part")).alias("first")).select("kind", "datum", "first.*"))
+    different = every.groupBy("kind", "datum").agg(F.min(F.struct("nth", "part")).alias("first")).select("kind", "datum", "first.*")
+    most = {kind: max_regions // 2 // (len(KINDS) if kind else 1) for kind in ("", *KINDS)}
+    # Only the chosen stretches leave the tasks, and nothing of them is stored.
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("nth", F.xxhash64("datum"), "datum")).alias("place")
+    first = different.select("kind", "part", place).filter(F.col("place") <= most[""])
+    found = sorted(first.filter((F.col("kind") == "") | (F.col("place") <= most[KINDS[0]])).collect(), key=lambda r: r["place"])
     examples = []
-    for kind in ("", *KINDS):
-        most = max_regions // 2 // (len(KINDS) if kind else 1)
-        chosen = different.filter(F.col("kind") == kind).orderBy("nth", F.xxhash64("datum"), "datum").limit(most).select("part").collect()
-        examples += [(*example, most / len(chosen)) for row in chosen for example in make_examples(row["part"])]
+    for kind, at_most in most.items():
+        chosen = [row["part"] for row in found if row["kind"] == kind]
+        examples += [(*example, at_most / len(chosen)) for part in chosen for example in make_examples(part)]
     return fit(examples)
 
 
