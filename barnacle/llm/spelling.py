@@ -168,7 +168,9 @@ def spelling_variants(words: DataFrame, shortest: int = 6, least: int = 5, times
         raise ValueError("a form must be at least twice as frequent as its variants")
     counted = words.filter(F.length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n"))
     vocabulary = materialize(counted.filter(F.col("n") >= least))
-    lists = in_lists(vocabulary, shortest).repartition("list", "part").sortWithinPartitions("list", "part", "word")
+    # Few bytes but much work, so the number of tasks is not left to the size of the data.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = in_lists(vocabulary, shortest).repartition(tasks, "list", "part").sortWithinPartitions("list", "part", "word")
     near = lists.mapInArrow(near_in_lists, NEAR).groupBy("word").agg(
         F.sum("n_near").alias("n_near"), F.min(F.struct("fewer", "other")).alias("best"))
     frequent = -F.col("best.fewer") >= times * F.col("n")
