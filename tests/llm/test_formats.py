@@ -71,7 +71,17 @@ def test_halves_of_unsplit_text_join_to_the_whole_encoding():
     for _ in range(400):
         text = "".join(pick.choices(pieces, weights=[pick.random() ** 3 + 0.01 for _ in pieces], k=pick.randint(1, 300)))
         for leaf in (17, 40):
-            assert bpe.encode_long(text, encoder.tokens, encoder.margin, leaf) == encoder.ids([text])[0], repr(text)
+            assert bpe.encode_long(text, encoder.tokens, encoder.margin, leaf).tolist() == encoder.ids([text])[0], repr(text)
+
+
+def test_long_documents_go_through_the_tree(monkeypatch):
+    encoder, pick = bpe.PartEncoder(WORDS), random.Random(6)
+    pieces = [" ", "\n\t", "a", "the", "ing", "'", "'s", "!?", "é", "Ünder", "ſ", "9", "_", "straße", "İ"]
+    for leaf in (2, 17, 40):
+        monkeypatch.setattr(bpe, "LEAF_CHARS", leaf)
+        for _ in range(300):
+            text = "".join(pick.choices(pieces, weights=[pick.random() ** 3 + 0.01 for _ in pieces], k=pick.randint(1, 300)))
+            assert encoder.encode([text.encode()]).to_pylist()[0] == encoder.ids([text])[0], repr(text)
 
 
 def test_vocabularies_that_keep_white_space_are_refused():
