@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -106,15 +107,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     given = benchmark.select(F.col(item).cast("long").alias("_id"), F.col(item_text).alias("_text")).dropna().distinct()
     chars = given.agg(F.sum(F.length("_text"))).first()[0] or 0
     blocks = 1 + chars // block_chars
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "found_items"]
+    made = f"_found_{uuid.uuid4().hex[:8]}"
     found = [F.array().cast("array<struct<item_id: bigint, containment: double>>")]
     for block in range(blocks):
         rows = given.filter(F.pmod(F.xxhash64("_id", "_text"), F.lit(blocks)) == block).orderBy("_id", "_text").collect()
         partitions = partition_items([(r["_id"], r["_text"]) for r in rows], share)
 
         def match(texts: pa.Array, partitions: list[SizePartition] = partitions) -> dict:
-            return {f"_found_{block}": [search(x, partitions, share) for x in texts.to_pylist()]}
+            return {f"{made}_{block}": [search(x, partitions, share) for x in texts.to_pylist()]}
 
-        docs = with_python_columns(docs, match, f"_found_{block} array<struct<item_id: bigint, containment: double>>", F.col(text))
-        found.append(F.col(f"_found_{block}"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if not c.startswith("_found_") and c.lower() != "found_items"]
+        docs = with_python_columns(docs, match, f"{made}_{block} array<struct<item_id: bigint, containment: double>>", F.col(text))
+        found.append(F.col(f"{made}_{block}"))
     return docs.select(*kept, F.concat(*found).alias("found_items"))

@@ -20,6 +20,8 @@ from barnacle.llm.columns import utf8_bytes, with_python_columns
 
 BLOCK_BYTES = 4096
 LEVEL = 9
+# How many times the wanted number of texts is ranked, as some are equal.
+SPARE = 20
 
 
 def lower(text: bytes) -> bytes:
@@ -69,19 +71,30 @@ class LanguageDictionaries:
 
 
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rows_per_language: int = 300, dictionary_bytes: int = 1 << 16) -> LanguageDictionaries:
-    """Dictionaries from at most ``rows_per_language`` labelled texts a language, those whose hashed keys are smallest.
+    """Dictionaries from at most ``rows_per_language`` different labelled texts a language, those with the smallest hashes.
 
     A dictionary holds equal shares of these texts, ``dictionary_bytes`` at
-    most.  Rows without a language or text teach nothing.
+    most.  Each share begins at a place set by the text's hash and goes on from
+    the beginning after its end, so a common header fills no dictionary.  Rows
+    without a language or text teach nothing.
     """
-    known = docs.filter(F.col(lang).isNotNull() & (F.octet_length(text) > 0)).select(F.col(key).alias("_key"), F.col(lang).alias("_lang"))
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    chosen = known.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= rows_per_language).select("_key").distinct()
-    texts = docs.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.left(text, F.lit(dictionary_bytes)).alias("_text"))
+    known = docs.filter(F.col(lang).isNotNull() & (F.octet_length(text) > 0)).select(
+        F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    common = {x["_lang"]: x["count"] for x in known.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").collect()}
+    if not common:
+        return LanguageDictionaries({})
+    # Only rows that can be among the chosen reach the task that ranks their language.
+    sizes = F.create_map(*[F.lit(x) for pair in common.items() for x in pair])
+    low = F.shiftrightunsigned("_hash", 11) / 2.0**53 * sizes[F.col("_lang")] < SPARE * rows_per_language
+    order = Window.partitionBy("_lang").orderBy("_hash", "_key")
+    different = known.filter(low).groupBy("_lang", "_hash").agg(F.min("_key").alias("_key"))
+    chosen = different.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= rows_per_language).select("_key", "_lang", "_hash")
+    place = F.pmod("_hash", F.length("_text")).cast("int")
+    turned = F.left(F.concat(F.substr("_text", place + 1), F.lit("\n"), F.left("_text", place)), F.lit(dictionary_bytes))
+    texts = known.join(F.broadcast(chosen), ["_key", "_lang", "_hash"]).select("_key", "_lang", turned.alias("_text"))
     by_language: dict[str, list[bytes]] = {}
-    for row in texts.join(F.broadcast(chosen), "_key").dropna().dropDuplicates(["_key"]).orderBy("_key").collect():
+    for row in texts.dropDuplicates(["_key", "_lang"]).orderBy("_key").collect():
         by_language.setdefault(row["_lang"], []).append(lower(row["_text"].encode()))
-    common = [x["_lang"] for x in known.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").collect()]
     return LanguageDictionaries({x: b"\n".join(shares(by_language[x], dictionary_bytes)) for x in common if x in by_language})
 
 

@@ -39,13 +39,14 @@ def number_slots(df: DataFrame, shard: str, slot: str = "slot", buckets: int = 1
     theirs added.  Those counts, at most shards times buckets, are broadcast.
     """
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    rows = df.withColumn("_hash", spread).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
-    counts = rows.groupBy(F.col(shard).alias("_shard"), F.col("_bucket").alias("_before")).count()
+    # Rows travel as one column, so that no name can clash.
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.col(shard).alias("_own"), spread.alias("_hash")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    counts = rows.groupBy(F.col("_own").alias("_shard"), F.col("_bucket").alias("_before")).count()
     earlier = Window.partitionBy("_shard").orderBy("_before").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_shard", "_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(shard, "_bucket").orderBy("_hash")) - 1
+    within = F.row_number().over(Window.partitionBy("_own", "_bucket").orderBy("_hash")) - 1
     numbered = rows.withColumn("_within", within).join(
-        F.broadcast(offsets), F.col(shard).eqNullSafe(F.col("_shard")) & (F.col("_bucket") == F.col("_before"))
+        F.broadcast(offsets), F.col("_own").eqNullSafe(F.col("_shard")) & (F.col("_bucket") == F.col("_before"))
     )
-    kept = [F.col(f"`{c}`") for c in df.columns if c != slot]
+    kept = [F.col(f"_row.`{c}`") for c in df.columns if c.lower() != slot.lower()]
     return numbered.select(*kept, (F.col("_offset") + F.col("_within")).alias(slot))
