@@ -14,11 +14,16 @@ from barnacle.llm.columns import materialize
 from barnacle.llm.queries import table, vocabulary_file
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole ``row``, so that columns which operators add clash with none of the documents'."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that are very short, repeat themselves, or that the learned quality rules reject."""
     rules = decision_list.learn_from(docs, table(spark, tables, "labels"))
-    counted = decision_list.with_text_counts(docs)
-    return counted.filter(~decision_list.too_short_or_repetitive() & decision_list.verdict(rules)).select(*docs.columns)
+    counted = decision_list.with_text_counts(packed(docs))
+    return counted.filter(~decision_list.too_short_or_repetitive() & decision_list.verdict(rules)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -29,15 +34,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    found = decontamination.find_items(docs, table(spark, tables, "benchmark"))
-    return found.filter(F.size("found_items") == 0).select(*docs.columns)
+    found = decontamination.find_items(packed(docs), table(spark, tables, "benchmark"))
+    return found.filter(F.size("found_items") == 0).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replaces personal data by its kind and brings ``n_chars`` up to date."""
-    found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs))
-    masked = personal_data.mask_personal_data(found).select(*docs.columns)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+    found = personal_data.find_personal_data(packed(docs), personal_data.learn_spans(docs))
+    masked = personal_data.mask_personal_data(found)
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return masked.select(*[new.get(f.name, F.col(f"row.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
