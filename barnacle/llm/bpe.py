@@ -28,13 +28,16 @@ from barnacle.llm.vocabulary import read_vocabulary, spell
 
 LEAF_CHARS = 4096
 LEAVES_AT_ONCE = 4
+# Below this number of leaves, threads cost more than they save.
+PARALLEL_LEAVES = 16
 CACHED_PARTS = 100_000
 WORD_END = "</w>"
 # In plain text a zero byte can stand for the end-of-word mark.
 MARK = "\0"
 # Anything but common Latin letters and ASCII, and whatever could be a special token.
 UNUSUAL = re.compile(r"[^\t\n\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]|<\|")
-WORD = re.compile(r"('s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+)\s*")
+# In plain text, what parts words other than white space: a short form such as 's, one digit, or a run of signs.
+SIGNS = re.compile(r"[!-@\[-`{-~](?:(?<=')(?:[stmd]|re|ve|ll)|(?<=\d)|(?:[^\w\s]|_)*)")
 
 
 class Tokens(NamedTuple):
@@ -135,7 +138,7 @@ class PartEncoder:
 
     def plain_tokens(self, texts: list[str]) -> list[Tokens]:
         """The tokens of plain texts whose words end in :data:`MARK`."""
-        return list(self.threads.map(self.one_plain, texts)) if len(texts) > 1 else [self.one_plain(texts[0])]
+        return list(self.threads.map(self.one_plain, texts)) if len(texts) >= PARALLEL_LEAVES else list(map(self.one_plain, texts))
 
     def one_plain(self, text: str) -> Tokens:
         ids = self.plain.encode_to_numpy(text).view(np.int32)
@@ -147,7 +150,7 @@ class PartEncoder:
         return Tokens(ids, starts, ends)
 
     def plain_ids(self, text: str) -> np.ndarray:
-        marked = WORD.sub("\\1" + MARK, text.strip().lower())
+        marked = MARK.join([*SIGNS.sub(r" \g<0> ", text.lower()).split(), ""])
         return encode_long(marked, self.plain_tokens, self.margin, LEAF_CHARS) if len(marked) > LEAF_CHARS else self.plain.encode_to_numpy(marked)
 
     def learn(self, parts: Iterable[bytes]) -> None:
