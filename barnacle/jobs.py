@@ -161,6 +161,11 @@ def moves_together(spark: SparkSession, tables_dir: str, min_dates: int = 5) ->
     return companions.moves_together(biggest_movers(spark, tables_dir), min_dates)
 
 
+def similar_companies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The companies whose daily moves follow each company's own most closely."""
+    return companions.similar_companies(star_plan.star_facts(_star(spark, tables_dir), with_dates=False), k)
+
+
 def sector_index_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal-weighted daily sector index."""
     return reports.sector_index_series(_star(spark, tables_dir))
@@ -472,6 +477,11 @@ def bar_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history_rows(spark, tables_dir)
 
 
+def split_adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full price history adjusted for stock splits."""
+    return analytics.split_adjusted_history(_history_rows(spark, tables_dir))
+
+
 def default_cutoff(quote_documents: DataFrame):
     """Start of the UTC day of the latest landing: documents landed on that day
     form the new batch."""

@@ -289,3 +289,26 @@ def return_anomalies(history: DataFrame, sigmas: float = 4.0) -> DataFrame:
     return scored.where((F.col("_s") > 0) & (F.abs(dev) > sigmas * F.col("_s"))).select(
         "symbol", "date", "daily_change_pct", (dev / F.col("_s")).alias("z_score")
     )
+
+
+def split_adjusted_history(history: DataFrame, largest: int = 20, tolerance: float = 0.05) -> DataFrame:
+    """Prices and volumes of all bars as if every later stock split had already happened.
+
+    A bar starts a split of n to 1 (or 1 to n) if it opens at about an n-th (or
+    n times) of the close on the market date just before, for a whole n from 2
+    to ``largest``.  A company without a bar on that date starts none.
+    """
+    market = history.select("date").distinct()
+    # One row per trading date, so the calendar bounds both this window and the broadcast.
+    before = market.select("date", F.lag("date").over(Window.partitionBy(F.lit(0)).orderBy("date")).alias("_before"))
+    last = {c: F.lag(c).over(_by_date()) for c in ("date", "close")}
+    rows = history.select("symbol", "date", "open", "high", "low", "close", "volume", last["date"].alias("_last"), last["close"].alias("_close"))
+    x = F.greatest(F.try_divide("_close", "open"), F.try_divide("open", "_close"))
+    n = F.floor(x + 0.5).cast("double")
+    split = (F.col("open") > 0) & (F.col("_close") > 0) & (F.col("_last") == F.col("_before")) & n.between(2, largest) & (F.abs(x / n - 1) <= tolerance)
+    ratio = F.when(split, F.when(F.col("_close") > F.col("open"), n).otherwise(1 / n)).otherwise(1.0)
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.join(F.broadcast(before), "date").withColumn("split_ratio", ratio)
+    factored = marked.withColumn("_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
+    prices = [(F.col(c) / F.col("_factor")).alias(f"adj_{c}") for c in ("open", "high", "low", "close")]
+    return factored.select("symbol", "date", "split_ratio", *prices, (F.col("volume") * F.col("_factor")).alias("adj_volume"))

@@ -1,9 +1,11 @@
-"""Companies that are repeatedly among the day's biggest movers together."""
+"""Companies that move alike: among the day's biggest movers together, or correlated day by day."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barnacle.session import ensure_checkpoint_dir
@@ -38,3 +40,59 @@ def moves_together(movers: DataFrame, min_dates: int = 5) -> DataFrame:
         counted = groups.join(twice, "members", "left").select("members", (F.col("sides") - F.coalesce("twice", F.lit(0))).alias("dates"))
     return counted.where(F.col("dates") >= min_dates).select(
         F.array_join("members", ",").alias("members"), F.size("members").alias("companies"), "dates")
+
+
+def profiles(companies: pd.DataFrame, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per company and one column per date: whether it moved there, and by how much (0 where it did not)."""
+    known, moves = np.zeros((2, len(companies), len(dates)))
+    for i, (days, values) in enumerate(zip(companies["dates"], companies["moves"])):
+        at = np.searchsorted(dates, days)
+        known[i, at], moves[i, at] = 1, values
+    return known, moves
+
+
+def closest_in_block(companies: pd.DataFrame, others: pd.DataFrame, k: int, min_days: int) -> pd.DataFrame:
+    """For each of ``companies`` the ``k`` of ``others`` with the greatest correlation over common dates."""
+    others = others.sort_values("symbol")
+    dates = np.unique(np.concatenate([*companies["dates"], *others["dates"]]))
+    (in_a, a), (in_b, b) = profiles(companies, dates), profiles(others, dates)
+    # Moves are whole hundredths of a percent, so these sums are exact and a constant series has variance 0.
+    days, sum_a, sum_b = in_a @ in_b.T, a @ in_b.T, in_a @ b.T
+    spread_a, spread_b = days * ((a * a) @ in_b.T) - sum_a**2, days * (in_a @ (b * b).T) - sum_b**2
+    names, other_names = companies["symbol"].to_numpy(), others["symbol"].to_numpy()
+    usable = (days >= min_days) & (spread_a > 0) & (spread_b > 0) & (names[:, None] != other_names)
+    scale = np.sqrt(np.where(usable, spread_a, 1)) * np.sqrt(np.where(usable, spread_b, 1))
+    correlation = np.where(usable, (days * (a @ b.T) - sum_a * sum_b) / scale, -np.inf)
+    best = np.argsort(-correlation, axis=1, kind="stable")[:, :k]
+    row = np.repeat(np.arange(len(names)), best.shape[1])
+    found = pd.DataFrame({"symbol": names[row], "other_symbol": other_names[best.ravel()],
+                          "common_days": days[row, best.ravel()].astype("int64"), "correlation": correlation[row, best.ravel()]})
+    return found[found["correlation"] > -np.inf]
+
+
+def similar_companies(facts: DataFrame, k: int = 5, min_days: int = 60, block: int = 1000) -> DataFrame:
+    """For each symbol the ``k`` others whose daily_change_pct correlates most with its own over all common dates.
+
+    Needs ``symbol``, ``date_id`` and ``daily_change_pct`` with two decimals.
+    Pairs need ``min_days`` common dates, on which neither may stand still.
+    Companies meet in blocks of about ``block``, by matrix products; a task
+    returns only the closest, so pairs of companies are never rows.
+    """
+    move = F.struct("date_id", F.round(F.col("daily_change_pct") * 100).alias("move"))
+    series = facts.where(F.col("daily_change_pct").isNotNull()).groupBy("symbol").agg(F.collect_list(move).alias("_moves"))
+    ensure_checkpoint_dir(facts.sparkSession)
+    series = series.where(F.size("_moves") >= min_days).select(
+        "symbol", F.col("_moves.date_id").alias("dates"), F.col("_moves.move").alias("moves")).checkpoint()
+    blocks = 1 + series.count() // block
+    own, every = F.pmod(F.xxhash64("symbol"), F.lit(blocks)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    left = series.select("*", own.alias("a"), every.alias("b")).groupBy("a", "b")
+    right = series.select("*", own.alias("b"), every.alias("a")).groupBy("a", "b")
+
+    def closest(companies: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if companies.empty or others.empty:
+            return pd.DataFrame({"symbol": [], "other_symbol": [], "common_days": [], "correlation": []})
+        return closest_in_block(companies, others, k, min_days)
+
+    found = left.cogroup(right).applyInPandas(closest, "symbol string, other_symbol string, common_days long, correlation double")
+    order = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "other_symbol")
+    return found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")

@@ -11,7 +11,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barnacle.plans.companions import moves_together
+from barnacle.plans.analytics import split_adjusted_history
+from barnacle.plans.companions import moves_together, similar_companies
 from barnacle.plans.levels import best_runs, price_level_shifts
 
 
@@ -61,3 +62,42 @@ def test_groups_of_movers(spark, symbols):
     got = moves_together(spark.createDataFrame(rows, "date date, side string, symbol string"), 6)
     assert sorted(map(tuple, got.collect())) == sorted((",".join(g), len(g), len(d)) for g, d in dates.items() if len(d) >= 6)
     assert moves_together(spark.createDataFrame([], "date date, side string, symbol string")).collect() == []
+
+
+@pytest.mark.parametrize("block", [1000, 7])
+def test_closest_companies(spark, block):
+    pick, moves = random.Random(3), defaultdict(dict)
+    common = [pick.gauss(0, 2) for _ in range(90)]
+    for i in range(30):
+        for day in pick.sample(range(90), pick.choice([50, 75, 90])):
+            moves[f"S{i:02}"][day] = 0.5 if i == 4 else round(common[day] * (i % 4) / 3 + pick.gauss(0, 1), 2)
+    moves["S07"] = dict(moves["S06"])
+    expected = []
+    for a, own in moves.items():
+        near = []
+        for b, other in moves.items():
+            days = sorted(own.keys() & other.keys())
+            x, y = [own[d] for d in days], [other[d] for d in days]
+            if a != b and len(days) >= 60 and len(set(x)) > 1 and len(set(y)) > 1:
+                near.append((-round(float(np.corrcoef(x, y)[0, 1]), 9), b, len(days)))
+        expected += [(a, b, n, -c) for c, b, n in sorted(near)[:5]]
+    rows = [(s, d, v) for s, own in moves.items() for d, v in own.items()] + [("S01", 200, None)]
+    frame = spark.createDataFrame(rows, "symbol string, date_id int, daily_change_pct double")
+    got = [(*r[:3], round(r[3], 9)) for r in similar_companies(frame, block=block).collect()]
+    assert sorted(got) == sorted(expected)
+    assert similar_companies(frame.limit(0)).collect() == []
+
+
+def test_prices_before_a_split_are_adjusted(spark):
+    def bars(symbol: str, prices: dict[int, tuple]) -> list[tuple]:
+        return [(symbol, dt.date(2024, 1, d), o, o, None, c, 10) for d, (o, c) in prices.items()]
+
+    rows = bars("TWICE", {1: (120.0, 120.0), 2: (40.0, 41.0), 3: (41.0, 40.0), 4: (81.0, 80.0)})
+    rows += bars("GAP", {1: (100.0, 100.0), 3: (50.0, 50.0), 4: (0.0, 50.0)}) + bars("FALL", {1: (100.0, 100.0), 2: (70.0, 70.0), 3: (3.0, None), 4: (1.0, 1.0)})
+    frame = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, volume long")
+    got = {(r.symbol, r.date.day): r for r in split_adjusted_history(frame).collect()}
+    assert len(got) == len(rows)
+    assert [got["TWICE", d].split_ratio for d in (1, 2, 3, 4)] == [1, 3, 1, 0.5]
+    assert [got["TWICE", d].adj_open for d in (1, 2, 3, 4)] == pytest.approx([80, 80, 82, 81])
+    assert [got["TWICE", d].adj_volume for d in (1, 2, 3, 4)] == pytest.approx([15, 5, 5, 10])
+    assert all(r.split_ratio == 1 and r.adj_low is None for (s, _), r in got.items() if s != "TWICE")
