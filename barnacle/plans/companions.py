@@ -85,14 +85,16 @@ def similar_companies(facts: DataFrame, k: int = 5, min_days: int = 60, block: i
         "symbol", F.col("_moves.date_id").alias("dates"), F.col("_moves.move").alias("moves")).checkpoint()
     blocks = 1 + series.count() // block
     own, every = F.pmod(F.xxhash64("symbol"), F.lit(blocks)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    left = series.select("*", own.alias("a"), every.alias("b")).groupBy("a", "b")
-    right = series.select("*", own.alias("b"), every.alias("a")).groupBy("a", "b")
+    asking = series.select("*", own.alias("a"), every.alias("b"), F.lit(True).alias("asks"))
+    asked = series.select("*", every.alias("a"), own.alias("b"), F.lit(False).alias("asks"))
 
-    def closest(companies: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    def closest(rows: pd.DataFrame) -> pd.DataFrame:
+        companies, others = rows[rows["asks"]], rows[~rows["asks"]]
         if companies.empty or others.empty:
             return pd.DataFrame({"symbol": [], "other_symbol": [], "common_days": [], "correlation": []})
         return closest_in_block(companies, others, k, min_days)
 
-    found = left.cogroup(right).applyInPandas(closest, "symbol string, other_symbol string, common_days long, correlation double")
+    found = asking.unionByName(asked).groupBy("a", "b").applyInPandas(
+        closest, "symbol string, other_symbol string, common_days long, correlation double")
     order = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "other_symbol")
     return found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
