@@ -78,12 +78,20 @@ def exact_mean(x: Column, places: int, input_scale: int, over=None) -> Column:
     A group with a value of :data:`EXACT_MEAN_LIMIT` or more has its double
     mean instead, as such values carry no decimals to be exact about.
     """
-    dec = f"decimal(38,{input_scale})"
-    small = F.abs(x) < EXACT_MEAN_LIMIT
-    s = F.sum(F.when(small, x).cast(f"decimal({19 + input_scale},{input_scale})"))
-    n, huge, plain = F.count(x), F.count(F.when(~small, 1)), F.avg(x)
+    s, n, huge, plain = _mean_parts(x, input_scale)
     if over is not None:
         s, n, huge, plain = (c.over(over) for c in (s, n, huge, plain))
+    return _rounded_mean(s, n, huge, plain, places, input_scale)
+
+
+def _mean_parts(x: Column, input_scale: int) -> tuple[Column, Column, Column, Column]:
+    small = F.abs(x) < EXACT_MEAN_LIMIT
+    s = F.sum(F.when(small, x).cast(f"decimal({19 + input_scale},{input_scale})"))
+    return s, F.count(x), F.count(F.when(~small, 1)), F.avg(x)
+
+
+def _rounded_mean(s: Column, n: Column, huge: Column, plain: Column, places: int, input_scale: int) -> Column:
+    dec = f"decimal(38,{input_scale})"
     s = s.cast(dec)
     numerator = (F.abs(s) * F.lit(2 * 10 ** places).cast("decimal(10,0)") + n).cast(dec)
     denominator = (n * 2).cast("decimal(20,0)")
@@ -91,3 +99,14 @@ def exact_mean(x: Column, places: int, input_scale: int, over=None) -> Column:
     value = (F.signum(s) * quotient.cast("double")) / float(10 ** places) + 0.0
     return F.when(huge > 0, plain).when(n > 0, value)
 
+
+def mean_parts(x: Column, input_scale: int) -> Column:
+    """Aggregate: a small summary of a group's values, from which :func:`merged_mean` gets the mean of many groups."""
+    s, n, huge, plain = _mean_parts(x, input_scale)
+    return F.struct(s.alias("sum"), n.alias("n"), huge.alias("huge"), (plain * n).alias("plain"))
+
+
+def merged_mean(parts: Column, places: int, input_scale: int) -> Column:
+    """Aggregate: the :func:`exact_mean` of all values behind the summaries ``parts``."""
+    n = F.sum(parts["n"])
+    return _rounded_mean(F.sum(parts["sum"]), n, F.sum(parts["huge"]), F.try_divide(F.sum(parts["plain"]), n), places, input_scale)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barnacle import schemas
 from barnacle.plans import (
     analytics, archive, audits, by_symbol, companions, dashboard, fetches, gaps, history, levels, loads, models, refresh,
-    reports, sketches, warehouse,
+    replay, reports, sketches, warehouse,
 )
 from barnacle.plans import bars as bars_plan
 from barnacle.plans import star as star_plan
@@ -482,11 +482,11 @@ def split_adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.split_adjusted_history(_history_rows(spark, tables_dir))
 
 
-def default_cutoff(quote_documents: DataFrame):
-    """Start of the UTC day of the latest landing: documents landed on that day
-    form the new batch."""
+def default_cutoff(quote_documents: DataFrame, column: str = "landed_at"):
+    """Start of the UTC day of the latest landing (or fetch): documents landed
+    since form the new batch."""
     day = 86_400_000_000
-    last = F.unix_micros(F.max("landed_at"))
+    last = F.unix_micros(F.max(column))
     return quote_documents.select(F.timestamp_micros(last - F.pmod(last, F.lit(day)))).first()[0]
 
 
@@ -580,6 +580,23 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Refresh what landed up to ``cutoff``, then bring it up to date with the rest; the documents that were replaced.
+
+    By default the cutoff is the start of the UTC day of the latest fetch.
+    """
+    inputs = read_inputs(spark, tables_dir)
+    cutoff = cutoff if cutoff is not None else default_cutoff(inputs.quote_documents, "fetched_at")
+    root = f"{job_root(spark, tables_dir, 'incremental_refresh')}/{uuid.uuid4().hex}"
+    return refresh.incremental_refresh(spark, inputs, cutoff, f"{root}/warehouse", f"{root}/archive")
+
+
+def report_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sector report as a refresh at the end of every past month would have shown it."""
+    inputs = read_inputs(spark, tables_dir)
+    return replay.sector_report_replay(inputs.quote_documents, inputs.listings, inputs.sector_map)
+
+
 def overlapping_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh twice at the same time on new shared storage; row counts as each run reports them."""
     inputs = read_inputs(spark, tables_dir)

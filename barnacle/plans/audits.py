@@ -223,7 +223,9 @@ def _fault(kind: str, symbol: Column | None = None, date_key: Column | None = No
     ])
 
 
-def refresh_blockers(quote_documents: DataFrame, listings: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
+def refresh_blockers(
+    quote_documents: DataFrame, listings: DataFrame, statuses: DataFrame | None = None, sound: DataFrame | None = None
+) -> DataFrame:
     """Every input fault that must stop a refresh before anything is written.
 
     bad_date_key, repeated_date_key and fractional_volume are found in the
@@ -231,12 +233,14 @@ def refresh_blockers(quote_documents: DataFrame, listings: DataFrame, statuses:
     their entries; duplicate_listing in the company list; no_bars when no
     document is used, as every ok document has an entry.  ``statuses``
     (doc_id, symbol, fetched_at, status) are those of all documents, when
-    already known.
+    already known.  The used documents of ``sound`` symbols had no fault
+    before and are not read again.
     """
     if statuses is None:
         ensure_checkpoint_dir(quote_documents.sparkSession)
         statuses = document_statuses(quote_documents).checkpoint()
-    docs = used_documents(quote_documents, listings, checked=False, statuses=statuses)
+    unread = statuses if sound is None else statuses.join(sound, "symbol", "left_anti")
+    docs = used_documents(quote_documents, listings, checked=False, statuses=unread)
     keys = F.map_keys("series")
     repeated = F.when(repeated_keys(F.col("series")), F.filter(
         F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda other: other == k)) > 1))
