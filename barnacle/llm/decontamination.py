@@ -19,6 +19,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 import xxhash
@@ -34,7 +35,7 @@ Shingle = tuple[str, ...]
 
 def shingles(words: list[str], length: int) -> Iterator[Shingle]:
     """All runs of ``length`` words."""
-    return zip(*(words[i:] for i in range(length)), strict=False)
+    return zip(*(islice(words, i, None) for i in range(length)), strict=False)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -49,11 +50,15 @@ def min_hashes(items: set[Shingle], n: int) -> list[Shingle]:
 
 @dataclass
 class SizePartition:
-    """Items of similar size: shingle length, the items by sketch shingle, and each item's id and shingles."""
+    """Items of similar size: shingle length, the items by sketch shingle, and each item's id and shingles.
+
+    ``known`` holds the shingles of all items of this shingle length, of other sizes too.
+    """
 
     length: int
     sketch: dict[Shingle, list[int]]
     items: dict[int, tuple[int, set[Shingle]]]
+    known: set[Shingle]
 
 
 def partition_items(items: list[tuple[int, str]], share: float) -> list[SizePartition]:
@@ -69,7 +74,7 @@ def partition_items(items: list[tuple[int, str]], share: float) -> list[SizePart
             length = min(SHINGLE, len(words))
             found = set(shingles(words, length))
             grouped[length, len(found).bit_length()][at] = (key, found)
-    made = []
+    made, known = [], defaultdict(set)
     for (length, _), group in sorted(grouped.items()):
         largest = max(len(found) for _, found in group.values())
         hashes = largest - math.ceil(share * largest - 1e-9) + 1
@@ -77,17 +82,21 @@ def partition_items(items: list[tuple[int, str]], share: float) -> list[SizePart
         for at, (_, found) in group.items():
             for x in min_hashes(found, hashes):
                 sketch[x].append(at)
-        made.append(SizePartition(length, dict(sketch), group))
+            known[length] |= found
+        made.append(SizePartition(length, dict(sketch), group, known[length]))
     return made
 
 
 def search(text: str | None, partitions: list[SizePartition], share: float) -> list[dict]:
-    """The items that ``text`` contains, with the exact share of their shingles found in it."""
+    """The items that ``text`` contains, with the exact share of their shingles found in it.
+
+    Of a text's shingles only those of some item are kept, so a long text takes little memory.
+    """
     words, found, by_length = words_of(text), [], {}
     for part in partitions:
         own = by_length.get(part.length)
         if own is None:
-            own = by_length[part.length] = set(shingles(words, part.length))
+            own = by_length[part.length] = part.known.intersection(shingles(words, part.length))
         for at in {at for x in part.sketch.keys() & own for at in part.sketch[x]}:
             key, item = part.items[at]
             contained = len(item & own) / len(item)
