@@ -4,7 +4,8 @@ Each update stores only payloads that are newer than the archived copy of
 their symbol, each in a folder of its symbol, as one committed entry, and
 readers take the newest payload per symbol.  So a failed or older fetch never
 replaces a good copy, an update without news writes nothing, and updates may
-run at the same time.
+run at the same time.  An index beside the payloads tells which documents an
+entry holds, so an update opens none of the stored payloads.
 """
 
 from __future__ import annotations
@@ -18,46 +19,66 @@ from barnacle.operators.latest import latest_per_key
 from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
 from barnacle.sources import storage
 
-ARCHIVE_SCHEMA = "symbol STRING, doc_id BIGINT, fetched_at TIMESTAMP, body STRING"
+INDEX_SCHEMA = "symbol STRING, doc_id BIGINT, fetched_at TIMESTAMP"
+ARCHIVE_SCHEMA = f"{INDEX_SCHEMA}, body STRING"
 # Names the folders; the symbol itself is stored as well, as a folder's name cannot be empty.
 FOLDER = "payload_of"
+INDEXED = "indexed payloads"
+# By the note of an entry, the table that tells its documents; the first archives had no index.
+INDEX_OF = {INDEXED: "index", "payloads": "payloads"}
 
 
-def _entries(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = [storage.table_path(root, v, "payloads") for v in storage.committed_versions(spark, root)]
-    reader = spark.read.schema(ARCHIVE_SCHEMA).option("recursiveFileLookup", "true")
-    return reader.parquet(*paths) if paths else None
+def _entries(spark: SparkSession, root: str, index: bool) -> DataFrame | None:
+    """The payloads of all entries, or only their index, with the name of their ``entry``; None before the first one."""
+    paths = [storage.table_path(root, v, INDEX_OF[note] if index else "payloads") for v, note in storage.commit_log(spark, root)]
+    if not paths:
+        return None
+    reader = spark.read.schema(INDEX_SCHEMA if index else ARCHIVE_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(*paths).withColumn("entry", F.regexp_extract("_metadata.file_path", ".*/versions/([^/]+)/", 1))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame | None:
     """symbol, doc_id, fetched_at and body of each symbol's newest payload, or None before the first update."""
-    stored = _entries(spark, root)
-    if stored is None:
+    index = _entries(spark, root, index=True)
+    if index is None:
         return None
-    newest = latest_per_key(stored, ["symbol"], ["fetched_at", "doc_id"], [])
-    return stored.join(newest.select("symbol", "doc_id"), ["symbol", "doc_id"], "left_semi").dropDuplicates(
-        ["symbol"]).select("symbol", "doc_id", "fetched_at", "body")
+    # An entry holds a symbol once; of equal payloads that two updates stored at the same time, one is taken.
+    newest = latest_per_key(index, ["symbol"], ["fetched_at", "doc_id", "entry"], []).select("symbol", "entry")
+    return _entries(spark, root, index=False).join(bounded_broadcast(newest), ["symbol", "entry"], "left_semi").select(
+        "symbol", "doc_id", "fetched_at", "body")
 
 
-def update_archive(spark: SparkSession, quote_documents: DataFrame, accepted: DataFrame, root: str) -> DataFrame:
-    """Store the ``accepted`` documents (symbol, fetched_at, doc_id) that are newer than the archive; return it.
+def _write_payloads(payloads: DataFrame, folder: str) -> None:
+    """One Parquet file per row, in a folder of its symbol."""
+    payloads.withColumn(FOLDER, F.col("symbol")).write.partitionBy(FOLDER).parquet(folder)
+
+
+def store_newer(spark: SparkSession, quote_documents: DataFrame, accepted: DataFrame, root: str) -> None:
+    """Store the ``accepted`` documents (symbol, fetched_at, doc_id) that are newer than the archive.
 
-    The choice is made on the small columns; only the chosen documents' bodies are read.
+    The choice is made on the small columns; only the chosen documents' bodies
+    are read.
     """
-    stored = _entries(spark, root)
-    newer = accepted.select("symbol", "fetched_at", "doc_id")
-    if stored is not None:
-        kept = latest_per_key(stored, ["symbol"], ["fetched_at", "doc_id"], []).select(
+    index = _entries(spark, root, index=True)
+    newer = accepted.select("symbol", "doc_id", "fetched_at")
+    if index is not None:
+        kept = latest_per_key(index, ["symbol"], ["fetched_at", "doc_id"], []).select(
             "symbol", F.struct("fetched_at", "doc_id").alias("_kept"))
         newer = newer.join(kept, "symbol", "left").where(
-            F.col("_kept").isNull() | (F.struct("fetched_at", "doc_id") > F.col("_kept")))
+            F.col("_kept").isNull() | (F.struct("fetched_at", "doc_id") > F.col("_kept"))).drop("_kept")
     ensure_checkpoint_dir(spark)
-    chosen = newer.select("symbol", "doc_id").checkpoint()
+    chosen = newer.checkpoint()
     if chosen.isEmpty():
-        return read_archive(spark, root) if stored is not None else spark.createDataFrame([], ARCHIVE_SCHEMA)
-    payloads = quote_documents.select("doc_id", "fetched_at", "body").join(bounded_broadcast(chosen), "doc_id")
+        return
+    payloads = quote_documents.select("doc_id", "body").join(bounded_broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     version = uuid.uuid4().hex
-    storage.write_table(payloads.dropDuplicates(["doc_id"]).select(
-        "symbol", "doc_id", "fetched_at", "body", F.col("symbol").alias(FOLDER)), root, version, "payloads", [FOLDER])
-    storage.commit(spark, root, version, "payloads")
-    return read_archive(spark, root)
+    _write_payloads(payloads.select("symbol", "doc_id", "fetched_at", "body"), storage.table_path(root, version, "payloads"))
+    storage.write_table(chosen, root, version, "index")
+    storage.commit(spark, root, version, INDEXED)
+
+
+def update_archive(spark: SparkSession, quote_documents: DataFrame, accepted: DataFrame, root: str) -> DataFrame:
+    """Store the ``accepted`` documents that are newer than the archive; return the archive."""
+    store_newer(spark, quote_documents, accepted, root)
+    stored = read_archive(spark, root)
+    return stored if stored is not None else spark.createDataFrame([], ARCHIVE_SCHEMA)
