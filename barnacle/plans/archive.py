@@ -10,8 +10,11 @@ entry holds, so an update opens none of the stored payloads.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +52,35 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def _write_payloads(payloads: DataFrame, folder: str) -> None:
-    """One Parquet file per row, in a folder of its symbol."""
-    payloads.withColumn(FOLDER, F.col("symbol")).write.partitionBy(FOLDER).parquet(folder)
+    """One Parquet file per row, in a folder of its symbol.
+
+    On a local or mounted file system the tasks write the files themselves:
+    Spark's writer starts several processes for each, to set permissions.
+    """
+    spark = payloads.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    address = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    if not address.startswith("file:"):
+        payloads.withColumn(FOLDER, F.col("symbol")).write.partitionBy(FOLDER).parquet(folder)
+        return
+    top, label = re.sub("^file:/+", "/", address), FOLDER
+
+    def write(batches):
+        from pyarrow.fs import LocalFileSystem
+
+        files = LocalFileSystem()
+        for batch in batches:
+            for i, symbol in enumerate(batch["symbol"].to_pylist()):
+                name = re.sub(r"[^\w .$&+,;@~()!-]", lambda sign: f"%{ord(sign[0]):02X}", symbol)
+                place = f"{top}/{label}={name}"
+                files.create_dir(place)
+                # Readers pass over names that start with an underscore, so they never see half a file.
+                started = f"{place}/_{uuid.uuid4().hex}"
+                pq.write_table(pa.Table.from_batches([batch.slice(i, 1)]), started, filesystem=files)
+                files.move(started, f"{place}/payload.parquet")
+            yield batch.select(["doc_id"])
+
+    payloads.mapInArrow(write, "doc_id BIGINT").write.format("noop").mode("overwrite").save()
 
 
 def store_newer(spark: SparkSession, quote_documents: DataFrame, accepted: DataFrame, root: str) -> None:

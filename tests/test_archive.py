@@ -26,3 +26,12 @@ def test_an_update_opens_no_stored_payload(spark, scratch_dir):
     os.rename(payloads, f"{payloads}_away")
     archive.store_newer(spark, documents, accepted_documents(documents), root)
     assert storage.committed_versions(spark, root) == [version]
+
+
+def test_a_symbol_has_one_file_in_its_folder(spark, scratch_dir):
+    documents, root = _documents(spark, f"{scratch_dir}/in", "AAA", "B:C", "", "Ü 1"), f"{scratch_dir}/archive"
+    stored = archive.update_archive(spark, documents, accepted_documents(documents), root)
+    assert sorted((r.symbol, r.doc_id, r.body) for r in stored.collect()) == [("", 2, BODY), ("AAA", 0, BODY), ("B:C", 1, BODY), ("Ü 1", 3, BODY)]
+    payloads = storage.table_path(root, storage.committed_version(spark, root), "payloads")
+    assert {name: os.listdir(f"{payloads}/{name}") for name in os.listdir(payloads)} == {
+        f"{archive.FOLDER}={name}": ["payload.parquet"] for name in ("", "AAA", "B%3AC", "Ü 1")}
