@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barnacle.plans import reports
 from barnacle.plans import warehouse as wh
-from barnacle.plans.archive import update_archive
+from barnacle.plans.archive import store_newer
 from barnacle.plans.audits import accepted_documents, refresh_blockers
 from barnacle.plans.bars import daily_bars, used_document_ids
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table, flat_rows
@@ -180,7 +180,7 @@ def refresh(
         wh.export_flat_csv(spark, stored_table(spark, root, run, "flat_view", done), out).limit(1).collect()
 
     stage("triage", do_triage)
-    stage("archive", lambda: update_archive(spark, qd, accepted_documents(qd, triaged()), archive_path))
+    stage("archive", lambda: store_newer(spark, qd, accepted_documents(qd, triaged()), archive_path))
     stage("bars", do_bars)
     stage("dimensions", do_dimensions)
     stage("facts", do_facts)

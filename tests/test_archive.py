@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from barnacle.plans import archive
+import pytest
+
+from barnacle.plans import archive, refresh
 from barnacle.plans.audits import accepted_documents
 from barnacle.sources import storage
 from barnacle.sources.landing import read_inputs
@@ -35,3 +37,11 @@ def test_a_symbol_has_one_file_in_its_folder(spark, scratch_dir):
     payloads = storage.table_path(root, storage.committed_version(spark, root), "payloads")
     assert {name: os.listdir(f"{payloads}/{name}") for name in os.listdir(payloads)} == {
         f"{archive.FOLDER}={name}": ["payload.parquet"] for name in ("", "AAA", "B%3AC", "Ü 1")}
+
+
+def test_a_refresh_does_not_read_the_archive_back(spark, scratch_dir, monkeypatch):
+    _documents(spark, f"{scratch_dir}/in", "AAA")
+    monkeypatch.setattr(archive, "read_archive", None)
+    with pytest.raises(refresh.RefreshInterrupted):
+        refresh.refresh(spark, read_inputs(spark, f"{scratch_dir}/in"), f"{scratch_dir}/w", f"{scratch_dir}/archive", stop_after="archive")
+    assert len(storage.committed_versions(spark, f"{scratch_dir}/archive")) == 1
