@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barnacle.operators.latest import latest_per_key
 from barnacle.session import bounded_broadcast, ensure_checkpoint_dir
 from barnacle.sources import storage
+from barnacle.sources.documents import one_copy
 
 INDEX_SCHEMA = "symbol STRING, doc_id BIGINT, fetched_at TIMESTAMP"
 ARCHIVE_SCHEMA = f"{INDEX_SCHEMA}, body STRING"
@@ -87,7 +88,7 @@ def store_newer(spark: SparkSession, quote_documents: DataFrame, accepted: DataF
     """Store the ``accepted`` documents (symbol, fetched_at, doc_id) that are newer than the archive.
 
     The choice is made on the small columns; only the chosen documents' bodies
-    are read.
+    are read, and they are written by the tasks that read them.
     """
     index = _entries(spark, root, index=True)
     newer = accepted.select("symbol", "doc_id", "fetched_at")
@@ -100,7 +101,7 @@ def store_newer(spark: SparkSession, quote_documents: DataFrame, accepted: DataF
     chosen = newer.checkpoint()
     if chosen.isEmpty():
         return
-    payloads = quote_documents.select("doc_id", "body").join(bounded_broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    payloads = one_copy(quote_documents.select("doc_id", "body").join(bounded_broadcast(chosen), "doc_id"))
     version = uuid.uuid4().hex
     _write_payloads(payloads.select("symbol", "doc_id", "fetched_at", "body"), storage.table_path(root, version, "payloads"))
     storage.write_table(chosen, root, version, "index")

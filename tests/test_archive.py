@@ -45,3 +45,15 @@ def test_a_refresh_does_not_read_the_archive_back(spark, scratch_dir, monkeypatc
     with pytest.raises(refresh.RefreshInterrupted):
         refresh.refresh(spark, read_inputs(spark, f"{scratch_dir}/in"), f"{scratch_dir}/w", f"{scratch_dir}/archive", stop_after="archive")
     assert len(storage.committed_versions(spark, f"{scratch_dir}/archive")) == 1
+
+
+def test_bodies_stay_in_the_task_that_reads_them(spark, scratch_dir, monkeypatch):
+    documents, root = _documents(spark, f"{scratch_dir}/in", "AAA", "BBB"), f"{scratch_dir}/archive"
+    written, write = [], archive._write_payloads
+    monkeypatch.setattr(archive, "_write_payloads", lambda payloads, folder: (written.append(payloads), write(payloads, folder)))
+    twice = documents.unionByName(documents.where("doc_id = 1"))
+    stored = archive.update_archive(spark, twice, accepted_documents(twice), root)
+    assert stored.count() == 2
+    # Only copies of a document that landed twice are brought together.
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union") and "first(body" not in stored._jdf.queryExecution().optimizedPlan().toString()
