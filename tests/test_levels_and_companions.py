@@ -85,6 +85,9 @@ def test_closest_companies(spark, block):
     frame = spark.createDataFrame(rows, "symbol string, date_id int, daily_change_pct double")
     got = [(*r[:3], round(r[3], 9)) for r in similar_companies(frame, block=block).collect()]
     assert sorted(got) == sorted(expected)
+    # With few blocks, each is compared in parts.
+    few = similar_companies(frame, block=block, most_blocks=2)
+    assert sorted((*r[:3], round(r[3], 9)) for r in few.collect()) == sorted(expected)
     assert similar_companies(frame.limit(0)).collect() == []
 
 
