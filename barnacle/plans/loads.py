@@ -18,15 +18,19 @@ from pyspark.sql import functions as F
 from barnacle import schemas as S
 from barnacle.plans.bars import daily_bars
 from barnacle.plans.star import Star, dim_company, dim_date, fact_table
+from barnacle.session import ensure_checkpoint_dir
 from barnacle.sources import storage
 from barnacle.sources.landing import Inputs, file_symbol, input_fingerprint, read_landed_files
 
 LOAD_TABLES = {"bars": S.BARS, "dim_company": S.DIM_COMPANY, "dim_date": S.DIM_DATE, "fact_stock_prices": S.FACT}
 
 
-def load_version(spark: SparkSession, inputs: Inputs, root: str) -> str:
-    """Version holding the load of ``inputs`` under ``root``, building it if needed."""
-    note = "load " + input_fingerprint(inputs)
+def load_version(spark: SparkSession, inputs: Inputs, root: str, fingerprint: str | None = None) -> str:
+    """Version holding the load of ``inputs`` under ``root``, building it if needed.
+
+    ``fingerprint`` names the inputs when they are copies of what was landed.
+    """
+    note = "load " + (fingerprint or input_fingerprint(inputs))
     version = storage.committed_version(spark, root, note)
     if version is not None:
         return version
@@ -46,8 +50,8 @@ def load_version(spark: SparkSession, inputs: Inputs, root: str) -> str:
     return version
 
 
-def stored_bars(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
-    version = load_version(spark, inputs, root)
+def stored_bars(spark: SparkSession, inputs: Inputs, root: str, fingerprint: str | None = None) -> DataFrame:
+    version = load_version(spark, inputs, root, fingerprint)
     return storage.read_table(spark, root, "bars", version, LOAD_TABLES["bars"])
 
 
@@ -70,13 +74,20 @@ def warehouse_from_files(
     Returns what each file gave: symbol (the file's name, whatever its
     metadata says), whether it is listed, its number of loaded bars and their
     first and last date.  Files of unlisted symbols give no bars.
+
+    Opening many small files takes longer than decoding them, so all further
+    steps read a copy of them in a few large ones.
     """
-    landed = read_landed_files(spark, folder)
-    bars = stored_bars(spark, Inputs(landed, listings, sector_map), root)
+    files = read_landed_files(spark, folder)
+    fingerprint = input_fingerprint(Inputs(files, listings, sector_map))
+    copy = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    files.write.parquet(copy)
+    landed = spark.read.schema(files.schema).parquet(copy)
+    bars = stored_bars(spark, Inputs(landed, listings, sector_map), root, fingerprint)
     loaded = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     listed = listings.select("symbol", F.lit(True).alias("listed")).distinct()
-    files = landed.select(file_symbol(F.col("file_path")).alias("symbol"))
-    return files.join(listed, "symbol", "left").join(loaded, "symbol", "left").select(
+    symbols = landed.select(file_symbol(F.col("file_path")).alias("symbol"))
+    return symbols.join(listed, "symbol", "left").join(loaded, "symbol", "left").select(
         "symbol", F.coalesce("listed", F.lit(False)).alias("listed"),
         F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"), "first_date", "last_date")

@@ -38,6 +38,16 @@ def test_a_folder_without_files_gives_an_empty_warehouse(spark, scratch_dir):
     assert loads.warehouse_from_files(spark, f"{scratch_dir}/missing", inputs.listings, inputs.sector_map, f"{scratch_dir}/w").collect() == []
 
 
+def test_saved_files_are_not_opened_again_after_the_load(spark, scratch_dir):
+    inputs = read_inputs(spark, write_tables(spark, f"{scratch_dir}/in", [], [(1, "AAA", "A")], []))
+    os.mkdir(f"{scratch_dir}/files")
+    with open(f"{scratch_dir}/files/AAA_raw.json", "w") as out:
+        out.write(BODY)
+    loaded = loads.warehouse_from_files(spark, f"{scratch_dir}/files", inputs.listings, inputs.sector_map, f"{scratch_dir}/w")
+    os.rename(f"{scratch_dir}/files", f"{scratch_dir}/away")
+    assert [(r.symbol, r.listed, r.bars) for r in loaded.collect()] == [("AAA", True, 1)]
+
+
 def test_huge_and_zero_closes(spark):
     day = dt.date(2024, 1, 2)
     rows = [("BIG", day, 1e15, 3), ("BIG", dt.date(2024, 1, 3), 1.0, 1), ("NIL", day, 0.0, 1), ("NIL", dt.date(2024, 1, 3), 0.0, 1)]
