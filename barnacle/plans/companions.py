@@ -97,7 +97,7 @@ def closest_between(first: pd.DataFrame, second: pd.DataFrame | None, k: int, mi
 
 
 def similar_companies(
-    facts: DataFrame, k: int = 5, min_days: int = 60, block: int = 1000, most_blocks: int = 16, block_moves: int = 5_000_000
+    facts: DataFrame, k: int = 5, min_days: int = 60, block: int = 1000, most_blocks: int = 32, block_moves: int = 5_000_000
 ) -> DataFrame:
     """For each symbol the ``k`` others whose daily_change_pct correlates most with its own over all common dates.
 
